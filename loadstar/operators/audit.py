@@ -143,3 +143,84 @@ def last_run_status(audit: DataFrame) -> DataFrame:
     latest = F.max(F.struct("pipeline_start", "run_id", "status"))
     return (audit.filter(F.col("config_id").isNotNull()).groupBy("config_id")
             .agg(latest.alias("_l")).select("config_id", F.col("_l.status").alias("last_status")))
+
+
+# Reference SQL (DuckDB) stating what the queries above return; the tests
+# compare each query with it over the same tables.
+_RUNS = "(SELECT DISTINCT ON (run_id) * FROM audit_runs ORDER BY run_id)"
+
+RUN_STATUS_COUNTS_SQL = """
+SELECT CAST(count(DISTINCT CASE WHEN status = 'FAILED' THEN run_id END) AS BIGINT) AS failed_runs,
+       CAST(count(DISTINCT CASE WHEN status = 'SUCCESS' THEN run_id END) AS BIGINT) AS success_runs
+FROM audit_runs
+"""
+
+RECENT_RUNS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY pipeline_start DESC NULLS FIRST, run_id) AS INTEGER) AS rank,
+         run_id, source_table, status, pipeline_start, pipeline_end
+  FROM {_RUNS}) WHERE rank <= 20
+"""
+
+RUNS_BY_SOURCE_STATUS_SQL = """
+SELECT source_table, status, CAST(count(DISTINCT run_id) AS BIGINT) AS n_runs
+FROM audit_runs GROUP BY source_table, status
+"""
+
+LATEST_RUN_PER_SOURCE_SQL = f"""
+SELECT source_table, run_id, status, pipeline_start, pipeline_end, error_message FROM (
+  SELECT *, row_number() OVER (PARTITION BY source_table ORDER BY pipeline_start DESC, run_id DESC) AS rn
+  FROM {_RUNS} WHERE source_table IS NOT NULL) WHERE rn = 1
+"""
+
+DAILY_RUN_TOTALS_SQL = f"""
+SELECT CAST(pipeline_start AS DATE) AS day, CAST(count(*) AS BIGINT) AS n_runs,
+       CAST(count(*) FILTER (WHERE status = 'FAILED') AS BIGINT) AS n_failed,
+       CAST(coalesce(sum(insert_count), 0) AS BIGINT) AS inserted,
+       CAST(coalesce(sum(update_count), 0) AS BIGINT) AS updated,
+       CAST(coalesce(sum(reject_count), 0) AS BIGINT) AS rejected
+FROM {_RUNS} GROUP BY 1
+"""
+
+RUN_DURATION_STATS_SQL = f"""
+WITH d AS (
+  SELECT source_table, (pipeline_end IS NULL OR pipeline_end < pipeline_start) AS bad,
+         CASE WHEN NOT (pipeline_end IS NULL OR pipeline_end < pipeline_start)
+              THEN (epoch_us(pipeline_end) - epoch_us(pipeline_start)) / 1000000.0 END AS s
+  FROM {_RUNS} WHERE status = 'SUCCESS' AND source_table IS NOT NULL)
+SELECT source_table, CAST(count(*) AS BIGINT) AS n_runs, CAST(count(*) FILTER (WHERE bad) AS BIGINT) AS n_bad_clock,
+       CAST(min(s) AS DOUBLE) AS min_s, CAST(avg(s) AS DOUBLE) AS avg_s, CAST(max(s) AS DOUBLE) AS max_s
+FROM d GROUP BY source_table
+"""
+
+FAILURE_REASONS_SQL = f"""
+SELECT regexp_replace(split_part(error_message, chr(10), 1), '^\\s+|\\s+$', '', 'g') AS reason,
+       CAST(count(*) AS BIGINT) AS n_runs, CAST(count(DISTINCT source_table) AS BIGINT) AS n_sources,
+       max(pipeline_start) AS last_seen
+FROM {_RUNS} WHERE status = 'FAILED' GROUP BY 1
+"""
+
+REPEATED_AUDIT_ROWS_SQL = """
+SELECT run_id, CAST(count(*) AS BIGINT) AS n_rows FROM audit_runs GROUP BY run_id HAVING count(*) >= 2
+"""
+
+ORPHAN_RUNS_SQL = f"""
+SELECT run_id, config_id, source_table,
+       CASE WHEN config_id IS NULL THEN 'NO_CONFIG_ID' ELSE 'UNKNOWN_CONFIG' END AS reason
+FROM {_RUNS} WHERE config_id IS NULL OR config_id NOT IN (SELECT id FROM load_configs)
+"""
+
+NEVER_RUN_CONFIGS_SQL = """
+SELECT id AS config_id, source_system, source_table FROM load_configs
+WHERE is_active AND id NOT IN (SELECT config_id FROM audit_runs WHERE config_id IS NOT NULL)
+"""
+
+STALE_ACTIVE_SOURCES_SQL = """
+WITH last AS (
+  SELECT config_id, max(pipeline_start) AS last_success FROM audit_runs
+  WHERE status = 'SUCCESS' AND pipeline_start <= TIMESTAMP '2026-12-01 00:00:00' GROUP BY config_id)
+SELECT c.id AS config_id, c.source_table, l.last_success
+FROM load_configs c LEFT JOIN last l ON l.config_id = c.id
+WHERE c.is_active AND (l.last_success IS NULL
+                       OR l.last_success < TIMESTAMP '2026-12-01 00:00:00' - INTERVAL 7 DAY)
+"""

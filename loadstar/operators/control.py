@@ -24,7 +24,8 @@ DEFAULT_LOAD_TYPE = "FULL"
 
 
 def _blank(c) -> F.Column:
-    return c.isNull() | (F.trim(c) == "")
+    """NULL, empty or only white space."""
+    return c.isNull() | c.rlike(r"^\s*$")
 
 
 def config_list(configs: DataFrame) -> DataFrame:
@@ -125,3 +126,58 @@ def invalid_configs(configs: DataFrame, files: DataFrame) -> DataFrame:
     )
     return (with_file.select(F.col("id").alias("config_id"), reason.alias("reason"))
             .filter(F.col("reason").isNotNull()))
+
+
+# Reference SQL (DuckDB) stating what the queries above return.
+_BLANK = "({c} IS NULL OR regexp_matches({c}, '^\\s*$'))"
+
+CONFIG_LIST_SQL = "SELECT * FROM load_configs"
+
+CONFIG_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS n_configs FROM load_configs"
+
+ACTIVE_CONFIGS_SQL = """
+SELECT id, upper(source_system) AS source_system, source_database, source_schema, source_table, file_path,
+       upper(target_system) AS target_system, target_database, target_schema, target_table, primary_key, load_type
+FROM load_configs WHERE is_active
+"""
+
+SOURCE_DISPATCH_SQL = """
+SELECT id AS config_id,
+       CASE WHEN upper(source_system) IN ('CSV', 'MYSQL') THEN upper(source_system) END AS reader,
+       CASE WHEN upper(source_system) IN ('CSV', 'MYSQL') THEN NULL ELSE 'UNSUPPORTED_SOURCE_SYSTEM' END AS error
+FROM load_configs WHERE is_active
+"""
+
+CONFIG_REGISTER_SQL = f"""
+SELECT id, source_system, source_database, source_schema, source_table, file_path, 'POSTGRES' AS target_system,
+       CASE WHEN {_BLANK.format(c="target_database")} THEN 'etl_db' ELSE target_database END AS target_database,
+       CASE WHEN {_BLANK.format(c="target_schema")} THEN 'etl_data' ELSE target_schema END AS target_schema,
+       target_table, primary_key, coalesce(load_type, 'FULL') AS load_type, true AS is_active
+FROM load_configs WHERE NOT {_BLANK.format(c="source_table")}
+"""
+
+INVALID_CONFIGS_SQL = f"""
+SELECT * FROM (
+  SELECT id AS config_id, CASE
+    WHEN {_BLANK.format(c="source_system")} THEN 'NO_SOURCE_SYSTEM'
+    WHEN upper(source_system) NOT IN ('CSV', 'MYSQL') THEN 'UNSUPPORTED_SYSTEM'
+    WHEN {_BLANK.format(c="source_table")} THEN 'NO_SOURCE_TABLE'
+    WHEN upper(source_system) = 'CSV' AND {_BLANK.format(c="file_path")} THEN 'NO_FILE_PATH'
+    WHEN upper(source_system) = 'CSV' AND file_path NOT IN (SELECT file_path FROM csv_files) THEN 'FILE_NOT_FOUND'
+    WHEN upper(source_system) = 'MYSQL' AND {_BLANK.format(c="source_database")} THEN 'NO_DATABASE'
+    WHEN {_BLANK.format(c="primary_key")} THEN 'NO_PRIMARY_KEY' END AS reason
+  FROM load_configs) WHERE reason IS NOT NULL
+"""
+
+CONFIG_KEY_COLUMNS_SQL = """
+WITH parts AS (
+  SELECT id, lower(regexp_replace(p.part, '^\\s+|\\s+$', '', 'g')) AS k, p.i
+  FROM load_configs,
+       LATERAL (SELECT unnest(string_split(primary_key, ',')) AS part,
+                       unnest(range(1, len(string_split(primary_key, ',')) + 1)) AS i) p
+  WHERE primary_key IS NOT NULL),
+kept AS (SELECT id, k, row_number() OVER (PARTITION BY id ORDER BY i) AS pos FROM parts WHERE k <> '')
+SELECT a.id AS config_id, CAST(a.pos AS INTEGER) AS key_position, a.k AS key_column,
+       EXISTS (SELECT 1 FROM kept b WHERE b.id = a.id AND b.k = a.k AND b.pos < a.pos) AS is_repeat
+FROM kept a
+"""

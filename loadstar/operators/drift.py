@@ -81,9 +81,10 @@ def schema_at_version(history: DataFrame) -> DataFrame:
 def schema_change_counts(history: DataFrame) -> DataFrame:
     """Per source: distinct versions, actions by kind, first and last record time."""
     rows = history.select(
-        F.upper("source_system").alias("source_system"), "source_table", "column_name",
-        "ordinal_position", "data_type", F.upper("action_type").alias("action_type"),
-        "old_column_name", "new_column_name", "version", "recorded_at").distinct()
+        "source_system", "source_table", "column_name", "ordinal_position", "data_type", "action_type",
+        "old_column_name", "new_column_name", "version", "recorded_at").distinct().select(
+        F.upper("source_system").alias("source_system"), "source_table", "version", "recorded_at",
+        F.upper("action_type").alias("action_type"))
     return rows.groupBy("source_system", "source_table").agg(
         F.count_distinct(F.coalesce(F.col("version"), F.lit(0))).cast("int").alias("n_versions"),
         F.count_if(F.col("action_type") == "ADD").cast("bigint").alias("n_add"),
@@ -303,3 +304,107 @@ def schema_gate(configs: DataFrame, landing, catalog: DataFrame, history: DataFr
     gated = gate_subjects(subjects, current.select("config_id", "column_name", "ordinal_position", "data_type"),
                           history, ["config_id"])
     return gated.select("config_id", "gate", "n_add", "n_modify", "n_remove")
+
+
+# Reference SQL (DuckDB) stating what the queries above return.
+_HISTORY_ROWS = """(SELECT DISTINCT upper(source_system) AS ss, source_table AS st, lower(column_name) AS cn,
+        ordinal_position AS op, data_type AS dt, upper(action_type) AS act,
+        coalesce(version, 0) AS v, recorded_at AS ra FROM schema_history)"""
+
+SCHEMA_BASELINE_SQL = f"""
+SELECT ss AS source_system, st AS source_table, cn AS column_name, CAST(op AS INTEGER) AS ordinal_position,
+       lower(dt) AS data_type
+FROM (SELECT *, row_number() OVER (PARTITION BY ss, st, cn
+        ORDER BY v DESC, ra DESC, dt ASC NULLS LAST, act ASC NULLS FIRST, op ASC NULLS FIRST) AS rn
+      FROM {_HISTORY_ROWS})
+WHERE rn = 1 AND act <> 'REMOVE'
+"""
+
+SCHEMA_AT_VERSION_SQL = f"""
+WITH h AS {_HISTORY_ROWS},
+versions AS (SELECT DISTINCT ss, st, v AS as_of FROM h),
+upto AS (SELECT h.*, versions.as_of FROM h JOIN versions USING (ss, st) WHERE h.v <= versions.as_of)
+SELECT ss AS source_system, st AS source_table, as_of AS version, cn AS column_name,
+       CAST(op AS INTEGER) AS ordinal_position, lower(dt) AS data_type
+FROM (SELECT *, row_number() OVER (PARTITION BY ss, st, as_of, cn
+        ORDER BY v DESC, ra DESC, dt ASC NULLS LAST, act ASC NULLS FIRST, op ASC NULLS FIRST) AS rn FROM upto)
+WHERE rn = 1 AND act <> 'REMOVE'
+"""
+
+SCHEMA_CHANGE_COUNTS_SQL = """
+SELECT upper(source_system) AS source_system, source_table,
+       CAST(count(DISTINCT coalesce(version, 0)) AS INTEGER) AS n_versions,
+       CAST(count(*) FILTER (WHERE upper(action_type) = 'ADD') AS BIGINT) AS n_add,
+       CAST(count(*) FILTER (WHERE upper(action_type) = 'MODIFY') AS BIGINT) AS n_modify,
+       CAST(count(*) FILTER (WHERE upper(action_type) = 'REMOVE') AS BIGINT) AS n_remove,
+       min(recorded_at) AS first_recorded, max(recorded_at) AS last_recorded
+FROM (SELECT DISTINCT * FROM schema_history) GROUP BY 1, 2
+"""
+
+COLUMN_LOOKUP_SQL = f"""
+SELECT source_system, source_table, ordinal_position, data_type
+FROM ({SCHEMA_BASELINE_SQL}) WHERE column_name = 'email'
+"""
+
+COLUMN_TYPE_CONFLICTS_SQL = f"""
+SELECT column_name, CAST(count(*) AS BIGINT) AS n_sources, CAST(count(DISTINCT data_type) AS INTEGER) AS n_types,
+       list_sort(list(DISTINCT data_type) FILTER (WHERE data_type IS NOT NULL)) AS types
+FROM ({SCHEMA_BASELINE_SQL}) GROUP BY column_name HAVING count(DISTINCT data_type) >= 2
+"""
+
+JDBC_SCHEMA_SQL = """
+SELECT DISTINCT c.table_schema, c.table_name, CAST(c.ordinal_position AS INTEGER) AS ordinal_position,
+       lower(c.column_name) AS column_name,
+       regexp_replace(lower(trim(c.data_type)), '\\s*\\(.*$', '') AS data_type
+FROM catalog_columns c
+JOIN (SELECT table_schema, table_name, max(captured_at) AS m FROM catalog_columns GROUP BY 1, 2) l
+  ON c.table_schema = l.table_schema AND c.table_name = l.table_name AND c.captured_at = l.m
+"""
+
+SCHEMA_DIFF_SQL = f"""
+WITH cur AS ({JDBC_SCHEMA_SQL}),
+hs AS (SELECT DISTINCT source_table FROM schema_history WHERE upper(source_system) = 'MYSQL'),
+tracked AS (SELECT DISTINCT table_schema, table_name FROM cur WHERE table_name IN (SELECT source_table FROM hs)),
+base AS (SELECT * FROM ({SCHEMA_BASELINE_SQL}) WHERE source_system = 'MYSQL'),
+b AS (SELECT t.table_schema, t.table_name, base.column_name, base.data_type
+      FROM tracked t JOIN base ON base.source_table = t.table_name),
+c AS (SELECT cur.* FROM cur JOIN tracked USING (table_schema, table_name)),
+j AS (SELECT coalesce(c.table_schema, b.table_schema) AS ts, coalesce(c.table_name, b.table_name) AS tn,
+             coalesce(c.column_name, b.column_name) AS cn, c.ordinal_position AS op, c.data_type AS ct,
+             b.data_type AS bt, c.column_name IS NOT NULL AS inc, b.column_name IS NOT NULL AS inb
+      FROM c FULL JOIN b ON c.table_schema = b.table_schema AND c.table_name = b.table_name
+                        AND c.column_name = b.column_name),
+a AS (SELECT *, CASE WHEN inc AND NOT inb THEN 'ADD' WHEN inb AND NOT inc THEN 'REMOVE'
+                     WHEN lower(ct) IS DISTINCT FROM lower(bt) THEN 'MODIFY' END AS act FROM j)
+SELECT ts AS table_schema, tn AS table_name,
+       CAST(row_number() OVER (PARTITION BY ts, tn ORDER BY act = 'REMOVE', op NULLS LAST, cn) AS INTEGER) AS seq,
+       cn AS column_name, act AS action_type, CAST(op AS INTEGER) AS ordinal_position,
+       CASE WHEN act IN ('MODIFY', 'REMOVE') THEN bt END AS old_type,
+       CASE WHEN act IN ('ADD', 'MODIFY') THEN ct END AS new_type
+FROM a WHERE act IS NOT NULL
+"""
+
+DRIFT_REPORT_SQL = f"""
+SELECT table_schema, table_name, CAST(count(*) AS INTEGER) AS n_actions,
+       'Schema drift detected for ' || table_schema || '.' || table_name || ':' || chr(10)
+       || string_agg(action_type || ' ' || column_name, chr(10) ORDER BY seq) || chr(10) || 'Load stopped.' AS report
+FROM ({SCHEMA_DIFF_SQL}) GROUP BY table_schema, table_name
+"""
+
+CATALOG_DRIFT_SQL = f"""
+WITH cur AS ({JDBC_SCHEMA_SQL}),
+acts AS (SELECT table_schema, table_name,
+                count(*) FILTER (WHERE action_type = 'ADD') AS a, count(*) FILTER (WHERE action_type = 'MODIFY') AS m,
+                count(*) FILTER (WHERE action_type = 'REMOVE') AS r
+         FROM ({SCHEMA_DIFF_SQL}) GROUP BY 1, 2),
+t AS (SELECT table_schema, table_name, count(*) AS n,
+             table_name IN (SELECT source_table FROM schema_history WHERE upper(source_system) = 'MYSQL') AS tracked
+      FROM cur GROUP BY 1, 2)
+SELECT t.table_schema, t.table_name, CAST(t.n AS INTEGER) AS n_columns,
+       CASE WHEN NOT t.tracked THEN 'CAPTURED'
+            WHEN coalesce(a, 0) + coalesce(m, 0) + coalesce(r, 0) = 0 THEN 'PASSED' ELSE 'DRIFT' END AS gate,
+       CAST(CASE WHEN t.tracked THEN coalesce(a, 0) ELSE 0 END AS INTEGER) AS n_add,
+       CAST(CASE WHEN t.tracked THEN coalesce(m, 0) ELSE 0 END AS INTEGER) AS n_modify,
+       CAST(CASE WHEN t.tracked THEN coalesce(r, 0) ELSE 0 END AS INTEGER) AS n_remove
+FROM t LEFT JOIN acts USING (table_schema, table_name)
+"""

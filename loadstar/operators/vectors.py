@@ -197,63 +197,75 @@ def top_k_per_query(candidates: DataFrame, collection: DataFrame, k: int) -> Dat
 # ------------------------------------------------------------ approximate k-NN
 
 def knn_l2_approx(queries: DataFrame, collection: DataFrame, k: int = 25, width: int = DEFAULT_WIDTH,
-                  n_lists: int | None = None, n_probe: int | None = None, seed: int = 7) -> DataFrame:
+                  n_lists: int | None = None, target_recall: float = 0.95, sample_queries: int = 32,
+                  seed: int = 7) -> DataFrame:
     """Approximate k-NN with an inverted-file index (k-means lists, probe the nearest lists).
 
     The collection is clustered with Spark ML k-means; each vector joins its
-    nearest list and each query probes its ``n_probe`` nearest lists, and exact
-    distances are computed only inside probed lists (co-grouped per list).  A
-    query whose probed lists hold fewer than k entries falls back to the exact
-    search, so every query gets min(k, n) rows.  Distances are the true squared
-    distances of the returned entries.
+    nearest list and each query probes its nearest lists, with exact distances
+    computed only inside probed lists (co-grouped per list).  The number of
+    probed lists is calibrated: starting small, it doubles until the recall on
+    a fixed sample of queries, measured against the exact search, reaches
+    ``target_recall`` (with all lists probed the search is exact).  A query
+    whose probed lists hold fewer than min(k, n) entries falls back to the
+    exact search.  Distances are the true squared distances.
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.functions import array_to_vector
 
     spark = queries.sparkSession
     check_width(queries, width)
     n_vectors = collection.count()
     if n_vectors == 0 or queries.limit(1).count() == 0:
         return spark.createDataFrame([], "query_id bigint, rank int, doc_id string, distance double, text string")
-    n_lists = n_lists or max(1, int(math.sqrt(n_vectors)))
-    n_probe = n_probe or max(1, min(n_lists, int(math.ceil(n_lists * 0.25))))
+    n_lists = n_lists or max(1, min(4096, int(math.sqrt(n_vectors))))
     feats = collection.select("doc_id", array_to_vector(as_float32("embedding")).alias("features"))
     model = KMeans(k=n_lists, seed=seed, maxIter=20, featuresCol="features").fit(feats)
     centers = np.array(model.clusterCenters(), dtype=np.float64)
     n_lists = centers.shape[0]
     assigned = model.transform(feats).select("doc_id", F.col("prediction").alias("list_id"))
-    vectors = collection.select("doc_id", as_float32("embedding").alias("embedding")).join(assigned, "doc_id")
-
-    # Each query probes its n_probe nearest centres; the centres (n_lists rows,
-    # bounded by the parameter) travel to the tasks as a broadcast variable.
+    listed = collection.select("doc_id", as_float32("embedding").alias("embedding")).join(assigned, "doc_id")
+    listed = listed.checkpoint()
     centers_bc = spark.sparkContext.broadcast(centers)
-    probe_count = n_probe
-
-    def nearest_lists(batches):
-        c = centers_bc.value
-        cn = np.einsum("ij,ij->i", c, c)
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(list_ids=pd.Series([], dtype=object))
-                continue
-            qm = np.stack(pdf["q_embedding"].to_numpy()).astype(np.float64)
-            d = cn[None, :] - 2.0 * (qm @ c.T)
-            idx = np.argsort(d, axis=1, kind="stable")[:, :probe_count]
-            yield pdf.assign(list_ids=[row.astype(np.int32).tolist() for row in idx])
-
     q = queries.select(F.col("query_id").cast("long"), as_float32("embedding").alias("q_embedding"))
-    probe_schema = StructType(q.schema.fields + [StructField("list_ids", ArrayType(IntegerType()))])
-    probes = (q.mapInPandas(nearest_lists, probe_schema)
-              .select("query_id", "q_embedding", F.explode("list_ids").alias("list_id")))
-    candidates = (probes.groupBy("list_id").cogroup(vectors.groupBy("list_id"))
-                  .applyInPandas(_block_top_k(k), _CANDIDATE_SCHEMA))
-    found = candidates.groupBy("query_id").agg(F.count(F.lit(1)).alias("_n"))
     need = min(k, n_vectors)
-    short = q.join(found, "query_id", "left").filter(F.coalesce(F.col("_n"), F.lit(0)) < need).select(
-        "query_id", F.col("q_embedding").alias("embedding"))
-    exact_rest = knn_l2(short, collection, k, width).select("query_id", "doc_id", "distance")
-    complete = candidates.join(short.select("query_id"), "query_id", "left_anti").unionByName(exact_rest)
-    return top_k_per_query(complete, collection, k)
+
+    def search(qs: DataFrame, n_probe: int) -> DataFrame:
+        def nearest_lists(batches):
+            c = centers_bc.value
+            cn = np.einsum("ij,ij->i", c, c)
+            for pdf in batches:
+                if pdf.empty:
+                    yield pdf.assign(list_ids=pd.Series([], dtype=object))
+                    continue
+                qm = np.stack(pdf["q_embedding"].to_numpy()).astype(np.float64)
+                d = cn[None, :] - 2.0 * (qm @ c.T)
+                idx = np.argsort(d, axis=1, kind="stable")[:, :n_probe]
+                yield pdf.assign(list_ids=[row.astype(np.int32).tolist() for row in idx])
+
+        probe_schema = StructType(qs.schema.fields + [StructField("list_ids", ArrayType(IntegerType()))])
+        probes = (qs.mapInPandas(nearest_lists, probe_schema)
+                  .select("query_id", "q_embedding", F.explode("list_ids").alias("list_id")))
+        found = (probes.groupBy("list_id").cogroup(listed.groupBy("list_id"))
+                 .applyInPandas(_block_top_k(k), _CANDIDATE_SCHEMA))
+        short = (qs.join(found.groupBy("query_id").agg(F.count(F.lit(1)).alias("_n")), "query_id", "left")
+                 .filter(F.coalesce(F.col("_n"), F.lit(0)) < need)
+                 .select("query_id", F.col("q_embedding").alias("embedding")))
+        exact_rest = knn_l2(short, collection, k, width).select("query_id", "doc_id", "distance")
+        return found.join(short.select("query_id"), "query_id", "left_anti").unionByName(exact_rest)
+
+    # Calibrate the probe count on a fixed sample of queries.
+    sample = q.orderBy(F.xxhash64("query_id"), "query_id").limit(sample_queries).checkpoint()
+    truth = {(r["query_id"], r["doc_id"]) for r in knn_l2(
+        sample.select("query_id", F.col("q_embedding").alias("embedding")), collection, k, width).collect()}
+    n_probe = max(1, min(n_lists, math.ceil(n_lists * min(1.0, 4.0 * k / n_vectors))))
+    while n_probe < n_lists:
+        got = {(r["query_id"], r["doc_id"]) for r in top_k_per_query(search(sample, n_probe), collection, k)
+               .select("query_id", "doc_id").collect()}
+        if len(truth & got) >= target_recall * len(truth):
+            break
+        n_probe = min(n_lists, n_probe * 2)
+    return top_k_per_query(search(q, n_probe), collection, k)
 
 
 def duplicate_vectors(collection: DataFrame) -> DataFrame:
@@ -271,3 +283,22 @@ def duplicate_vectors(collection: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list("doc_id")).alias("doc_ids"),
         (F.count_distinct("text") == 1).alias("same_text"))
     return groups.filter(F.col("n_rows") >= 2).select("first_doc_id", "n_rows", "doc_ids", "same_text")
+
+
+# Reference SQL (DuckDB) stating what the queries above return.
+KNN_L2_SQL = """
+WITH q AS (SELECT question_id, embedding AS e FROM questions WHERE embedding IS NOT NULL),
+d AS (SELECT q.question_id, v.doc_id, v.text,
+             list_sum(list_transform(range(1, len(q.e) + 1),
+                                     lambda i: (CAST(q.e[i] AS DOUBLE) - CAST(v.embedding[i] AS DOUBLE)) ** 2)) AS distance
+      FROM q, schema_vectors v)
+SELECT question_id, CAST(rank AS INTEGER) AS rank, doc_id, distance, text FROM (
+  SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY distance, doc_id) AS rank FROM d)
+WHERE rank <= 25
+"""
+
+DUPLICATE_VECTORS_SQL = """
+SELECT min(doc_id) AS first_doc_id, CAST(count(*) AS BIGINT) AS n_rows, list_sort(list(doc_id)) AS doc_ids,
+       count(DISTINCT text) = 1 AS same_text
+FROM schema_vectors GROUP BY embedding HAVING count(*) >= 2
+"""
