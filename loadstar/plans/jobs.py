@@ -39,7 +39,8 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def landing(spark: SparkSession, tables_dir: str) -> landing_source.Landing:
-    return landing_source.Landing(table(spark, tables_dir, "csv_files"), table(spark, tables_dir, "csv_records"))
+    return landing_source.Landing(table(spark, tables_dir, "csv_files"),
+                                  landing_source.spread(table(spark, tables_dir, "csv_records")))
 
 
 def now() -> dt.datetime:

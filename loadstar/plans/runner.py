@@ -27,6 +27,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -40,6 +41,7 @@ from loadstar.operators.control import key_list, reader_of
 from loadstar.operators.drift import (CSV, MYSQL, config_current_columns, diff_actions,
                                       history_sources, render_report, schema_baseline)
 from loadstar.operators.merge import keyed_records, merge_latest
+from loadstar.session import materialize
 from loadstar.sinks.warehouse import Warehouse
 from loadstar.sources.landing import Landing, header_report, readable_files
 from loadstar.sources.relational import SourceCatalog, SourceNotFound
@@ -152,13 +154,14 @@ def check_configs(env: LoadEnvironment, configs: DataFrame, rows: list[dict]) ->
                   .when(F.col("reader") == MYSQL, F.col("read_error")))
     names = F.when(F.col("reader") == CSV, F.col("_csv_names")).when(F.col("reader") == MYSQL, F.col("_db_names"))
     keys = key_list(F.col("primary_key"))
-    checked = checked.select(
+    checked = materialize(checked.select(
         "config_id", "reader", read_error.alias("read_error"), names.alias("names"), keys.alias("keys"),
-        F.array_except(keys, F.coalesce(names, F.array().cast("array<string>"))).alias("missing_keys"))
+        F.array_except(keys, F.coalesce(names, F.array().cast("array<string>"))).alias("missing_keys")))
 
     # Schema gate, aware of captures made earlier in the same run.
     readable = checked.filter(F.col("reader").isNotNull() & F.col("read_error").isNull()).select("config_id")
-    current = config_current_columns(configs, env.landing, env.catalog).join(readable, "config_id", "left_semi")
+    current = materialize(
+        config_current_columns(configs, env.landing, env.catalog).join(readable, "config_id", "left_semi"))
     subjects = current.select("config_id", "source_system", "source_table").distinct()
     tracked_sources = history_sources(history)
     tracked = subjects.join(tracked_sources, ["source_system", "source_table"], "left_semi")
@@ -222,6 +225,8 @@ def _load_segment(env: LoadEnvironment, target: str, segment: list[_Config], nam
     for cfg in segment:
         part = _csv_changes(env, cfg) if cfg.reader == CSV else _relational_changes(env, cfg)
         changes = part if changes is None else changes.unionByName(part)
+    # The segment's parsed records feed the merge, the counts and the rejects: parse once.
+    changes = materialize(changes)
     existing = env.warehouse.read(target) if env.warehouse.exists(target) else None
     columns = list(existing.columns) if existing is not None else []
     for cfg in segment:
@@ -267,7 +272,28 @@ def _audit_rows(env: LoadEnvironment, done: list[_Config]) -> DataFrame:
     return env.spark.createDataFrame(rows, AUDIT_SCHEMA)
 
 
-def run_configs(env: LoadEnvironment, configs: DataFrame) -> DataFrame:
+def _load_target(env: LoadEnvironment, target: str, queue: list[_Config], names: dict[int, list[str]]) -> None:
+    """Load one target's configs in order, one segment per run of equal keys."""
+    segment: list[_Config] = []
+    for cfg in queue + [None]:
+        if segment and (cfg is None or cfg.keys != segment[0].keys):
+            start = env.clock()
+            try:
+                _load_segment(env, target, segment, names)
+                status, error = "SUCCESS", None
+            except (DuplicateColumnName, SourceNotFound) as exc:
+                status, error = "FAILED", str(exc)
+            for done in segment:
+                done.start, done.end, done.status, done.error = start, env.clock(), status, error
+                if status == "FAILED":
+                    done.insert_count = done.update_count = done.reject_count = 0
+            env.warehouse.append(AUDIT, _audit_rows(env, segment))
+            segment = []
+        if cfg is not None:
+            segment.append(cfg)
+
+
+def run_configs(env: LoadEnvironment, configs: DataFrame, parallel_targets: int = 4) -> DataFrame:
     """Run the given configs (all of them, in ascending id) and return one outcome row each."""
     rows = [r.asDict() for r in configs.orderBy("id").collect()]
     plan = [_Config(row=r, order=i) for i, r in enumerate(rows)]
@@ -324,24 +350,11 @@ def run_configs(env: LoadEnvironment, configs: DataFrame) -> DataFrame:
     for cfg in plan:
         if cfg.status is None:
             by_target.setdefault(cfg.target, []).append(cfg)
-    for target, queue in by_target.items():
-        segment: list[_Config] = []
-        for cfg in queue + [None]:
-            if segment and (cfg is None or cfg.keys != segment[0].keys):
-                start = env.clock()
-                try:
-                    _load_segment(env, target, segment, names)
-                    status, error = "SUCCESS", None
-                except (DuplicateColumnName, SourceNotFound) as exc:
-                    status, error = "FAILED", str(exc)
-                for done in segment:
-                    done.start, done.end, done.status, done.error = start, env.clock(), status, error
-                    if status == "FAILED":
-                        done.insert_count = done.update_count = done.reject_count = 0
-                env.warehouse.append(AUDIT, _audit_rows(env, segment))
-                segment = []
-            if cfg is not None:
-                segment.append(cfg)
+    # Targets are independent: their segments run as concurrent Spark jobs.
+    workers = max(1, min(len(by_target), parallel_targets))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for future in [pool.submit(_load_target, env, t, q, names) for t, q in by_target.items()]:
+            future.result()
 
     out = [(int(c.row["id"]), (c.row["source_system"] or "").upper() or c.row["source_system"],
             c.row["source_table"], c.row["target_table"], c.status,

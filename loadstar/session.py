@@ -52,3 +52,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A folder that no earlier run used, for the tables of one job run."""
     return f"{checkpoint_root(spark)}/loadstar/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate result feeds several outputs, so it is neither
+    recomputed nor lost with an executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

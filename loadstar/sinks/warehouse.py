@@ -13,6 +13,7 @@ One writer per table is assumed; readers can be many.
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     external: dict[str, str] = field(default_factory=dict)
+    _lock: threading.RLock = field(default_factory=threading.RLock, repr=False)
 
     def _dir(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -78,12 +80,17 @@ class Warehouse:
 
     def replace(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as the new content of ``name``; returns the generation path."""
-        path = f"{self._dir(name)}/s{self._next_number(name):06d}"
-        df.write.mode("errorifexists").parquet(path)
+        with self._lock:
+            path = f"{self._dir(name)}/s{self._next_number(name):06d}"
+            df.write.mode("errorifexists").parquet(path)
         return path
 
     def append(self, name: str, df: DataFrame) -> str:
         """Add the rows of ``df`` to ``name``, cast to the table's columns."""
+        with self._lock:
+            return self._append(name, df)
+
+    def _append(self, name: str, df: DataFrame) -> str:
         if self.exists(name):
             target = self.schema(name)
             df = df.select([

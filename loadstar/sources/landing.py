@@ -92,7 +92,10 @@ def split_records(records: DataFrame, files: DataFrame) -> DataFrame:
     size-checked broadcast when it fits.
     """
     headers = readable_files(files).select("file_path", "names", "n_header")
-    split = records.join(headers, "file_path").withColumn("_raw", raw_fields(F.col("record")))
+    # Split before the join so the long-record test reads the split array and
+    # the regular expression runs once per record.
+    raw = records.select("file_path", "record_no", "record", raw_fields(F.col("record")).alias("_raw"))
+    split = raw.join(headers, "file_path")
     return split.select(
         "file_path", "record_no", "record", "names", "n_header",
         F.transform(F.transform("_raw", unquote), null_if_missing).alias("fields"),
@@ -101,6 +104,16 @@ def split_records(records: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer splits than the session has cores.
+
+    Per-record parsing is the heavy work here; a large landing area arrives
+    in many splits and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def field(name_position: F.Column) -> F.Column:
     """Value at a 1-based position of ``fields`` (NULL past the end: padding)."""
     return F.try_element_at(F.col("fields"), name_position)
