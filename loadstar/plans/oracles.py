@@ -1,5 +1,43 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, used by the tests."""
+"""Reference SQL (DuckDB dialect) per query name, gathered from the modules that hold it.
+
+Each statement runs over the input tables registered as views under their
+names and states what the query of the same name returns.
+"""
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from loadstar.operators import audit, control, drift, retrieval, vectors
+
+ORACLE_SQL: dict[str, str] = {
+    "run_status_counts": audit.RUN_STATUS_COUNTS_SQL,
+    "recent_runs": audit.RECENT_RUNS_SQL,
+    "runs_by_source_status": audit.RUNS_BY_SOURCE_STATUS_SQL,
+    "latest_run_per_source": audit.LATEST_RUN_PER_SOURCE_SQL,
+    "daily_run_totals": audit.DAILY_RUN_TOTALS_SQL,
+    "run_duration_stats": audit.RUN_DURATION_STATS_SQL,
+    "failure_reasons": audit.FAILURE_REASONS_SQL,
+    "repeated_audit_rows": audit.REPEATED_AUDIT_ROWS_SQL,
+    "orphan_runs": audit.ORPHAN_RUNS_SQL,
+    "never_run_configs": audit.NEVER_RUN_CONFIGS_SQL,
+    "stale_active_sources": audit.STALE_ACTIVE_SOURCES_SQL,
+    "config_list": control.CONFIG_LIST_SQL,
+    "config_count": control.CONFIG_COUNT_SQL,
+    "active_configs": control.ACTIVE_CONFIGS_SQL,
+    "source_dispatch": control.SOURCE_DISPATCH_SQL,
+    "config_register": control.CONFIG_REGISTER_SQL,
+    "invalid_configs": control.INVALID_CONFIGS_SQL,
+    "config_key_columns": control.CONFIG_KEY_COLUMNS_SQL,
+    "schema_baseline": drift.SCHEMA_BASELINE_SQL,
+    "schema_at_version": drift.SCHEMA_AT_VERSION_SQL,
+    "schema_change_counts": drift.SCHEMA_CHANGE_COUNTS_SQL,
+    "column_lookup": drift.COLUMN_LOOKUP_SQL,
+    "column_type_conflicts": drift.COLUMN_TYPE_CONFLICTS_SQL,
+    "jdbc_schema": drift.JDBC_SCHEMA_SQL,
+    "schema_diff": drift.SCHEMA_DIFF_SQL,
+    "drift_report": drift.DRIFT_REPORT_SQL,
+    "catalog_drift": drift.CATALOG_DRIFT_SQL,
+    "knn_l2": vectors.KNN_L2_SQL,
+    "duplicate_vectors": vectors.DUPLICATE_VECTORS_SQL,
+    "table_documents": retrieval.TABLE_DOCUMENTS_SQL,
+    "embed_text_hashed": retrieval.EMBED_TEXT_HASHED_SQL,
+}

@@ -1,51 +1,16 @@
-"""Each query against its reference SQL, over the same sf0.01 tables in DuckDB."""
+"""Each query with reference SQL against it, over the same tables in DuckDB."""
 
 from __future__ import annotations
 
 import pytest
 
-from loadstar.operators import audit, control, drift, retrieval, vectors
 from loadstar.plans import jobs
+from loadstar.plans.oracles import ORACLE_SQL
 from tests.compare import assert_same, duck
 
-CASES = {
-    "run_status_counts": (jobs.run_status_counts, audit.RUN_STATUS_COUNTS_SQL),
-    "recent_runs": (jobs.recent_runs, audit.RECENT_RUNS_SQL),
-    "runs_by_source_status": (jobs.runs_by_source_status, audit.RUNS_BY_SOURCE_STATUS_SQL),
-    "latest_run_per_source": (jobs.latest_run_per_source, audit.LATEST_RUN_PER_SOURCE_SQL),
-    "daily_run_totals": (jobs.daily_run_totals, audit.DAILY_RUN_TOTALS_SQL),
-    "run_duration_stats": (jobs.run_duration_stats, audit.RUN_DURATION_STATS_SQL),
-    "failure_reasons": (jobs.failure_reasons, audit.FAILURE_REASONS_SQL),
-    "repeated_audit_rows": (jobs.repeated_audit_rows, audit.REPEATED_AUDIT_ROWS_SQL),
-    "orphan_runs": (jobs.orphan_runs, audit.ORPHAN_RUNS_SQL),
-    "never_run_configs": (jobs.never_run_configs, audit.NEVER_RUN_CONFIGS_SQL),
-    "stale_active_sources": (jobs.stale_active_sources, audit.STALE_ACTIVE_SOURCES_SQL),
-    "config_list": (jobs.config_list, control.CONFIG_LIST_SQL),
-    "config_count": (jobs.config_count, control.CONFIG_COUNT_SQL),
-    "active_configs": (jobs.active_configs, control.ACTIVE_CONFIGS_SQL),
-    "source_dispatch": (jobs.source_dispatch, control.SOURCE_DISPATCH_SQL),
-    "config_register": (jobs.config_register, control.CONFIG_REGISTER_SQL),
-    "invalid_configs": (jobs.invalid_configs, control.INVALID_CONFIGS_SQL),
-    "config_key_columns": (jobs.config_key_columns, control.CONFIG_KEY_COLUMNS_SQL),
-    "schema_baseline": (jobs.schema_baseline, drift.SCHEMA_BASELINE_SQL),
-    "schema_at_version": (jobs.schema_at_version, drift.SCHEMA_AT_VERSION_SQL),
-    "schema_change_counts": (jobs.schema_change_counts, drift.SCHEMA_CHANGE_COUNTS_SQL),
-    "column_lookup": (jobs.column_lookup, drift.COLUMN_LOOKUP_SQL),
-    "column_type_conflicts": (jobs.column_type_conflicts, drift.COLUMN_TYPE_CONFLICTS_SQL),
-    "jdbc_schema": (jobs.jdbc_schema, drift.JDBC_SCHEMA_SQL),
-    "schema_diff": (jobs.schema_diff, drift.SCHEMA_DIFF_SQL),
-    "drift_report": (jobs.drift_report, drift.DRIFT_REPORT_SQL),
-    "catalog_drift": (jobs.catalog_drift, drift.CATALOG_DRIFT_SQL),
-    "knn_l2": (jobs.knn_l2, vectors.KNN_L2_SQL),
-    "duplicate_vectors": (jobs.duplicate_vectors, vectors.DUPLICATE_VECTORS_SQL),
-    "table_documents": (jobs.table_documents, retrieval.TABLE_DOCUMENTS_SQL),
-    "embed_text_hashed": (jobs.embed_text_hashed, retrieval.EMBED_TEXT_HASHED_SQL),
-}
 
-
-@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, name, folder):
     tables_dir = request.getfixturevalue(folder)
-    job, sql = CASES[name]
-    assert_same(job(spark, tables_dir), duck(tables_dir), sql)
+    assert_same(getattr(jobs, name)(spark, tables_dir), duck(tables_dir), ORACLE_SQL[name])
