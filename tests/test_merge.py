@@ -103,3 +103,11 @@ def test_upsert_equals_sequential_model(spark, records, partitions):
     t = spark.createDataFrame([("1", "t"), ("9", "u")], "id string, v string")
     got = sorted(tuple(r) for r in merge.upsert(t, merge.last_write_wins(land, "f", keep_record_no=False)).collect())
     assert got == expected
+
+
+def test_jdbc_merge_statements():
+    from loadstar.sinks.jdbc_merge import merge_statements
+    sql = merge_statements("etl_data.customers", "stage", ["id", "name", "notes"], ["id"], ["id", "name"])
+    assert sql[0] == 'ALTER TABLE etl_data.customers ADD COLUMN "notes" TEXT'
+    assert 'ON CONFLICT ("id") DO UPDATE SET "name" = EXCLUDED."name", "notes" = EXCLUDED."notes"' in sql[1]
+    assert sql[2] == "DROP TABLE stage"
