@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadstar.session import materialize
 from loadstar.sources.relational import jdbc_schema
 
 MYSQL = "MYSQL"
@@ -151,6 +152,7 @@ def gate_subjects(subjects: DataFrame, current: DataFrame, history: DataFrame, k
     source has no history rows, PASSED when there is no action, else DRIFT;
     the action counts are 0 for CAPTURED.  Also returns n_columns.
     """
+    current = materialize(current)
     described = subjects.join(current.select(*keys).distinct(), keys, "left_semi")
     with_history = described.join(
         history_sources(history).withColumn("_has_history", F.lit(True)),
@@ -296,10 +298,15 @@ def config_current_columns(configs: DataFrame, landing, catalog: DataFrame) -> D
     return csv_cols.unionByName(mysql_cols)
 
 
-def schema_gate(configs: DataFrame, landing, catalog: DataFrame, history: DataFrame) -> DataFrame:
-    """Per active config: CAPTURED, PASSED or DRIFT against the given history."""
+def schema_gate(configs: DataFrame, landing, catalog: DataFrame, history: DataFrame,
+                current: DataFrame | None = None) -> DataFrame:
+    """Per active config: CAPTURED, PASSED or DRIFT against the given history.
+
+    ``current`` may pass in the configs' current columns when already computed.
+    """
     active = configs.filter(F.col("is_active"))
-    current = config_current_columns(active, landing, catalog)
+    if current is None:
+        current = config_current_columns(active, landing, catalog)
     subjects = current.select("config_id", "source_system", "source_table").distinct()
     gated = gate_subjects(subjects, current.select("config_id", "column_name", "ordinal_position", "data_type"),
                           history, ["config_id"])

@@ -198,7 +198,7 @@ def top_k_per_query(candidates: DataFrame, collection: DataFrame, k: int) -> Dat
 
 def knn_l2_approx(queries: DataFrame, collection: DataFrame, k: int = 25, width: int = DEFAULT_WIDTH,
                   n_lists: int | None = None, target_recall: float = 0.95, sample_queries: int = 32,
-                  seed: int = 7) -> DataFrame:
+                  seed: int = 7, exact_below: int = 20_000) -> DataFrame:
     """Approximate k-NN with an inverted-file index (k-means lists, probe the nearest lists).
 
     The collection is clustered with Spark ML k-means; each vector joins its
@@ -208,7 +208,9 @@ def knn_l2_approx(queries: DataFrame, collection: DataFrame, k: int = 25, width:
     a fixed sample of queries, measured against the exact search, reaches
     ``target_recall`` (with all lists probed the search is exact).  A query
     whose probed lists hold fewer than min(k, n) entries falls back to the
-    exact search.  Distances are the true squared distances.
+    exact search.  Distances are the true squared distances.  A collection
+    smaller than ``exact_below`` is scanned exactly: there the scan is cheaper
+    than building the index.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -218,6 +220,8 @@ def knn_l2_approx(queries: DataFrame, collection: DataFrame, k: int = 25, width:
     n_vectors = collection.count()
     if n_vectors == 0 or queries.limit(1).count() == 0:
         return spark.createDataFrame([], "query_id bigint, rank int, doc_id string, distance double, text string")
+    if n_vectors < exact_below:
+        return knn_l2(queries, collection, k, width)
     n_lists = n_lists or max(1, min(4096, int(math.sqrt(n_vectors))))
     feats = collection.select("doc_id", array_to_vector(as_float32("embedding")).alias("features"))
     model = KMeans(k=n_lists, seed=seed, maxIter=20, featuresCol="features").fit(feats)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from loadstar.functions.text import text_projection as project_text
 from loadstar.operators import audit, control, drift, key_reports, merge, models, retrieval, vectors
 from loadstar.plans import runner
-from loadstar.session import new_work_dir
+from loadstar.session import materialize, new_work_dir
 from loadstar.sinks.warehouse import Warehouse
 from loadstar.sources import landing as landing_source
 from loadstar.sources.relational import SourceCatalog, jdbc_schema as catalog_schema
@@ -197,12 +197,12 @@ def schema_gate(spark, tables_dir):
     configs = table(spark, tables_dir, "load_configs")
     land = landing(spark, tables_dir)
     catalog = table(spark, tables_dir, "catalog_columns")
-    gates = drift.schema_gate(configs, land, catalog, wh.read(runner.HISTORY))
+    current = materialize(drift.config_current_columns(configs.filter(F.col("is_active")), land, catalog))
+    gates = drift.schema_gate(configs, land, catalog, wh.read(runner.HISTORY), current)
     wh.append("schema_gate", gates)
     gates = wh.read("schema_gate")
     captured = gates.filter(F.col("gate") == "CAPTURED").select("config_id")
-    current = drift.config_current_columns(configs.filter(F.col("is_active")), land, catalog).join(
-        captured, "config_id", "left_semi")
+    current = current.join(captured, "config_id", "left_semi")
     first = current.groupBy("source_system", "source_table").agg(F.min("config_id").alias("config_id"))
     wh.append(runner.HISTORY, current.join(first, ["source_system", "source_table", "config_id"], "left_semi").select(
         "source_system", "source_table", "column_name", "ordinal_position", "data_type",

@@ -90,9 +90,9 @@ class LoadEnvironment:
         return self.warehouse.read(HISTORY)
 
 
-def target_name(database: str | None, schema: str | None, table: str) -> str:
+def target_name(database: str | None, schema: str | None, table: str | None) -> str:
     """Qualified target name: database (default etl_db), schema (default etl_data), table lower-cased."""
-    return f"{database or DEFAULT_DATABASE}.{schema or DEFAULT_SCHEMA}.{table.lower()}"
+    return f"{database or DEFAULT_DATABASE}.{schema or DEFAULT_SCHEMA}.{(table or '').lower()}"
 
 
 @dataclass
@@ -320,8 +320,6 @@ def run_configs(env: LoadEnvironment, configs: DataFrame, parallel_targets: int
             cfg.error = "No primary key configured"
         elif check["missing_keys"]:
             cfg.error = f"Key column(s) not in source: {', '.join(check['missing_keys'])}"
-        elif not (cfg.row["target_table"] or "").strip():
-            cfg.error = "No target table configured"
         elif len({n.lower() for n in check["names"]}) != len(check["names"]):
             cfg.error = "Source column names collide ignoring case"
         if check["capture"]:
@@ -385,7 +383,7 @@ def load_one(env: LoadEnvironment, configs: DataFrame, config_id: int) -> tuple[
         raise LookupError(f"no config with id {config_id}")
     outcome = run_configs(env, chosen)
     r = row[0]
-    target = target_name(r["target_database"], r["target_schema"], r["target_table"]) if r["target_table"] else None
+    target = target_name(r["target_database"], r["target_schema"], r["target_table"])
     return outcome, target
 
 

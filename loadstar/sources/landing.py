@@ -27,6 +27,12 @@ class CsvReadError(ValueError):
     """A landed file cannot be read: empty path, unknown file or bad header."""
 
 
+# Largest number of landed files whose header table is broadcast to the record
+# scan (a few hundred bytes per file); above it the join shuffles by file path
+# and adaptive execution splits a hot file's partition.
+BROADCAST_FILES_LIMIT = 500_000
+
+
 @dataclass(frozen=True)
 class Landing:
     files: DataFrame
@@ -92,6 +98,8 @@ def split_records(records: DataFrame, files: DataFrame) -> DataFrame:
     size-checked broadcast when it fits.
     """
     headers = readable_files(files).select("file_path", "names", "n_header")
+    if files.count() <= BROADCAST_FILES_LIMIT:
+        headers = F.broadcast(headers)
     # Split before the join so the long-record test reads the split array and
     # the regular expression runs once per record.
     raw = records.select("file_path", "record_no", "record", raw_fields(F.col("record")).alias("_raw"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadstar.operators.merge import _value_of
-from loadstar.sources.landing import Landing, readable_files, split_records
+from loadstar.sources.landing import Landing, readable_files, split_records, spread
 from loadstar.sinks import filesystem
 
 KEY = "id"
@@ -92,7 +92,7 @@ def start_feed(spark: SparkSession, record_stream: DataFrame, landing: Landing,
     files = landing.files
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        changes, rejects = batch_changes(batch, files, columns)
+        changes, rejects = batch_changes(spread(batch), files, columns)
         changes.write.mode("overwrite").parquet(f"{root}/changes/b{batch_id:09d}")
         rejects.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{root}/rejects/b{batch_id:09d}")

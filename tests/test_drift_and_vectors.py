@@ -95,7 +95,7 @@ def test_approx_recall(spark, sf001):
     queries = spark.read.parquet(f"{sf001}/questions.parquet").filter("embedding is not null").selectExpr(
         "question_id as query_id", "embedding")
     exact = {(r["query_id"], r["doc_id"]) for r in vectors.knn_l2(queries, coll, 10).collect()}
-    approx = vectors.knn_l2_approx(queries, coll, 10).collect()
+    approx = vectors.knn_l2_approx(queries, coll, 10, exact_below=0).collect()
     found = {(r["query_id"], r["doc_id"]) for r in approx}
     assert len(exact & found) >= 0.9 * len(exact)
     assert len(approx) == len(exact)
