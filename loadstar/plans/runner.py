@@ -264,10 +264,14 @@ def _load_segment(env: LoadEnvironment, target: str, segment: list[_Config], nam
 
 # ------------------------------------------------------------------ the run
 
+def _upper(text: str | None) -> str | None:
+    return None if text is None else text.upper()
+
+
 def _audit_rows(env: LoadEnvironment, done: list[_Config]) -> DataFrame:
     logged = env.clock()
-    rows = [(c.run_id, int(c.row["id"]), (c.row["source_system"] or "").upper() or None, c.row["source_table"],
-             (c.row["target_system"] or "").upper() or None, c.row["target_table"], c.start, c.end,
+    rows = [(c.run_id, int(c.row["id"]), _upper(c.row["source_system"]), c.row["source_table"],
+             _upper(c.row["target_system"]), c.row["target_table"], c.start, c.end,
              c.insert_count, c.update_count, c.reject_count, c.status, c.error, logged) for c in done]
     return env.spark.createDataFrame(rows, AUDIT_SCHEMA)
 
@@ -354,7 +358,7 @@ def run_configs(env: LoadEnvironment, configs: DataFrame, parallel_targets: int
         for future in [pool.submit(_load_target, env, t, q, names) for t, q in by_target.items()]:
             future.result()
 
-    out = [(int(c.row["id"]), (c.row["source_system"] or "").upper() or c.row["source_system"],
+    out = [(int(c.row["id"]), _upper(c.row["source_system"]),
             c.row["source_table"], c.row["target_table"], c.status,
             c.insert_count if c.status == "SUCCESS" else 0, c.update_count if c.status == "SUCCESS" else 0,
             c.reject_count if c.status == "SUCCESS" else 0, c.error) for c in plan]
