@@ -264,13 +264,16 @@ def csv_file_drift(configs: DataFrame, landing, history: DataFrame) -> DataFrame
     """
     from loadstar.sources.landing import csv_schema
 
-    keys = ["file_path", "source_table"]
+    # The pair itself is the key: a struct compares NULL fields as equal, so a
+    # config without a source table still forms its own pair.
     pairs = (configs.filter(F.upper("source_system") == CSV)
              .select("file_path", "source_table").distinct()
-             .withColumn("source_system", F.lit(CSV)))
-    current = csv_schema(landing).join(pairs.select("file_path", "source_table"), "file_path")
-    gated = gate_subjects(pairs, current, history, keys)
-    return gated.select(*keys, "gate", "n_add", "n_modify", "n_remove")
+             .select("file_path", "source_table", F.struct("file_path", "source_table").alias("_pair"),
+                     F.lit(CSV).alias("source_system")))
+    current = csv_schema(landing).join(pairs.select("file_path", "_pair"), "file_path")
+    gated = gate_subjects(pairs.drop("file_path"), current.drop("file_path"), history, ["_pair"])
+    return gated.select(F.col("_pair.file_path").alias("file_path"), F.col("_pair.source_table").alias("source_table"),
+                        "gate", "n_add", "n_modify", "n_remove")
 
 
 def config_current_columns(configs: DataFrame, landing, catalog: DataFrame) -> DataFrame:

@@ -165,9 +165,11 @@ def check_configs(env: LoadEnvironment, configs: DataFrame, rows: list[dict]) ->
     subjects = current.select("config_id", "source_system", "source_table").distinct()
     tracked_sources = history_sources(history)
     tracked = subjects.join(tracked_sources, ["source_system", "source_table"], "left_semi")
-    untracked = subjects.join(tracked_sources, ["source_system", "source_table"], "left_anti")
-    first = untracked.groupBy("source_system", "source_table").agg(F.min("config_id").alias("_first"))
-    untracked = untracked.join(first, ["source_system", "source_table"])
+    # Grouped by a struct of the source so that a NULL source table is a source too.
+    untracked = (subjects.join(tracked_sources, ["source_system", "source_table"], "left_anti")
+                 .withColumn("_src", F.struct("source_system", "source_table")))
+    first = untracked.groupBy("_src").agg(F.min("config_id").alias("_first"))
+    untracked = untracked.join(first, "_src")
     captures = untracked.filter(F.col("config_id") == F.col("_first")).select("config_id")
     followers = untracked.filter(F.col("config_id") != F.col("_first"))
     base_tracked = tracked.join(schema_baseline(history), ["source_system", "source_table"]).select(
