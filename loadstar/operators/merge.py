@@ -48,7 +48,7 @@ def keyed_records(landing: Landing, keys: Sequence[str] = DEFAULT_KEY,
     if file_path is not None:
         records = records.filter(F.col("file_path") == file_path)
         files = files.filter(F.col("file_path") == file_path)
-    split = split_records(records, files)
+    split = split_records(records, files, True if file_path is not None else landing.broadcast_headers)
     has_keys = F.lit(True)
     for key in keys:
         has_keys = has_keys & F.array_contains("names", key)

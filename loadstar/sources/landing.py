@@ -13,14 +13,13 @@ the per-file information (names, positions) is joined in, never looped over.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadstar.functions.csv_text import (
-    csv_fields, dtype_label, header_names, null_if_missing, raw_fields, unquote,
-)
+from loadstar.functions.csv_text import dtype_label, header_names, null_if_missing, raw_fields, unquote
 
 
 class CsvReadError(ValueError):
@@ -38,6 +37,11 @@ class Landing:
     files: DataFrame
     records: DataFrame
 
+    @functools.cached_property
+    def broadcast_headers(self) -> bool:
+        """Whether the per-file header table is small enough to broadcast (counted once)."""
+        return self.files.count() <= BROADCAST_FILES_LIMIT
+
 
 def header_report(files: DataFrame) -> DataFrame:
     """Per file: the header names, their count, and whether the file can be read.
@@ -89,7 +93,7 @@ def file_columns(landing: Landing, file_path: str | None) -> list[str]:
     return list(rows[0]["names"])
 
 
-def split_records(records: DataFrame, files: DataFrame) -> DataFrame:
+def split_records(records: DataFrame, files: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """Records of readable files split into fields.
 
     Columns: file_path, record_no, record, names, n_header, fields (unquoted,
@@ -98,7 +102,9 @@ def split_records(records: DataFrame, files: DataFrame) -> DataFrame:
     size-checked broadcast when it fits.
     """
     headers = readable_files(files).select("file_path", "names", "n_header")
-    if files.count() <= BROADCAST_FILES_LIMIT:
+    if broadcast is None:
+        broadcast = files.count() <= BROADCAST_FILES_LIMIT
+    if broadcast:
         headers = F.broadcast(headers)
     # Split before the join so the long-record test reads the split array and
     # the regular expression runs once per record.
@@ -122,11 +128,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def field(name_position: F.Column) -> F.Column:
-    """Value at a 1-based position of ``fields`` (NULL past the end: padding)."""
-    return F.try_element_at(F.col("fields"), name_position)
-
-
 def csv_scan(landing: Landing, file_path: str) -> DataFrame:
     """Read one landed file into rows of text: record_no, then its header's columns.
 
@@ -135,18 +136,18 @@ def csv_scan(landing: Landing, file_path: str) -> DataFrame:
     """
     names = file_columns(landing, file_path)
     records = landing.records.filter(F.col("file_path") == file_path)
-    split = split_records(records, landing.files.filter(F.col("file_path") == file_path))
+    split = split_records(records, landing.files.filter(F.col("file_path") == file_path), broadcast=True)
     kept = split.filter(~F.col("too_many"))
     out = kept.select(
         "record_no",
-        *[field(F.lit(i + 1)).alias(name) for i, name in enumerate(names)],
+        *[F.try_element_at(F.col("fields"), F.lit(i + 1)).alias(name) for i, name in enumerate(names)],
     )
     return out.dropDuplicates(["record_no"])
 
 
 def csv_long_records(landing: Landing) -> DataFrame:
     """Records with more fields than their file's header, over all readable files."""
-    split = split_records(landing.records, landing.files)
+    split = split_records(landing.records, landing.files, landing.broadcast_headers)
     return (split.filter("too_many")
             .select("file_path", "record_no", F.col("n_fields").cast("int"),
                     F.col("n_header").cast("int"), "record")
@@ -161,7 +162,7 @@ def csv_schema(landing: Landing) -> DataFrame:
     throughout.  Values are exploded to (file, position, value) and reduced by a
     partial aggregate, so a large file is summarised before any shuffle.
     """
-    split = split_records(landing.records, landing.files).filter(~F.col("too_many"))
+    split = split_records(landing.records, landing.files, landing.broadcast_headers).filter(~F.col("too_many"))
     values = split.select(
         "file_path",
         F.posexplode(F.transform(F.sequence(F.lit(1), F.col("n_header")),
@@ -177,7 +178,7 @@ def csv_schema(landing: Landing) -> DataFrame:
 
 
 __all__ = [
-    "CsvReadError", "Landing", "csv_fields", "csv_header_check", "csv_long_records",
+    "CsvReadError", "Landing", "csv_header_check", "csv_long_records",
     "csv_scan", "csv_schema", "file_columns", "header_report", "readable_files",
     "split_records",
 ]

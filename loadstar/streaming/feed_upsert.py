@@ -62,13 +62,14 @@ def feed_columns(landing: Landing, target: DataFrame, key: str = KEY) -> list[st
     return merge_column_orders(target.columns, headers)
 
 
-def batch_changes(records: DataFrame, files: DataFrame, columns: Sequence[str], key: str = KEY):
+def batch_changes(records: DataFrame, files: DataFrame, columns: Sequence[str], key: str = KEY,
+                  broadcast: bool | None = None):
     """(changes, rejects) of a batch of raw records.
 
     changes: key plus one ``struct(s, v)`` per value column - the latest value
     in the batch for that column, NULL if no record of the batch has it.
     """
-    split = split_records(records, files).filter(F.array_contains("names", key))
+    split = split_records(records, files, broadcast).filter(F.array_contains("names", key))
     arrivals = files.select("file_path", F.unix_micros(F.col("arrived_at").cast("timestamp")).alias("_arrived"))
     split = split.join(arrivals, "file_path").withColumn("_key", _value_of(key))
     reason = F.when(F.col("too_many"), "TOO_MANY_FIELDS").when(F.col("_key").isNull(), "NULL_KEY")
@@ -90,9 +91,10 @@ def start_feed(spark: SparkSession, record_stream: DataFrame, landing: Landing,
                root: str, checkpoint: str, available_now: bool = True):
     """Start the streaming load; change and reject generations go under ``root``."""
     files = landing.files
+    broadcast = landing.broadcast_headers
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        changes, rejects = batch_changes(spread(batch), files, columns)
+        changes, rejects = batch_changes(spread(batch), files, columns, broadcast=broadcast)
         changes.write.mode("overwrite").parquet(f"{root}/changes/b{batch_id:09d}")
         rejects.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{root}/rejects/b{batch_id:09d}")
