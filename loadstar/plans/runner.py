@@ -228,7 +228,7 @@ def _load_segment(env: LoadEnvironment, target: str, segment: list[_Config], nam
         part = _csv_changes(env, cfg) if cfg.reader == CSV else _relational_changes(env, cfg)
         changes = part if changes is None else changes.unionByName(part)
     # The segment's parsed records feed the merge, the counts and the rejects: parse once.
-    changes = materialize(changes)
+    changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
     existing = env.warehouse.read(target) if env.warehouse.exists(target) else None
     columns = list(existing.columns) if existing is not None else []
     for cfg in segment:
@@ -256,6 +256,7 @@ def _load_segment(env: LoadEnvironment, target: str, segment: list[_Config], nam
                .select("run_id", "config_id", "file_path", "record_no", "reject_reason", "record")
                .dropDuplicates(["run_id", "file_path", "record_no", "record"]))
     env.warehouse.append(REJECTS, rejects)
+    changes.unpersist()
     for cfg in segment:
         t = totals.get(cfg.order)
         acc = int(t["acc"]) if t else 0

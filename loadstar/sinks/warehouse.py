@@ -33,6 +33,8 @@ class Warehouse:
     root: str
     external: dict[str, str] = field(default_factory=dict)
     _lock: threading.RLock = field(default_factory=threading.RLock, repr=False)
+    _reserved: dict[str, int] = field(default_factory=dict, repr=False)
+    _schemas: dict[str, StructType] = field(default_factory=dict, repr=False)
 
     def _dir(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -55,9 +57,13 @@ class Warehouse:
         return name in self.external or bool(self._generations(name))
 
     def _next_number(self, name: str) -> int:
-        children = filesystem.child_dirs(self.spark, self._dir(name))
-        numbers = [int(c[1:]) for c in children if c[:1] in ("s", "a") and c[1:].isdigit()]
-        return max(numbers, default=0) + 1
+        """Reserve the next generation number (also against concurrent writers in this process)."""
+        with self._lock:
+            children = filesystem.child_dirs(self.spark, self._dir(name))
+            numbers = [int(c[1:]) for c in children if c[:1] in ("s", "a") and c[1:].isdigit()]
+            number = max(max(numbers, default=0), self._reserved.get(name, 0)) + 1
+            self._reserved[name] = number
+            return number
 
     def read(self, name: str) -> DataFrame:
         generations = self._generations(name)
@@ -76,30 +82,36 @@ class Warehouse:
         return base
 
     def schema(self, name: str) -> StructType:
-        return self.read(name).schema
+        if name not in self._schemas:
+            self._schemas[name] = self.read(name).schema
+        return self._schemas[name]
 
     def replace(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as the new content of ``name``; returns the generation path."""
-        with self._lock:
-            path = f"{self._dir(name)}/s{self._next_number(name):06d}"
-            df.write.mode("errorifexists").parquet(path)
+        path = f"{self._dir(name)}/s{self._next_number(name):06d}"
+        df.write.mode("errorifexists").parquet(path)
+        self._schemas.pop(name, None)
         return path
 
     def append(self, name: str, df: DataFrame) -> str:
-        """Add the rows of ``df`` to ``name``, cast to the table's columns."""
-        with self._lock:
-            return self._append(name, df)
+        """Add the rows of ``df`` to ``name``, cast to the table's columns.
 
-    def _append(self, name: str, df: DataFrame) -> str:
-        if self.exists(name):
+        Appends from several threads may run at once; each writes its own
+        generation, so their order does not matter.
+        """
+        with self._lock:
+            if not self.exists(name):
+                # The first write creates the table; hold the lock so that a
+                # concurrent first append does not start a rival snapshot.
+                path = f"{self._dir(name)}/s{self._next_number(name):06d}"
+                df.write.mode("errorifexists").parquet(path)
+                return path
             target = self.schema(name)
-            df = df.select([
-                (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-                for f in target.fields
-            ])
-            path = f"{self._dir(name)}/a{self._next_number(name):06d}"
-        else:
-            path = f"{self._dir(name)}/s{self._next_number(name):06d}"
+        df = df.select([
+            (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in target.fields
+        ])
+        path = f"{self._dir(name)}/a{self._next_number(name):06d}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
