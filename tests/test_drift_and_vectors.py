@@ -12,6 +12,7 @@ T0 = dt.datetime(2026, 1, 1)
 
 
 def history(spark, rows):
+    """A schema history of one made-up CSV source ``t``, for the test."""
     return spark.createDataFrame(
         [("CSV", "t", c, p, d, a, None, None, v, T0 + dt.timedelta(days=v or 0)) for c, p, d, a, v in rows],
         "source_system string, source_table string, column_name string, ordinal_position int, data_type string, "
@@ -59,6 +60,7 @@ def collection(spark, rows):
 
 
 def test_knn_cases(spark):
+    # A made-up four-vector collection: a=(1,0), b=(0,1), c=(10,0), d=(0,-1).
     coll = collection(spark, [("a", "a", [1.0, 0.0]), ("b", "b", [0.0, 1.0]), ("c", "c", [10.0, 0.0]),
                               ("d", "d", [0.0, -1.0])])
     q = spark.createDataFrame([(0, [1.0, 0.0])], "query_id bigint, embedding array<float>")

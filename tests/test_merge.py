@@ -73,7 +73,7 @@ def _landing(spark, rows):
 
 
 def test_hand_written_upsert(spark):
-    # Target (1,a) (2,b) (5,e); batch (2,NULL) (3,c) (NULL,x) (3,d) (1,a).
+    # Made-up rows for the test. Target (1,a) (2,b) (5,e); batch (2,NULL) (3,c) (NULL,x) (3,d) (1,a).
     target = spark.createDataFrame([("1", "a"), ("2", "b"), ("5", "e")], "id string, v string")
     land = _landing(spark, [("f", 1, "2,"), ("f", 2, "3,c"), ("f", 3, ",x"), ("f", 4, "3,d"), ("f", 5, "1,a")])
     batch = merge.last_write_wins(land, "f", keep_record_no=False)
@@ -92,6 +92,7 @@ def test_hand_written_upsert(spark):
                 min_size=1, max_size=12),
        st.integers(min_value=1, max_value=4))
 def test_upsert_equals_sequential_model(spark, records, partitions):
+    # Generated keys and values, made up for the test.
     target = {"1": {"id": "1", "v": "t"}, "9": {"id": "9", "v": "u"}}
     rows = [("f", i + 1, f"{k},{v}") for i, (k, v) in enumerate(records)]
     land = _landing(spark, rows)

@@ -56,6 +56,7 @@ CONFIG_SCHEMA = ("id bigint, source_system string, source_database string, sourc
 
 
 def test_good_drifted_and_missing(spark, scratch):
+    # Made-up files, records and configs for the test.
     t0 = dt.datetime(2026, 1, 1)
     history = [("CSV", "drifted", c, i + 1, "int64", "ADD", None, None, 1, t0) for i, c in enumerate(["id", "v"])]
     files = [("good.csv", "id,v", t0), ("drift.csv", "id,v,extra", t0)]
