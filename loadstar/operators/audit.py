@@ -145,6 +145,36 @@ def last_run_status(audit: DataFrame) -> DataFrame:
             .agg(latest.alias("_l")).select("config_id", F.col("_l.status").alias("last_status")))
 
 
+def load_throughput(audit: DataFrame) -> DataFrame:
+    """Rows loaded per second per source table, over successful runs with sound clocks.
+
+    rows_loaded sums inserts and updates; seconds sums the run durations
+    (pipeline_end minus pipeline_start, runs with a missing or earlier end left
+    out); rows_per_second is their ratio (NULL when no time was recorded).
+    """
+    runs = distinct_runs(audit.filter((F.col("status") == SUCCESS) & F.col("source_table").isNotNull()
+                                      & F.col("pipeline_end").isNotNull()
+                                      & (F.col("pipeline_end") >= F.col("pipeline_start"))))
+    seconds = (F.unix_micros(F.col("pipeline_end").cast("timestamp"))
+               - F.unix_micros(F.col("pipeline_start").cast("timestamp"))) / F.lit(1_000_000.0)
+    rows = F.coalesce(F.col("insert_count"), F.lit(0)) + F.coalesce(F.col("update_count"), F.lit(0))
+    totals = runs.groupBy("source_table").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_runs"), F.sum(rows).cast("bigint").alias("rows_loaded"),
+        F.sum(seconds).cast("double").alias("seconds"))
+    return totals.withColumn("rows_per_second", F.when(F.col("seconds") > 0, F.col("rows_loaded") / F.col("seconds")))
+
+
+def reject_rate_by_source(audit: DataFrame) -> DataFrame:
+    """Share of records rejected per source table, over successful runs."""
+    runs = distinct_runs(audit.filter((F.col("status") == SUCCESS) & F.col("source_table").isNotNull()))
+    total = (F.coalesce(F.col("insert_count"), F.lit(0)) + F.coalesce(F.col("update_count"), F.lit(0))
+             + F.coalesce(F.col("reject_count"), F.lit(0)))
+    sums = runs.groupBy("source_table").agg(
+        F.sum(F.coalesce(F.col("reject_count"), F.lit(0))).cast("bigint").alias("rejected"),
+        F.sum(total).cast("bigint").alias("records"))
+    return sums.withColumn("reject_rate", F.when(F.col("records") > 0, F.col("rejected") / F.col("records")))
+
+
 # Reference SQL (DuckDB) stating what the queries above return; the tests
 # compare each query with it over the same tables.
 _RUNS = "(SELECT DISTINCT ON (run_id) * FROM audit_runs ORDER BY run_id)"
@@ -224,3 +254,23 @@ FROM load_configs c LEFT JOIN last l ON l.config_id = c.id
 WHERE c.is_active AND (l.last_success IS NULL
                        OR l.last_success < TIMESTAMP '2026-12-01 00:00:00' - INTERVAL 7 DAY)
 """
+
+LOAD_THROUGHPUT_SQL = f"""
+WITH r AS (
+  SELECT source_table, coalesce(insert_count, 0) + coalesce(update_count, 0) AS n,
+         (epoch_us(pipeline_end) - epoch_us(pipeline_start)) / 1000000.0 AS s
+  FROM {_RUNS} WHERE status = 'SUCCESS' AND source_table IS NOT NULL AND pipeline_end IS NOT NULL
+                 AND pipeline_end >= pipeline_start),
+t AS (SELECT source_table, CAST(count(*) AS BIGINT) AS n_runs, CAST(sum(n) AS BIGINT) AS rows_loaded,
+             CAST(sum(s) AS DOUBLE) AS seconds FROM r GROUP BY source_table)
+SELECT *, CASE WHEN seconds > 0 THEN rows_loaded / seconds END AS rows_per_second FROM t
+"""
+
+REJECT_RATE_BY_SOURCE_SQL = f"""
+WITH t AS (
+  SELECT source_table, CAST(sum(coalesce(reject_count, 0)) AS BIGINT) AS rejected,
+         CAST(sum(coalesce(insert_count, 0) + coalesce(update_count, 0) + coalesce(reject_count, 0)) AS BIGINT)
+           AS records
+  FROM {_RUNS} WHERE status = 'SUCCESS' AND source_table IS NOT NULL GROUP BY source_table)
+SELECT *, CASE WHEN records > 0 THEN rejected / records END AS reject_rate FROM t
+"""

@@ -111,6 +111,14 @@ def never_run_configs(spark, tables_dir):
     return audit.never_run_configs(table(spark, tables_dir, "load_configs"), table(spark, tables_dir, "audit_runs"))
 
 
+def load_throughput(spark, tables_dir):
+    return audit.load_throughput(table(spark, tables_dir, "audit_runs"))
+
+
+def reject_rate_by_source(spark, tables_dir):
+    return audit.reject_rate_by_source(table(spark, tables_dir, "audit_runs"))
+
+
 def stale_active_sources(spark, tables_dir):
     return audit.stale_active_sources(table(spark, tables_dir, "load_configs"), table(spark, tables_dir, "audit_runs"))
 

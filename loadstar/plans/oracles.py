@@ -20,6 +20,8 @@ ORACLE_SQL: dict[str, str] = {
     "orphan_runs": audit.ORPHAN_RUNS_SQL,
     "never_run_configs": audit.NEVER_RUN_CONFIGS_SQL,
     "stale_active_sources": audit.STALE_ACTIVE_SOURCES_SQL,
+    "load_throughput": audit.LOAD_THROUGHPUT_SQL,
+    "reject_rate_by_source": audit.REJECT_RATE_BY_SOURCE_SQL,
     "config_list": control.CONFIG_LIST_SQL,
     "config_count": control.CONFIG_COUNT_SQL,
     "active_configs": control.ACTIVE_CONFIGS_SQL,
