@@ -115,39 +115,44 @@ _CANDIDATE_SCHEMA = StructType([
 ])
 
 
-def _block_top_k(k: int):
+def _block_top_k(k: int, chunk_rows: int = 4096):
+    """Per task: the k nearest vectors of a vector block for every query of a query block.
+
+    The block is scored in chunks of ``chunk_rows`` vectors, keeping a running
+    exact top-k per query, so memory stays bounded whatever the block size.
+    """
     def score(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or vectors.empty:
             return pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "doc_id": pd.Series([], dtype="object"),
                                  "distance": pd.Series([], dtype="float64")})
         q = np.stack(queries["q_embedding"].to_numpy()).astype(np.float64)
-        v = np.stack(vectors["embedding"].to_numpy()).astype(np.float64)
-        doc_ids = vectors["doc_id"].to_numpy()
         q_ids = queries["query_id"].to_numpy()
-        # Fast scores: |q|^2 + |v|^2 - 2 q.v; exact distances are recomputed below.
         qn = np.einsum("ij,ij->i", q, q)
-        vn = np.einsum("ij,ij->i", v, v)
-        approx = qn[:, None] + vn[None, :] - 2.0 * (q @ v.T)
-        keep = min(k, v.shape[0])
-        out_q, out_d, out_dist = [], [], []
-        for row in range(q.shape[0]):
-            scores = approx[row]
-            if keep < scores.shape[0]:
-                kth = np.partition(scores, keep - 1)[keep - 1]
-            else:
-                kth = scores.max()
-            # Rounding of the fast score is far below this margin, so every
-            # true top-k entry stays among the candidates.
-            margin = 1e-9 * (qn[row] + vn.max() + 1.0)
-            cand = np.nonzero(scores <= kth + margin)[0]
-            diff = v[cand] - q[row]
-            exact = np.cumsum(diff * diff, axis=1)[:, -1]
-            best = sorted(zip(exact.tolist(), doc_ids[cand].tolist()))[:keep]
-            out_q.append(np.full(len(best), q_ids[row], dtype=np.int64))
-            out_d.append(np.array([d for _, d in best], dtype=object))
-            out_dist.append(np.array([x for x, _ in best], dtype=np.float64))
-        return pd.DataFrame({"query_id": np.concatenate(out_q), "doc_id": np.concatenate(out_d),
-                             "distance": np.concatenate(out_dist)})
+        best: list[list[tuple[float, str]]] = [[] for _ in range(q.shape[0])]
+        for start in range(0, len(vectors), chunk_rows):
+            part = vectors.iloc[start:start + chunk_rows]
+            v = np.stack(part["embedding"].to_numpy()).astype(np.float64)
+            doc_ids = part["doc_id"].to_numpy()
+            vn = np.einsum("ij,ij->i", v, v)
+            # Fast scores |q|^2 + |v|^2 - 2 q.v pick candidates; exact distances
+            # (float64 differences summed in order) rank them.
+            approx = qn[:, None] + vn[None, :] - 2.0 * (q @ v.T)
+            keep = min(k, v.shape[0])
+            for row in range(q.shape[0]):
+                scores = approx[row]
+                kth = np.partition(scores, keep - 1)[keep - 1] if keep < scores.shape[0] else scores.max()
+                # The fast score's rounding is far below this margin, so every
+                # true top-k entry of the chunk stays among the candidates.
+                margin = 1e-9 * (qn[row] + vn.max() + 1.0)
+                cand = np.nonzero(scores <= kth + margin)[0]
+                diff = v[cand] - q[row]
+                exact = np.cumsum(diff * diff, axis=1)[:, -1]
+                merged = best[row] + list(zip(exact.tolist(), doc_ids[cand].tolist()))
+                best[row] = sorted(merged)[:k]
+        return pd.DataFrame({
+            "query_id": np.concatenate([np.full(len(b), q_ids[i], dtype=np.int64) for i, b in enumerate(best)]),
+            "doc_id": np.array([d for b in best for _, d in b], dtype=object),
+            "distance": np.array([x for b in best for x, _ in b], dtype=np.float64)})
     return score
 
 
@@ -157,7 +162,7 @@ def _blocks(n: int, rows_per_block: int, limit: int) -> int:
 
 def knn_l2(queries: DataFrame, collection: DataFrame, k: int = 25, width: int = DEFAULT_WIDTH,
            query_block_rows: int = 2048, vector_block_rows: int = 20000,
-           max_blocks: int = 4096) -> DataFrame:
+           max_blocks: int = 65536) -> DataFrame:
     """Exact k nearest collection entries per query by squared Euclidean distance.
 
     ``queries``: query_id, embedding.  ``collection``: doc_id, text, embedding.
