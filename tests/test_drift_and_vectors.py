@@ -122,10 +122,10 @@ def test_block_scoring_in_chunks_matches_one_pass():
     # Made-up random vectors for the test, with exact duplicates to exercise ties.
     vecs = rng.normal(size=(50, 4)).astype(np.float32)
     vecs[10] = vecs[3]
-    vectors = pd.DataFrame({"doc_id": [f"d{i:02d}" for i in range(50)], "embedding": list(vecs)})
+    block = pd.DataFrame({"doc_id": [f"d{i:02d}" for i in range(50)], "embedding": list(vecs)})
     queries = pd.DataFrame({"query_id": [1, 2], "q_embedding": [vecs[3], rng.normal(size=4).astype(np.float32)]})
-    one = vectors._block_top_k(5, chunk_rows=1000)(queries, vectors)
-    chunked = vectors._block_top_k(5, chunk_rows=7)(queries, vectors)
+    one = vectors._block_top_k(5, chunk_rows=1000)(queries, block)
+    chunked = vectors._block_top_k(5, chunk_rows=7)(queries, block)
     assert one.values.tolist() == chunked.values.tolist()
     assert one[one.query_id == 1].doc_id.tolist()[:2] == ["d03", "d10"]
 
