@@ -262,7 +262,7 @@ def csv_file_drift(configs: DataFrame, landing, history: DataFrame) -> DataFrame
     can be read; types are the CSV labels, so a gap that turns int64 into
     float64 is a MODIFY.
     """
-    from loadstar.sources.landing import csv_schema
+    from loadstar.sources.landing import csv_schema, restrict
 
     # The pair itself is the key: a struct compares NULL fields as equal, so a
     # config without a source table still forms its own pair.
@@ -270,7 +270,7 @@ def csv_file_drift(configs: DataFrame, landing, history: DataFrame) -> DataFrame
              .select("file_path", "source_table").distinct()
              .select("file_path", "source_table", F.struct("file_path", "source_table").alias("_pair"),
                      F.lit(CSV).alias("source_system")))
-    current = csv_schema(landing).join(pairs.select("file_path", "_pair"), "file_path")
+    current = csv_schema(restrict(landing, pairs)).join(pairs.select("file_path", "_pair"), "file_path")
     gated = gate_subjects(pairs.drop("file_path"), current.drop("file_path"), history, ["_pair"])
     return gated.select(F.col("_pair.file_path").alias("file_path"), F.col("_pair.source_table").alias("source_table"),
                         "gate", "n_add", "n_modify", "n_remove")
@@ -283,13 +283,13 @@ def config_current_columns(configs: DataFrame, landing, catalog: DataFrame) -> D
     Columns: config_id, source_system (upper-cased), source_table, column_name,
     ordinal_position, data_type.  Configs whose source cannot be described give no row.
     """
-    from loadstar.sources.landing import csv_schema
+    from loadstar.sources.landing import csv_schema, restrict
 
     system = F.upper("source_system")
     cfg = configs.select(F.col("id").alias("config_id"), system.alias("source_system"),
                          "source_database", "source_table", "file_path")
-    csv_cols = (cfg.filter(F.col("source_system") == CSV)
-                .join(csv_schema(landing), "file_path")
+    csv_cfg = cfg.filter(F.col("source_system") == CSV)
+    csv_cols = (csv_cfg.join(csv_schema(restrict(landing, csv_cfg)), "file_path")
                 .select("config_id", "source_system", "source_table", "column_name",
                         "ordinal_position", "data_type"))
     tables = jdbc_schema(catalog)

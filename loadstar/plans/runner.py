@@ -43,7 +43,7 @@ from loadstar.operators.drift import (CSV, MYSQL, config_current_columns, diff_a
 from loadstar.operators.merge import keyed_records, merge_latest
 from loadstar.session import materialize
 from loadstar.sinks.warehouse import Warehouse
-from loadstar.sources.landing import Landing, header_report, readable_files
+from loadstar.sources.landing import Landing, header_report, readable_files, restrict
 from loadstar.sources.relational import SourceCatalog, SourceNotFound
 
 HISTORY = "schema_history"
@@ -432,7 +432,8 @@ def replay_file_sequence(landing: Landing, configs: DataFrame) -> DataFrame:
     # One row per file of a feed; a feed has as many rows here as it has files.
     seq = F.row_number().over(Window.partitionBy("source_table").orderBy("arrived_at", "file_path"))
     files = files.withColumn("seq", seq.cast("int"))
-    records = keyed_records(landing, ["id"]).join(files.select("source_table", "file_path", "seq"), "file_path")
+    records = keyed_records(restrict(landing, feeds), ["id"]).join(
+        files.select("source_table", "file_path", "seq"), "file_path")
     per_file = records.groupBy("source_table", "file_path").agg(
         F.count_distinct(F.when(F.col("accepted"), F.col("record_no"))).alias("acc"),
         F.count_distinct(F.when(~F.col("accepted"), F.col("record_no"))).alias("rej"))

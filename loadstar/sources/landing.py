@@ -43,6 +43,20 @@ class Landing:
         return self.files.count() <= BROADCAST_FILES_LIMIT
 
 
+def restrict(landing: Landing, paths: DataFrame) -> Landing:
+    """The part of a landing area whose files are in ``paths`` (a file_path column).
+
+    Applied before any parsing, so work follows the files a job uses rather
+    than everything ever landed.  The path list is broadcast when its size is
+    within the header broadcast bound, else joined by a shuffle.
+    """
+    wanted = paths.select("file_path").filter(F.col("file_path").isNotNull()).distinct()
+    if wanted.count() <= BROADCAST_FILES_LIMIT:
+        wanted = F.broadcast(wanted)
+    return Landing(landing.files.join(wanted, "file_path", "left_semi"),
+                   landing.records.join(wanted, "file_path", "left_semi"))
+
+
 def header_report(files: DataFrame) -> DataFrame:
     """Per file: the header names, their count, and whether the file can be read.
 
