@@ -246,10 +246,13 @@ def _load_segment(env: LoadEnvironment, target: str, segment: list[_Config], nam
             .groupBy(F.col("_first_stamp.o").alias("o")).agg(F.count(F.lit(1)).alias("n")).collect()}
     finally:
         merged.unpersist()
-    record_id = F.coalesce(F.col("record_no"), F.col("_stamp.r"))
+    # A landed record is a distinct (file, record_no); a relational row counts as itself.
+    landed = F.col("record_no").isNotNull()
     totals = {r["_order"]: r for r in changes.groupBy("_order").agg(
-        F.count_distinct(F.when(F.col("accepted"), record_id)).alias("acc"),
-        F.count_distinct(F.when(~F.col("accepted"), record_id)).alias("rej")).collect()}
+        (F.count_distinct(F.when(F.col("accepted") & landed, F.col("record_no")))
+         + F.count_if(F.col("accepted") & ~landed)).alias("acc"),
+        (F.count_distinct(F.when(~F.col("accepted") & landed, F.col("record_no")))
+         + F.count_if(~F.col("accepted") & ~landed)).alias("rej")).collect()}
     run_ids = env.spark.createDataFrame([(c.order, c.run_id, int(c.row["id"])) for c in segment],
                                         "_order int, run_id string, config_id bigint")
     rejects = (changes.filter(~F.col("accepted")).join(run_ids, "_order")
