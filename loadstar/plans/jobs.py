@@ -24,7 +24,7 @@ from loadstar.sinks.warehouse import Warehouse
 from loadstar.sources import landing as landing_source
 from loadstar.sources.relational import SourceCatalog, jdbc_schema as catalog_schema
 from loadstar.streaming import audit_stream, catalog_stream, feed_upsert
-from loadstar.streaming.sources import table_stream
+from loadstar.streaming.sources import prefer_rocksdb_state, table_stream
 
 FULL_DUMP = "/landing/customers/full/customers_full_dump.csv"
 CUSTOMERS_TARGET = "etl_db.etl_data.customers"
@@ -494,6 +494,7 @@ def _run_stream(query) -> None:
 
 
 def stream_run_status_counts(spark, tables_dir):
+    prefer_rocksdb_state(spark)
     wh = Warehouse(spark, new_work_dir(spark, "stream_status"))
     source = table_stream(spark, table_path(tables_dir, "audit_runs"), table(spark, tables_dir, "audit_runs").schema)
     _run_stream(audit_stream.write_complete(audit_stream.status_counts(source), wh, "run_status_counts",
@@ -504,6 +505,7 @@ def stream_run_status_counts(spark, tables_dir):
 
 
 def stream_hourly_run_totals(spark, tables_dir):
+    prefer_rocksdb_state(spark)
     wh = Warehouse(spark, new_work_dir(spark, "stream_hourly"))
     source = table_stream(spark, table_path(tables_dir, "audit_runs"), table(spark, tables_dir, "audit_runs").schema)
     _run_stream(audit_stream.write_complete(audit_stream.hourly_totals(source), wh, "hourly_run_totals",
@@ -512,6 +514,7 @@ def stream_hourly_run_totals(spark, tables_dir):
 
 
 def stream_catalog_drift(spark, tables_dir):
+    prefer_rocksdb_state(spark)
     wh = Warehouse(spark, new_work_dir(spark, "stream_catalog"))
     static = table(spark, tables_dir, "catalog_columns")
     source = table_stream(spark, table_path(tables_dir, "catalog_columns"), static.schema)

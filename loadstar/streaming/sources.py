@@ -21,3 +21,18 @@ def table_stream(spark: SparkSession, path: str, schema: StructType, files_per_b
         return reader.parquet(path)
     folder, name = posixpath.split(path.rstrip("/"))
     return reader.option("pathGlobFilter", name).parquet(folder)
+
+
+_DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spills to disk) unless a provider is chosen.
+
+    Deduplication state grows with the keys seen; the default provider keeps
+    it all on the JVM heap.  Applies to queries started afterwards.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, _DEFAULT_PROVIDER) in ("", _DEFAULT_PROVIDER):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
