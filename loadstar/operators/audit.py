@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadstar.functions.clock import seconds_between
+
 FAILED = "FAILED"
 SUCCESS = "SUCCESS"
 
@@ -75,8 +77,7 @@ def run_duration_stats(audit: DataFrame) -> DataFrame:
     """Duration statistics of successful runs per source table, bad clocks set aside."""
     runs = distinct_runs(audit.filter((F.col("status") == SUCCESS) & F.col("source_table").isNotNull()))
     bad = F.col("pipeline_end").isNull() | (F.col("pipeline_end") < F.col("pipeline_start"))
-    seconds = (F.unix_micros(F.col("pipeline_end").cast("timestamp"))
-               - F.unix_micros(F.col("pipeline_start").cast("timestamp"))) / F.lit(1_000_000.0)
+    seconds = seconds_between(F.col("pipeline_start"), F.col("pipeline_end"))
     good_seconds = F.when(~bad, seconds)
     return runs.groupBy("source_table").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_runs"),
@@ -155,8 +156,7 @@ def load_throughput(audit: DataFrame) -> DataFrame:
     runs = distinct_runs(audit.filter((F.col("status") == SUCCESS) & F.col("source_table").isNotNull()
                                       & F.col("pipeline_end").isNotNull()
                                       & (F.col("pipeline_end") >= F.col("pipeline_start"))))
-    seconds = (F.unix_micros(F.col("pipeline_end").cast("timestamp"))
-               - F.unix_micros(F.col("pipeline_start").cast("timestamp"))) / F.lit(1_000_000.0)
+    seconds = seconds_between(F.col("pipeline_start"), F.col("pipeline_end"))
     rows = F.coalesce(F.col("insert_count"), F.lit(0)) + F.coalesce(F.col("update_count"), F.lit(0))
     totals = runs.groupBy("source_table").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_runs"), F.sum(rows).cast("bigint").alias("rows_loaded"),

@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadstar.functions.clock import micros
 from loadstar.session import materialize
 from loadstar.sources.relational import jdbc_schema
 
@@ -46,7 +47,7 @@ def _winning(rows: DataFrame, group: list[str]) -> DataFrame:
     """The winning row per group: highest version, latest time, smallest type (NULL last)."""
     order = F.struct(
         (-F.col("version")).alias("v"),
-        (-F.unix_micros(F.col("recorded_at").cast("timestamp"))).alias("t"),
+        (-micros(F.col("recorded_at"))).alias("t"),
         F.col("data_type").isNull().alias("n"), F.col("data_type").alias("d"),
         F.col("action_type").alias("a"), F.col("ordinal_position").alias("p"),
     )

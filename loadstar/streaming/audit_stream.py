@@ -31,11 +31,11 @@ def status_counts(audit_stream: DataFrame) -> DataFrame:
 def hourly_totals(audit_stream: DataFrame) -> DataFrame:
     """Streaming runs per one-hour window of pipeline_start (late rows kept)."""
     runs = audit_stream.select("run_id", "status", "pipeline_start").dropDuplicates(["run_id"])
-    hourly = runs.groupBy(F.window(F.col("pipeline_start").cast("timestamp"), "1 hour").alias("w")).agg(
+    hourly = runs.groupBy(F.window(F.col("pipeline_start"), "1 hour").alias("w")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_runs"),
         F.count_if(F.col("status") == FAILED).cast("bigint").alias("n_failed"),
         F.count_if(F.col("status") == SUCCESS).cast("bigint").alias("n_success"))
-    return hourly.select(F.col("w.start").cast("timestamp_ntz").alias("hour_start"),
+    return hourly.select(F.col("w.start").alias("hour_start"),
                          "n_runs", "n_failed", "n_success")
 
 

@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadstar.functions.clock import micros
 from loadstar.operators.merge import _value_of
 from loadstar.sources.landing import Landing, readable_files, split_records, spread
 from loadstar.sinks import filesystem
@@ -70,7 +71,7 @@ def batch_changes(records: DataFrame, files: DataFrame, columns: Sequence[str],
     in the batch for that column, NULL if no record of the batch has it.
     """
     split = split_records(records, files, broadcast).filter(F.array_contains("names", key))
-    arrivals = files.select("file_path", F.unix_micros(F.col("arrived_at").cast("timestamp")).alias("_arrived"))
+    arrivals = files.select("file_path", micros(F.col("arrived_at")).alias("_arrived"))
     split = split.join(arrivals, "file_path").withColumn("_key", _value_of(key))
     reason = F.when(F.col("too_many"), "TOO_MANY_FIELDS").when(F.col("_key").isNull(), "NULL_KEY")
     split = split.withColumn("reject_reason", reason)

@@ -14,3 +14,14 @@ from tests.compare import assert_same, duck
 def test_matches_reference_sql(spark, request, name, folder):
     tables_dir = request.getfixturevalue(folder)
     assert_same(getattr(jobs, name)(spark, tables_dir), duck(tables_dir), ORACLE_SQL[name])
+
+
+@pytest.mark.parametrize("name", ["run_duration_stats", "daily_run_totals", "load_throughput", "schema_baseline",
+                                  "stale_active_sources"])
+def test_session_time_zone_does_not_matter(spark, sf001, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(getattr(jobs, name)(spark, sf001), duck(sf001), ORACLE_SQL[name])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

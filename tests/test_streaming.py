@@ -79,8 +79,10 @@ def test_feed_upsert_matches_sequential_loads(spark, sf001, scratch):
     got = feed_upsert.current_target(spark, target, columns, f"{scratch}/feed")
     # Batch version: one ordered merge of all accepted records.
     from pyspark.sql import functions as F
+
+    from loadstar.functions.clock import micros
     split_rows = merge.keyed_records(land, ["id"]).filter("accepted").join(
-        files.select("file_path", F.unix_micros(F.col("arrived_at").cast("timestamp")).alias("a")), "file_path")
+        files.select("file_path", micros(F.col("arrived_at")).alias("a")), "file_path")
     changes = split_rows.select("id", F.struct("a", "file_path", "record_no").alias("_stamp"), "names", "fields")
     expected = merge.merge_latest(target, changes, ["id"], [c for c in columns if c != "id"]).select(*columns)
     assert spark_rows(got) == spark_rows(expected)
