@@ -25,3 +25,8 @@ def micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a zone-less timestamp (for ordering and stamps)."""
     return F.timestamp_diff("MICROSECOND", F.make_timestamp_ntz(
         F.lit(_EPOCH.year), F.lit(_EPOCH.month), F.lit(_EPOCH.day), F.lit(0), F.lit(0), F.lit(0)), ts)
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal taken as written (built from text, so no zone applies)."""
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadstar.functions.clock import seconds_between
+from loadstar.functions.clock import ntz_literal, seconds_between
 
 FAILED = "FAILED"
 SUCCESS = "SUCCESS"
@@ -128,7 +128,7 @@ def stale_active_sources(configs: DataFrame, audit: DataFrame,
                          as_of: dt.datetime = dt.datetime(2026, 12, 1),
                          max_age_days: int = 7) -> DataFrame:
     """Active configs whose last successful run (at or before as_of) is missing or too old."""
-    as_of_lit = F.lit(as_of).cast("timestamp_ntz")
+    as_of_lit = ntz_literal(as_of)
     last = (audit.filter((F.col("status") == SUCCESS) & (F.col("pipeline_start") <= as_of_lit)
                          & F.col("config_id").isNotNull())
             .groupBy("config_id").agg(F.max("pipeline_start").alias("last_success")))

@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadstar.functions.clock import micros
+from loadstar.functions.clock import micros, ntz_literal
 from loadstar.session import materialize
 from loadstar.sources.relational import jdbc_schema
 
@@ -229,7 +229,7 @@ def schema_history_append(catalog: DataFrame, history: DataFrame, recorded_at: d
         F.lit(MYSQL).alias("source_system"), F.col("table_name").alias("source_table"), "column_name",
         "ordinal_position", "data_type", F.lit("ADD").alias("action_type"),
         F.lit(None).cast("string").alias("old_column_name"), F.lit(None).cast("string").alias("new_column_name"),
-        F.lit(1).cast("bigint").alias("version"), F.lit(recorded_at).cast("timestamp_ntz").alias("recorded_at"))
+        F.lit(1).cast("bigint").alias("version"), ntz_literal(recorded_at).alias("recorded_at"))
 
 
 def accept_drift(catalog: DataFrame, history: DataFrame, recorded_at: dt.datetime) -> DataFrame:
@@ -251,7 +251,7 @@ def accept_drift(catalog: DataFrame, history: DataFrame, recorded_at: dt.datetim
         F.when(~removed, F.col("new_type")).alias("data_type"),
         F.lit(None).cast("string").alias("old_column_name"), F.lit(None).cast("string").alias("new_column_name"),
         (F.coalesce(F.col("_top"), F.lit(0)) + 1).cast("bigint").alias("version"),
-        F.lit(recorded_at).cast("timestamp_ntz").alias("recorded_at"))
+        ntz_literal(recorded_at).alias("recorded_at"))
 
 
 # ----------------------------------------------------------- gates of configs

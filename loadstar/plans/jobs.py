@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadstar.functions.clock import ntz_literal
 from loadstar.functions.text import text_projection as project_text
 from loadstar.operators import audit, control, drift, key_reports, merge, models, retrieval, vectors
 from loadstar.plans import runner
@@ -216,7 +217,7 @@ def schema_gate(spark, tables_dir):
         "source_system", "source_table", "column_name", "ordinal_position", "data_type",
         F.lit("ADD").alias("action_type"), F.lit(None).cast("string").alias("old_column_name"),
         F.lit(None).cast("string").alias("new_column_name"), F.lit(1).cast("bigint").alias("version"),
-        F.lit(now()).cast("timestamp_ntz").alias("recorded_at")))
+        ntz_literal(now()).alias("recorded_at")))
     return gates
 
 

@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loadstar.functions.clock import ntz_literal
 from loadstar.functions.text import DuplicateColumnName, text_projection
 from loadstar.operators.audit import last_run_status
 from loadstar.operators.control import key_list, reader_of
@@ -348,7 +349,7 @@ def run_configs(env: LoadEnvironment, configs: DataFrame, parallel_targets: int
             "source_system", "source_table", "column_name", F.col("ordinal_position").cast("int"), "data_type",
             F.lit("ADD").alias("action_type"), F.lit(None).cast("string").alias("old_column_name"),
             F.lit(None).cast("string").alias("new_column_name"), F.lit(1).cast("bigint").alias("version"),
-            F.lit(env.clock()).cast("timestamp_ntz").alias("recorded_at")))
+            ntz_literal(env.clock()).alias("recorded_at")))
 
     failed_now = [c for c in plan if c.status == "FAILED"]
     if failed_now:
