@@ -36,10 +36,13 @@ BROADCAST_FILES_LIMIT = 500_000
 class Landing:
     files: DataFrame
     records: DataFrame
+    small: bool | None = None
 
     @functools.cached_property
     def broadcast_headers(self) -> bool:
         """Whether the per-file header table is small enough to broadcast (counted once)."""
+        if self.small is not None:
+            return self.small
         return self.files.count() <= BROADCAST_FILES_LIMIT
 
 
@@ -47,14 +50,14 @@ def restrict(landing: Landing, paths: DataFrame) -> Landing:
     """The part of a landing area whose files are in ``paths`` (a file_path column).
 
     Applied before any parsing, so work follows the files a job uses rather
-    than everything ever landed.  The path list is broadcast when its size is
-    within the header broadcast bound, else joined by a shuffle.
+    than everything ever landed.  The semi-joins are planned by size (a small
+    path list is broadcast by the planner); a subset of a small landing area
+    is small too, so its header decision carries over.
     """
     wanted = paths.select("file_path").filter(F.col("file_path").isNotNull()).distinct()
-    if wanted.count() <= BROADCAST_FILES_LIMIT:
-        wanted = F.broadcast(wanted)
     return Landing(landing.files.join(wanted, "file_path", "left_semi"),
-                   landing.records.join(wanted, "file_path", "left_semi"))
+                   landing.records.join(wanted, "file_path", "left_semi"),
+                   small=True if landing.broadcast_headers else None)
 
 
 def header_report(files: DataFrame) -> DataFrame:
