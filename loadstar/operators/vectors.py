@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, FloatType, IntegerType, LongType,
                                StringType, StructField, StructType)
 
+from loadstar.session import materialize
 from loadstar.sinks import filesystem
 
 DEFAULT_WIDTH = 768
@@ -234,7 +235,7 @@ def knn_l2_approx(queries: DataFrame, collection: DataFrame, k: int = 25, width:
     n_lists = centers.shape[0]
     assigned = model.transform(feats).select("doc_id", F.col("prediction").alias("list_id"))
     listed = collection.select("doc_id", as_float32("embedding").alias("embedding")).join(assigned, "doc_id")
-    listed = listed.checkpoint()
+    listed = materialize(listed)
     centers_bc = spark.sparkContext.broadcast(centers)
     q = queries.select(F.col("query_id").cast("long"), as_float32("embedding").alias("q_embedding"))
     need = min(k, n_vectors)
@@ -264,7 +265,7 @@ def knn_l2_approx(queries: DataFrame, collection: DataFrame, k: int = 25, width:
         return found.join(short.select("query_id"), "query_id", "left_anti").unionByName(exact_rest)
 
     # Calibrate the probe count on a fixed sample of queries.
-    sample = q.orderBy(F.xxhash64("query_id"), "query_id").limit(sample_queries).checkpoint()
+    sample = materialize(q.orderBy(F.xxhash64("query_id"), "query_id").limit(sample_queries))
     truth = {(r["query_id"], r["doc_id"]) for r in knn_l2(
         sample.select("query_id", F.col("q_embedding").alias("embedding")), collection, k, width).collect()}
     n_probe = max(1, min(n_lists, math.ceil(n_lists * min(1.0, 4.0 * k / n_vectors))))

@@ -130,11 +130,12 @@ def _relational_columns(env: LoadEnvironment, rows: list[dict]) -> DataFrame:
     return env.spark.createDataFrame(out, "config_id bigint, names array<string>, read_error string")
 
 
-def check_configs(env: LoadEnvironment, configs: DataFrame, rows: list[dict]) -> DataFrame:
+def check_configs(env: LoadEnvironment, configs: DataFrame, rows: list[dict]) -> tuple[DataFrame, DataFrame]:
     """One plan that checks every config: reader, readability, keys and run-aware gate.
 
-    Columns: config_id, reader, read_error, names, keys, missing_keys, gate,
-    report (drift text), capture (bool: this config records the first baseline).
+    Returns the checks - config_id, reader, read_error, names, keys,
+    missing_keys, gate, report (drift text), capture (this config records the
+    first baseline) - and the readable configs' current columns.
     """
     history = env.history()
     cfg = configs.select(F.col("id").alias("config_id"), "source_system", "source_database",
@@ -191,7 +192,7 @@ def check_configs(env: LoadEnvironment, configs: DataFrame, rows: list[dict]) ->
              .select("config_id", F.coalesce("capture", F.lit(False)).alias("capture"), "report",
                      F.when(F.col("capture"), "CAPTURED").when(F.col("report").isNotNull(), "DRIFT")
                      .otherwise("PASSED").alias("gate")))
-    return checked.join(gates, "config_id", "left")
+    return checked.join(gates, "config_id", "left"), current
 
 
 # ------------------------------------------------------------------ batches
@@ -304,13 +305,14 @@ def _load_target(env: LoadEnvironment, target: str, queue: list[_Config], names:
             segment.append(cfg)
 
 
-def run_configs(env: LoadEnvironment, configs: DataFrame, parallel_targets: int = 4) -> DataFrame:
+def run_configs(env: LoadEnvironment, configs: DataFrame, parallel_targets: int = 8) -> DataFrame:
     """Run the given configs (all of them, in ascending id) and return one outcome row each."""
     rows = [r.asDict() for r in configs.orderBy("id").collect()]
     plan = [_Config(row=r, order=i) for i, r in enumerate(rows)]
     if not plan:
         return env.spark.createDataFrame([], OUTCOME_SCHEMA)
-    checks = {r["config_id"]: r for r in check_configs(env, configs, rows).collect()}
+    checked, current = check_configs(env, configs, rows)
+    checks = {r["config_id"]: r for r in checked.collect()}
     names: dict[int, list[str]] = {}
     captured: list[_Config] = []
     for cfg in plan:
@@ -344,8 +346,7 @@ def run_configs(env: LoadEnvironment, configs: DataFrame, parallel_targets: int
 
     if captured:
         ids = env.spark.createDataFrame([(int(c.row["id"]),) for c in captured], "config_id bigint")
-        current = config_current_columns(configs, env.landing, env.catalog).join(ids, "config_id", "left_semi")
-        env.warehouse.append(HISTORY, current.select(
+        env.warehouse.append(HISTORY, current.join(ids, "config_id", "left_semi").select(
             "source_system", "source_table", "column_name", F.col("ordinal_position").cast("int"), "data_type",
             F.lit("ADD").alias("action_type"), F.lit(None).cast("string").alias("old_column_name"),
             F.lit(None).cast("string").alias("new_column_name"), F.lit(1).cast("bigint").alias("version"),

@@ -58,7 +58,14 @@ def materialize(df):
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 
     Used where one intermediate result feeds several outputs, so it is neither
-    recomputed nor lost with an executor.
+    recomputed nor lost with an executor.  The rows are cached while the
+    checkpoint is written, since writing it would otherwise compute them twice.
     """
+    from pyspark import StorageLevel
+
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
