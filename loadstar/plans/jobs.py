@@ -73,80 +73,99 @@ def environment(spark: SparkSession, tables_dir: str, purpose: str) -> runner.Lo
 # ------------------------------------------------------------------ audit log
 
 def run_status_counts(spark, tables_dir):
+    """All-time counts of failed and successful runs (status compared exactly, each run once)."""
     return audit.run_status_counts(table(spark, tables_dir, "audit_runs"))
 
 
 def recent_runs(spark, tables_dir):
+    """The 20 runs that started last, newest first, ranked 1 to 20."""
     return audit.recent_runs(table(spark, tables_dir, "audit_runs"))
 
 
 def runs_by_source_status(spark, tables_dir):
+    """Number of runs per (source table, status) as stored."""
     return audit.runs_by_source_status(table(spark, tables_dir, "audit_runs"))
 
 
 def latest_run_per_source(spark, tables_dir):
+    """Each source table's most recent run and its outcome."""
     return audit.latest_run_per_source(table(spark, tables_dir, "audit_runs"))
 
 
 def daily_run_totals(spark, tables_dir):
+    """Runs, failures and rows inserted, updated and rejected per calendar day."""
     return audit.daily_run_totals(table(spark, tables_dir, "audit_runs"))
 
 
 def run_duration_stats(spark, tables_dir):
+    """Duration statistics of successful runs per source table, bad clocks counted apart."""
     return audit.run_duration_stats(table(spark, tables_dir, "audit_runs"))
 
 
 def failure_reasons(spark, tables_dir):
+    """Failed runs grouped by the first line of their error message."""
     return audit.failure_reasons(table(spark, tables_dir, "audit_runs"))
 
 
 def repeated_audit_rows(spark, tables_dir):
+    """Runs logged more than once, with their number of rows."""
     return audit.repeated_audit_rows(table(spark, tables_dir, "audit_runs"))
 
 
 def orphan_runs(spark, tables_dir):
+    """Audit rows without a config id or naming a config that does not exist."""
     return audit.orphan_runs(table(spark, tables_dir, "audit_runs"), table(spark, tables_dir, "load_configs"))
 
 
 def never_run_configs(spark, tables_dir):
+    """Active configs that have no run in the audit log."""
     return audit.never_run_configs(table(spark, tables_dir, "load_configs"), table(spark, tables_dir, "audit_runs"))
 
 
 def load_throughput(spark, tables_dir):
+    """Rows loaded per second per source table from the audit clocks."""
     return audit.load_throughput(table(spark, tables_dir, "audit_runs"))
 
 
 def reject_rate_by_source(spark, tables_dir):
+    """Share of loaded records rejected per source table."""
     return audit.reject_rate_by_source(table(spark, tables_dir, "audit_runs"))
 
 
 def stale_active_sources(spark, tables_dir):
+    """Active configs whose last successful run is missing or older than a week before the as-of time."""
     return audit.stale_active_sources(table(spark, tables_dir, "load_configs"), table(spark, tables_dir, "audit_runs"))
 
 
 # ------------------------------------------------------------------ control table
 
 def config_list(spark, tables_dir):
+    """Every stored load config, exactly as stored."""
     return control.config_list(table(spark, tables_dir, "load_configs"))
 
 
 def active_configs(spark, tables_dir):
+    """The configs a run executes, with upper-cased system names."""
     return control.active_configs(table(spark, tables_dir, "load_configs"))
 
 
 def config_count(spark, tables_dir):
+    """Number of stored configs, inactive ones included."""
     return control.config_count(table(spark, tables_dir, "load_configs"))
 
 
 def source_dispatch(spark, tables_dir):
+    """The reader chosen for each active config, or why none applies."""
     return control.source_dispatch(table(spark, tables_dir, "load_configs"))
 
 
 def invalid_configs(spark, tables_dir):
+    """Configs that cannot run, each with the first failing check."""
     return control.invalid_configs(table(spark, tables_dir, "load_configs"), table(spark, tables_dir, "csv_files"))
 
 
 def config_key_columns(spark, tables_dir):
+    """The ordered key column names parsed from each config's primary-key text."""
     return control.config_key_columns(table(spark, tables_dir, "load_configs"))
 
 
@@ -160,42 +179,52 @@ def config_register(spark, tables_dir):
 # ------------------------------------------------------------------ schema history
 
 def schema_baseline(spark, tables_dir):
+    """Each source's recorded columns, the latest history action per column winning."""
     return drift.schema_baseline(table(spark, tables_dir, "schema_history"))
 
 
 def schema_at_version(spark, tables_dir):
+    """Each source's columns as they stood after each recorded version."""
     return drift.schema_at_version(table(spark, tables_dir, "schema_history"))
 
 
 def schema_change_counts(spark, tables_dir):
+    """Per source: versions, actions by kind, first and last record time."""
     return drift.schema_change_counts(table(spark, tables_dir, "schema_history"))
 
 
 def column_lookup(spark, tables_dir, name: str = "email"):
+    """Recorded sources that currently have a given column, with its position and type."""
     return drift.column_lookup(table(spark, tables_dir, "schema_history"), name)
 
 
 def column_type_conflicts(spark, tables_dir):
+    """Column names that carry different types in different sources."""
     return drift.column_type_conflicts(table(spark, tables_dir, "schema_history"))
 
 
 def jdbc_schema(spark, tables_dir):
+    """Current columns of every catalog table (latest snapshot, bare lower-case types)."""
     return catalog_schema(table(spark, tables_dir, "catalog_columns"))
 
 
 def schema_diff(spark, tables_dir):
+    """ADD, MODIFY and REMOVE actions between each catalog table and its recorded baseline."""
     return drift.schema_diff(table(spark, tables_dir, "catalog_columns"), table(spark, tables_dir, "schema_history"))
 
 
 def drift_report(spark, tables_dir):
+    """A readable drift message per drifted catalog table."""
     return drift.drift_report(table(spark, tables_dir, "catalog_columns"), table(spark, tables_dir, "schema_history"))
 
 
 def catalog_drift(spark, tables_dir):
+    """Every catalog table gated at once: CAPTURED, PASSED or DRIFT with action counts."""
     return drift.catalog_drift(table(spark, tables_dir, "catalog_columns"), table(spark, tables_dir, "schema_history"))
 
 
 def csv_file_drift(spark, tables_dir):
+    """Every landed file gated against the baseline of the feed that loads it."""
     return drift.csv_file_drift(table(spark, tables_dir, "load_configs"), landing(spark, tables_dir),
                                 table(spark, tables_dir, "schema_history"))
 
@@ -242,14 +271,17 @@ def accept_drift(spark, tables_dir):
 # ------------------------------------------------------------------ landed CSV files
 
 def csv_header_check(spark, tables_dir):
+    """Each landed file's header: column count, status and the reason it cannot be read."""
     return landing_source.csv_header_check(table(spark, tables_dir, "csv_files"))
 
 
 def csv_scan(spark, tables_dir, file_path: str = FULL_DUMP):
+    """One landed file read into rows of text (missing tokens as NULL, long records left out)."""
     return landing_source.csv_scan(landing(spark, tables_dir), file_path)
 
 
 def csv_schema(spark, tables_dir):
+    """Each readable file's columns with a dtype-style label inferred from the values."""
     return landing_source.csv_schema(landing(spark, tables_dir))
 
 
@@ -271,26 +303,32 @@ def reject_rows(spark, tables_dir, file_path: str = FULL_DUMP, keys=merge.DEFAUL
 
 
 def last_write_wins(spark, tables_dir, file_path: str = FULL_DUMP):
+    """One row per key of a file's accepted records, the last record winning."""
     return merge.last_write_wins(landing(spark, tables_dir), file_path)
 
 
 def duplicate_batch_keys(spark, tables_dir):
+    """Keys repeated within a landed file, with their first and last record numbers."""
     return key_reports.duplicate_batch_keys(landing(spark, tables_dir))
 
 
 def top_repeated_keys(spark, tables_dir):
+    """The 20 keys with the most accepted records over all files, to expose skew."""
     return key_reports.top_repeated_keys(landing(spark, tables_dir))
 
 
 def near_key_collisions(spark, tables_dir):
+    """Key texts that differ as written but share a normal form (spaces, '.0', zeros)."""
     return key_reports.near_key_collisions(landing(spark, tables_dir))
 
 
 def approx_batch_key_count(spark, tables_dir):
+    """Per file: exact accepted records and an estimate of distinct keys."""
     return key_reports.approx_batch_key_count(landing(spark, tables_dir))
 
 
 def reject_reason_counts(spark, tables_dir):
+    """Rejected records per landed file and reason."""
     return key_reports.reject_reason_counts(landing(spark, tables_dir))
 
 
@@ -305,25 +343,30 @@ def upsert(spark, tables_dir, file_path: str = FULL_DUMP):
 
 
 def load_counts(spark, tables_dir, file_path: str = FULL_DUMP):
+    """Insert, update and reject counts of loading the full dump into the customer target."""
     return merge.load_counts(landing(spark, tables_dir), file_path, table(spark, tables_dir, "target_customers"))
 
 
 def batch_effect_preview(spark, tables_dir, file_path: str = FULL_DUMP):
+    """What loading the full dump would do to each customer key, without writing."""
     return merge.batch_effect_preview(landing(spark, tables_dir), file_path,
                                       table(spark, tables_dir, "target_customers"))
 
 
 def text_projection(spark, tables_dir):
+    """The relational orders table as all-text columns with lower-case names."""
     return project_text(table(spark, tables_dir, "src_orders"))
 
 
 def jdbc_scan(spark, tables_dir):
+    """The relational orders table, all rows and columns as the database types them."""
     return relational_sources(spark, tables_dir).read("shop", "orders")
 
 
 # ------------------------------------------------------------------ runs
 
 def run_loads(spark, tables_dir):
+    """Run every active config in id order and return one outcome row each."""
     env = environment(spark, tables_dir, "run_loads")
     return runner.run_loads(env, table(spark, tables_dir, "load_configs"))
 
@@ -339,6 +382,7 @@ def audit_append(spark, tables_dir):
 
 
 def resume_unfinished_loads(spark, tables_dir):
+    """Rerun only the active configs whose last run did not succeed or never ran."""
     env = environment(spark, tables_dir, "resume")
     return runner.resume_unfinished_loads(env, table(spark, tables_dir, "load_configs"))
 
@@ -354,50 +398,60 @@ def _load_and_read(spark, tables_dir, config_id: int, purpose: str) -> DataFrame
 
 
 def load_csv_source(spark, tables_dir, config_id: int = 1):
+    """Load one CSV config end to end; return its target afterwards (or as before, if the load failed)."""
     out = _load_and_read(spark, tables_dir, config_id, "load_csv_source")
     return out if out is not None else table(spark, tables_dir, "target_customers").limit(0)
 
 
 def load_mysql_source(spark, tables_dir, config_id: int = 2):
+    """Load the relational orders config end to end; return its target afterwards."""
     out = _load_and_read(spark, tables_dir, config_id, "load_mysql_source")
     return out if out is not None else project_text(table(spark, tables_dir, "src_orders")).limit(0)
 
 
 def create_target(spark, tables_dir, config_id: int = 2):
+    """Create a config's text-only target if absent and describe its columns."""
     env = environment(spark, tables_dir, "create_target")
     return runner.create_target(env, table(spark, tables_dir, "load_configs"), config_id)
 
 
 def replay_file_sequence(spark, tables_dir):
+    """Replay each feed's files in arrival order into a fresh target, with per-file counts."""
     return runner.replay_file_sequence(landing(spark, tables_dir), table(spark, tables_dir, "load_configs"))
 
 
 # ------------------------------------------------------------------ vectors and questions
 
 def _collection(spark, tables_dir):
+    """The saved schema-document collection."""
     return table(spark, tables_dir, "schema_vectors")
 
 
 def _question_vectors(spark, tables_dir):
+    """Embedded questions as k-NN queries."""
     return (table(spark, tables_dir, "questions").filter(F.col("embedding").isNotNull())
             .select(F.col("question_id").alias("query_id"), "embedding"))
 
 
 def knn_l2(spark, tables_dir, k: int = 25):
+    """Exact 25 nearest schema documents per embedded question by squared Euclidean distance."""
     hits = vectors.knn_l2(_question_vectors(spark, tables_dir), _collection(spark, tables_dir), k)
     return hits.withColumnRenamed("query_id", "question_id")
 
 
 def knn_l2_approx(spark, tables_dir, k: int = 25):
+    """Approximate 25 nearest documents per question, recall calibrated against exact search."""
     hits = vectors.knn_l2_approx(_question_vectors(spark, tables_dir), _collection(spark, tables_dir), k)
     return hits.withColumnRenamed("query_id", "question_id")
 
 
 def duplicate_vectors(spark, tables_dir):
+    """Groups of collection entries with identical vectors."""
     return vectors.duplicate_vectors(_collection(spark, tables_dir))
 
 
 def vector_save_load(spark, tables_dir):
+    """Save the schema-document collection (replacing an earlier save) and load it back."""
     root = new_work_dir(spark, "collections")
     vectors.save_collection(spark, root, "schema_vectors", _collection(spark, tables_dir),
                             "nomic-embed-text", vectors.DEFAULT_WIDTH)
@@ -417,6 +471,7 @@ def vector_add(spark, tables_dir):
 
 
 def table_documents(spark, tables_dir):
+    """One searchable text per recorded source: its table line and its column list."""
     return retrieval.table_documents(table(spark, tables_dir, "schema_history"))
 
 
@@ -433,39 +488,46 @@ def generation_backend(spark: SparkSession):
 
 
 def build_index(spark, tables_dir):
+    """Rebuild the schema search collection with the configured embedding model."""
     root = new_work_dir(spark, "collections")
     return retrieval.build_index(spark, table(spark, tables_dir, "schema_history"),
                                  embedding_backend(spark), root, "schema_index")
 
 
 def build_index_offline(spark, tables_dir):
+    """Rebuild the schema search collection with the offline hashed-token embedder."""
     root = new_work_dir(spark, "collections")
     return retrieval.build_index(spark, table(spark, tables_dir, "schema_history"),
                                  models.HashedEmbedder(vectors.DEFAULT_WIDTH), root, "schema_index_offline")
 
 
 def embed_text_hashed(spark, tables_dir, width: int = vectors.DEFAULT_WIDTH):
+    """Questions embedded by the offline hashed-token embedder."""
     questions = table(spark, tables_dir, "questions").filter(F.col("question").isNotNull())
     return retrieval.embed_hashed(questions.select("question_id", "question"), "question", width).select(
         "question_id", "embedding")
 
 
 def embed_text(spark, tables_dir):
+    """Questions embedded by the configured model (offline stand-in without a model server)."""
     questions = table(spark, tables_dir, "questions").filter(F.col("question").isNotNull())
     return retrieval.embed(questions, "question", embedding_backend(spark), ["question_id"])
 
 
 def retrieve_context(spark, tables_dir):
+    """The three nearest documents of each embedded question, in rank order."""
     return retrieval.retrieve_context(table(spark, tables_dir, "questions"), _collection(spark, tables_dir), 3)
 
 
 def prompt_assembly(spark, tables_dir):
+    """The answer prompt of each question from its retrieved context."""
     questions = table(spark, tables_dir, "questions")
     contexts = retrieval.retrieve_context(questions, _collection(spark, tables_dir), 3)
     return retrieval.prompt_assembly(questions, contexts).select("question_id", "prompt")
 
 
 def generate_answers(spark, tables_dir):
+    """Each prompt answered by the configured model, keeping answer or error."""
     questions = table(spark, tables_dir, "questions")
     contexts = retrieval.retrieve_context(questions, _collection(spark, tables_dir), 3)
     prompts = retrieval.prompt_assembly(questions, contexts)
@@ -473,6 +535,7 @@ def generate_answers(spark, tables_dir):
 
 
 def ask(spark, tables_dir):
+    """Answer the questions: load the saved collection, retrieve, prompt and generate."""
     root = new_work_dir(spark, "collections")
     vectors.save_collection(spark, root, "schema_index", _collection(spark, tables_dir),
                             "nomic-embed-text", vectors.DEFAULT_WIDTH)
@@ -481,6 +544,7 @@ def ask(spark, tables_dir):
 
 
 def ask_offline(spark, tables_dir):
+    """Answer the questions offline: hashed index of the history, top document as answer."""
     root = new_work_dir(spark, "collections")
     return retrieval.ask_offline(spark, table(spark, tables_dir, "schema_history"),
                                  table(spark, tables_dir, "questions"), root)
@@ -495,6 +559,7 @@ def _run_stream(query) -> None:
 
 
 def stream_run_status_counts(spark, tables_dir):
+    """Failed and successful run counters kept current over the audit log read as a stream."""
     prefer_rocksdb_state(spark)
     wh = Warehouse(spark, new_work_dir(spark, "stream_status"))
     source = table_stream(spark, table_path(tables_dir, "audit_runs"), table(spark, tables_dir, "audit_runs").schema)
@@ -506,6 +571,7 @@ def stream_run_status_counts(spark, tables_dir):
 
 
 def stream_hourly_run_totals(spark, tables_dir):
+    """Hourly run totals by start time over the audit log read as a stream, late rows kept."""
     prefer_rocksdb_state(spark)
     wh = Warehouse(spark, new_work_dir(spark, "stream_hourly"))
     source = table_stream(spark, table_path(tables_dir, "audit_runs"), table(spark, tables_dir, "audit_runs").schema)
@@ -515,6 +581,7 @@ def stream_hourly_run_totals(spark, tables_dir):
 
 
 def stream_catalog_drift(spark, tables_dir):
+    """Catalog snapshots read as a stream; each table snapshot that changed from the previous one."""
     prefer_rocksdb_state(spark)
     wh = Warehouse(spark, new_work_dir(spark, "stream_catalog"))
     static = table(spark, tables_dir, "catalog_columns")
@@ -525,6 +592,7 @@ def stream_catalog_drift(spark, tables_dir):
 
 
 def stream_feed_upsert(spark, tables_dir):
+    """The customer target kept current while landed records arrive as a stream."""
     root = new_work_dir(spark, "stream_feed")
     land = landing(spark, tables_dir)
     target = table(spark, tables_dir, "target_customers")
