@@ -32,19 +32,23 @@ CUSTOMERS_TARGET = "etl_db.etl_data.customers"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` of the folder."""
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of the Parquet table ``name`` in the folder."""
     return f"{tables_dir}/{name}.parquet"
 
 
 def landing(spark: SparkSession, tables_dir: str) -> landing_source.Landing:
+    """The landing area: landed files and their records (spread over the cores when few splits)."""
     return landing_source.Landing(table(spark, tables_dir, "csv_files"),
                                   landing_source.spread(table(spark, tables_dir, "csv_records")))
 
 
 def now() -> dt.datetime:
+    """The current UTC time as a zone-less timestamp."""
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
@@ -65,6 +69,7 @@ def relational_sources(spark: SparkSession, tables_dir: str) -> SourceCatalog:
 
 
 def environment(spark: SparkSession, tables_dir: str, purpose: str) -> runner.LoadEnvironment:
+    """Everything a load run reads and writes, starting from the folder's tables."""
     return runner.LoadEnvironment(spark, warehouse(spark, tables_dir, purpose), landing(spark, tables_dir),
                                   relational_sources(spark, tables_dir), table(spark, tables_dir, "catalog_columns"),
                                   clock=now)
@@ -388,6 +393,7 @@ def resume_unfinished_loads(spark, tables_dir):
 
 
 def _load_and_read(spark, tables_dir, config_id: int, purpose: str) -> DataFrame:
+    """Run one config and read its target afterwards (None if the target does not exist)."""
     env = environment(spark, tables_dir, purpose)
     configs = table(spark, tables_dir, "load_configs")
     outcome, target = runner.load_one(env, configs, config_id)
@@ -553,6 +559,7 @@ def ask_offline(spark, tables_dir):
 # ------------------------------------------------------------------ streaming
 
 def _run_stream(query) -> None:
+    """Wait for an available-now streaming query and raise its error, if any."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
