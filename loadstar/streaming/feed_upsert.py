@@ -105,24 +105,57 @@ def start_feed(spark: SparkSession, record_stream: DataFrame, landing: Landing,
     return writer.start()
 
 
-def current_target(spark: SparkSession, target: DataFrame, columns: Sequence[str], root: str,
-                   key: str = KEY) -> DataFrame:
-    """The target as of the committed change generations: latest change per key and column."""
+def _committed(spark: SparkSession, folder: str, prefix: str) -> list[tuple[int, str]]:
+    """Committed generations (number, path) under ``folder``, oldest first."""
+    out = []
+    for d in filesystem.child_dirs(spark, folder):
+        if d[:1] == prefix and d[1:].isdigit() and filesystem.committed(spark, f"{folder}/{d}"):
+            out.append((int(d[1:]), f"{folder}/{d}"))
+    return sorted(out)
+
+
+def _state(spark: SparkSession, target: DataFrame, columns: Sequence[str], root: str,
+           key: str = KEY) -> tuple[DataFrame, int]:
+    """Per key and column the latest (stamp, value), and the last batch id folded in."""
     values = [c for c in columns if c != key]
-    parts = [f"{root}/changes/{d}" for d in filesystem.child_dirs(spark, f"{root}/changes")
-             if filesystem.committed(spark, f"{root}/changes/{d}")]
+    stamp_type = "struct<a:bigint,f:string,r:bigint>"
     base = target.select(
-        key, *[(F.struct(F.lit(None).cast("struct<a:bigint,f:string,r:bigint>").alias("s"),
-                         F.col(c).cast("string").alias("v")) if c in target.columns
-                else F.lit(None).cast("struct<s:struct<a:bigint,f:string,r:bigint>,v:string>")).alias(f"_c_{c}")
+        key, *[(F.struct(F.lit(None).cast(stamp_type).alias("s"), F.col(c).cast("string").alias("v"))
+                if c in target.columns else F.lit(None).cast(f"struct<s:{stamp_type},v:string>")).alias(f"_c_{c}")
                for c in values])
+    compacted = _committed(spark, f"{root}/compacted", "c")
+    last = -1
+    if compacted:
+        last, path = compacted[-1]
+        base = spark.read.schema(base.schema).parquet(path)
+    parts = [path for number, path in _committed(spark, f"{root}/changes", "b") if number > last]
     if parts:
-        logged = spark.read.schema(base.schema).parquet(*parts)
-        base = base.unionByName(logged)
+        base = base.unionByName(spark.read.schema(base.schema).parquet(*parts))
+        last = max(number for number, _ in _committed(spark, f"{root}/changes", "b"))
     merged = base.groupBy(key).agg(*[F.max(f"_c_{c}").alias(f"_c_{c}") for c in values])
+    return merged, last
+
+
+def current_target(spark: SparkSession, target: DataFrame, columns: Sequence[str], root: str,
+                   key: str = KEY) -> DataFrame:
+    """The target as of the committed change generations: latest change per key and column."""
+    values = [c for c in columns if c != key]
+    merged, _ = _state(spark, target, columns, root, key)
     return merged.select(key, *[F.col(f"_c_{c}.v").alias(c) for c in values])
 
 
+def compact(spark: SparkSession, target: DataFrame, columns: Sequence[str], root: str, key: str = KEY) -> None:
+    """Fold the committed change generations into one snapshot that keeps the stamps.
+
+    Later reads start from the newest snapshot and fold only newer batches, so
+    read cost stays bounded however long the stream runs.  Safe while the
+    stream runs: a snapshot only covers batches that had committed.
+    """
+    merged, last = _state(spark, target, columns, root, key)
+    if last >= 0:
+        merged.write.mode("overwrite").parquet(f"{root}/compacted/c{last:09d}")
+
+
 def feed_rejects(spark: SparkSession, root: str) -> DataFrame | None:
     parts = [f"{root}/rejects/{d}" for d in filesystem.child_dirs(spark, f"{root}/rejects")
              if filesystem.committed(spark, f"{root}/rejects/{d}")]

@@ -86,3 +86,24 @@ def test_feed_restart(spark, sf001, scratch):
     assert spark_rows(restarted) == spark_rows(feed_upsert.current_target(spark, target, columns, f"{scratch}/feed2"))
     rejected = feed_upsert.feed_rejects(spark, f"{scratch}/feed")
     assert rejected is not None and rejected.count() == rejected.dropDuplicates(["file_path", "record_no"]).count()
+
+
+def test_feed_compaction_keeps_the_result(spark, sf001, scratch):
+    files = spark.read.parquet(f"{sf001}/csv_files.parquet")
+    records = spark.read.parquet(f"{sf001}/csv_records.parquet")
+    land = Landing(files, records)
+    target = spark.read.parquet(f"{sf001}/target_customers.parquet")
+    columns = feed_upsert.feed_columns(land, target)
+    records.repartitionByRange(4, "record_no").write.parquet(f"{scratch}/all")
+    parts = sorted(p for p in os.listdir(f"{scratch}/all") if p.endswith(".parquet"))
+    os.makedirs(f"{scratch}/in")
+    for i, p in enumerate(parts):
+        os.link(f"{scratch}/all/{p}", f"{scratch}/in/{p}")
+        stream = table_stream(spark, f"{scratch}/in", records.schema, 1)
+        feed_upsert.start_feed(spark, stream, land, columns, f"{scratch}/feed", f"{scratch}/ckpt").awaitTermination()
+        if i == 1:
+            feed_upsert.compact(spark, target, columns, f"{scratch}/feed")
+    got = feed_upsert.current_target(spark, target, columns, f"{scratch}/feed")
+    once = table_stream(spark, f"{scratch}/all", records.schema, 100)
+    feed_upsert.start_feed(spark, once, land, columns, f"{scratch}/feed2", f"{scratch}/ckpt2").awaitTermination()
+    assert spark_rows(got) == spark_rows(feed_upsert.current_target(spark, target, columns, f"{scratch}/feed2"))
