@@ -96,32 +96,62 @@ def last_write_wins(landing: Landing, file_path: str, keys: Sequence[str] = DEFA
     return winners.select(*keys, *[F.col("_w")[c].alias(c) for c in lead[len(keys):] + others])
 
 
-def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str] = DEFAULT_KEY) -> DataFrame:
+# Largest batch (rows) merged by broadcasting it instead of shuffling the target.
+SMALL_BATCH_ROWS = 500_000
+
+
+def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str] = DEFAULT_KEY,
+           small_batch_rows: int = SMALL_BATCH_ROWS) -> DataFrame:
     """Merge a deduplicated batch into a target by key.
 
-    Full outer join on the keys; a presence flag (never ``coalesce``) decides
-    which side a column comes from, so a NULL in the batch overwrites a stored
-    value.  Columns: the target's, then batch columns it lacks.
+    A presence flag (never ``coalesce``) decides which side a column comes
+    from, so a NULL in the batch overwrites a stored value.  Columns: the
+    target's, then batch columns it lacks.
+
+    A batch of at most ``small_batch_rows`` rows (counted) is broadcast: the
+    target is scanned twice and never shuffled - once joined to the batch for
+    updates, once to find the matched keys that decide the inserts.  A larger
+    batch is merged with a full outer join.
     """
-    b_cols = batch.columns
-    t_cols = target.columns
-    renamed = batch.select(*[F.col(c).alias(f"_b_{c}") for c in b_cols], F.lit(True).alias("_in_batch"))
+    if batch.count() <= small_batch_rows:
+        return _upsert_broadcast(target, batch, keys)
+    return _upsert_join(target, batch, keys)
+
+
+def _merged_columns(target: DataFrame, batch: DataFrame, keys: Sequence[str], in_batch, target_side) -> list:
+    out = []
+    for c in target.columns:
+        if c in batch.columns:
+            out.append(F.when(in_batch, F.col(f"_b_{c}")).otherwise(target_side(c)).alias(c))
+        else:
+            out.append(target_side(c).alias(c))
+    out += [F.col(f"_b_{c}").alias(c) for c in batch.columns if c not in target.columns]
+    return out
+
+
+def _key_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     condition = None
     for k in keys:
-        term = target[k] == renamed[f"_b_{k}"]
+        term = left[k] == right[f"_b_{k}"]
         condition = term if condition is None else condition & term
-    joined = target.join(renamed, condition, "full")
-    in_batch = F.col("_in_batch").isNotNull()
-    out = []
-    for c in t_cols:
-        if c in keys:
-            out.append(F.when(in_batch, F.col(f"_b_{c}")).otherwise(target[c]).alias(c))
-        elif c in b_cols:
-            out.append(F.when(in_batch, F.col(f"_b_{c}")).otherwise(target[c]).alias(c))
-        else:
-            out.append(target[c].alias(c))
-    out += [F.col(f"_b_{c}").alias(c) for c in b_cols if c not in t_cols]
-    return joined.select(*out)
+    return condition
+
+
+def _upsert_join(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    renamed = batch.select(*[F.col(c).alias(f"_b_{c}") for c in batch.columns], F.lit(True).alias("_in_batch"))
+    joined = target.join(renamed, _key_condition(target, renamed, keys), "full")
+    return joined.select(*_merged_columns(target, batch, keys, F.col("_in_batch").isNotNull(), lambda c: target[c]))
+
+
+def _upsert_broadcast(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    renamed = batch.select(*[F.col(c).alias(f"_b_{c}") for c in batch.columns], F.lit(True).alias("_in_batch"))
+    kept = target.join(F.broadcast(renamed), _key_condition(target, renamed, keys), "left")
+    kept = kept.select(*_merged_columns(target, batch, keys, F.col("_in_batch").isNotNull(), lambda c: target[c]))
+    matched = target.select(*keys).join(F.broadcast(batch.select(*keys)), list(keys), "inner")
+    inserted = batch.join(F.broadcast(matched), list(keys), "left_anti")
+    new_rows = inserted.select(*[F.col(c).alias(f"_b_{c}") for c in batch.columns])
+    nulls = {c: F.lit(None).cast(target.schema[c].dataType) for c in target.columns}
+    return kept.unionByName(new_rows.select(*_merged_columns(target, batch, keys, F.lit(True), lambda c: nulls[c])))
 
 
 def load_counts(landing: Landing, file_path: str, target: DataFrame,

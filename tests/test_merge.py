@@ -112,3 +112,14 @@ def test_jdbc_merge_statements():
     assert sql[0] == 'ALTER TABLE etl_data.customers ADD COLUMN "notes" TEXT'
     assert 'ON CONFLICT ("id") DO UPDATE SET "name" = EXCLUDED."name", "notes" = EXCLUDED."notes"' in sql[1]
     assert sql[2] == "DROP TABLE stage"
+
+
+def test_broadcast_and_join_upserts_agree(spark, sf001):
+    from tests.compare import spark_rows as rows_of
+    land = jobs.landing(spark, sf001)
+    target = spark.read.parquet(f"{sf001}/target_customers.parquet")
+    batch = merge.last_write_wins(land, FULL_DUMP, keep_record_no=False)
+    small = merge.upsert(target, batch, small_batch_rows=10**9)
+    large = merge.upsert(target, batch, small_batch_rows=0)
+    assert rows_of(small) == rows_of(large)
+    assert small.columns == large.columns
