@@ -226,7 +226,7 @@ def stamped_changes(split: DataFrame, keys: Sequence[str], stamp: Column) -> Dat
 
 
 def merge_latest(target: DataFrame | None, changes: DataFrame, keys: Sequence[str],
-                 columns: Sequence[str]) -> DataFrame:
+                 columns: Sequence[str], small_batch_rows: int = SMALL_BATCH_ROWS) -> DataFrame:
     """Apply ordered changes to a target, column by column, the latest change winning.
 
     ``changes`` has the key columns, an orderable ``_stamp``, and per row the
@@ -237,6 +237,11 @@ def merge_latest(target: DataFrame | None, changes: DataFrame, keys: Sequence[st
     arrive in, so sequential loads, replays and micro-batches all reduce to it.
     Output columns: keys, the given ``columns``, ``_first_stamp`` (earliest
     change of the key, NULL when only the target has it) and ``_in_target``.
+
+    The changes are first reduced per key (partial aggregation, so a hot key
+    is combined before the shuffle).  When at most ``small_batch_rows`` keys
+    remain they are broadcast and the target is scanned but not shuffled;
+    otherwise target and changes are aggregated together by key.
     """
     stamp_type = changes.schema["_stamp"].dataType
     lowest = F.lit(None).cast(stamp_type)
@@ -247,6 +252,11 @@ def merge_latest(target: DataFrame | None, changes: DataFrame, keys: Sequence[st
           for c in columns],
         F.lit(False).alias("_t"),
     )
+    reduce = [*[F.max(f"_c_{c}").alias(f"_c_{c}") for c in columns],
+              F.min("_stamp").alias("_first_stamp"), F.max("_t").alias("_in_target")]
+    if target is not None and rows.select(*keys).distinct().count() <= small_batch_rows:
+        reduced = rows.groupBy(*keys).agg(*reduce)
+        return _apply_small(target, reduced, keys, columns)
     if target is not None:
         t_rows = target.select(
             *keys, lowest.alias("_stamp"),
@@ -256,10 +266,26 @@ def merge_latest(target: DataFrame | None, changes: DataFrame, keys: Sequence[st
             F.lit(True).alias("_t"),
         )
         rows = rows.unionByName(t_rows)
-    merged = rows.groupBy(*keys).agg(
-        *[F.max(f"_c_{c}").alias(f"_c_{c}") for c in columns],
-        F.min("_stamp").alias("_first_stamp"),
-        F.max("_t").alias("_in_target"),
-    )
+    merged = rows.groupBy(*keys).agg(*reduce)
     return merged.select(*keys, *[F.col(f"_c_{c}")["v"].alias(c) for c in columns],
                          "_first_stamp", "_in_target")
+
+
+def _apply_small(target: DataFrame, reduced: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Apply per-key reduced changes (broadcast) to a target without shuffling it."""
+    b = reduced.select(*[F.col(c).alias(f"_b_{c}") for c in reduced.columns])
+    condition = None
+    for k in keys:
+        term = target[k] == b[f"_b_{k}"]
+        condition = term if condition is None else condition & term
+    kept = target.join(F.broadcast(b), condition, "left").select(
+        *[target[k] for k in keys],
+        *[F.when(F.col(f"_b__c_{c}").isNotNull(), F.col(f"_b__c_{c}")["v"])
+          .otherwise(target[c].cast("string") if c in target.columns else F.lit(None).cast("string")).alias(c)
+          for c in columns],
+        F.col("_b__first_stamp").alias("_first_stamp"), F.lit(True).alias("_in_target"))
+    matched = target.select(*keys).join(F.broadcast(reduced.select(*keys)), list(keys), "inner")
+    inserted = reduced.join(F.broadcast(matched), list(keys), "left_anti").select(
+        *keys, *[F.col(f"_c_{c}")["v"].alias(c) for c in columns], "_first_stamp",
+        F.lit(False).alias("_in_target"))
+    return kept.unionByName(inserted)

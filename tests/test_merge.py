@@ -123,3 +123,18 @@ def test_broadcast_and_join_upserts_agree(spark, sf001):
     large = merge.upsert(target, batch, small_batch_rows=0)
     assert rows_of(small) == rows_of(large)
     assert small.columns == large.columns
+
+
+def test_merge_latest_paths_agree(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tests.compare import spark_rows as rows_of
+    land = jobs.landing(spark, sf001)
+    target = spark.read.parquet(f"{sf001}/target_customers.parquet")
+    accepted = merge.keyed_records(land, ["id"]).filter("accepted")
+    changes = accepted.select("id", F.struct(F.xxhash64("file_path").alias("o"), "record_no").alias("_stamp"),
+                              "names", "fields")
+    columns = ["name", "age", "zip", "active", "joined", "email", "notes", "phone"]
+    small = merge.merge_latest(target, changes, ["id"], columns, small_batch_rows=10**9)
+    large = merge.merge_latest(target, changes, ["id"], columns, small_batch_rows=0)
+    assert rows_of(small) == rows_of(large)
