@@ -166,8 +166,7 @@ def load_counts(landing: Landing, file_path: str, target: DataFrame,
     records = keyed_records(landing, keys, file_path)
     per_key = (records.filter("accepted").groupBy(*keys)
                .agg(F.count_distinct("record_no").alias("n")))
-    present = target.select(*keys).withColumn("_present", F.lit(True))
-    per_key = per_key.join(present, list(keys), "left")
+    per_key = _mark_present(per_key, target, keys)
     accepted_part = per_key.select(
         F.lit(0).cast("bigint").alias("rej"), F.col("n").cast("bigint").alias("acc"),
         F.when(F.col("_present").isNull(), 1).otherwise(0).cast("bigint").alias("ins"))
@@ -184,6 +183,21 @@ def load_counts(landing: Landing, file_path: str, target: DataFrame,
         F.col("rej").cast("bigint").alias("reject_count"))
 
 
+def _mark_present(per_key: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_present`` (true for keys stored in the target) to per-key batch rows.
+
+    With a batch of at most SMALL_BATCH_ROWS keys (counted) the batch keys are
+    broadcast to the target scan, so only matching target keys reach the join.
+    """
+    present = target.select(*keys)
+    if per_key.count() <= SMALL_BATCH_ROWS:
+        present = present.join(F.broadcast(per_key.select(*keys)), list(keys), "left_semi")
+        present = F.broadcast(present.withColumn("_present", F.lit(True)))
+    else:
+        present = present.withColumn("_present", F.lit(True))
+    return per_key.join(present, list(keys), "left")
+
+
 def batch_effect_preview(landing: Landing, file_path: str, target: DataFrame,
                          keys: Sequence[str] = DEFAULT_KEY) -> DataFrame:
     """What loading one file would do to each key of the target, without writing.
@@ -203,7 +217,17 @@ def batch_effect_preview(landing: Landing, file_path: str, target: DataFrame,
     for k in keys:
         term = t[k] == b[f"_b_{k}"]
         condition = term if condition is None else condition & term
-    joined = t.join(b, condition, "full")
+    if batch.count() <= SMALL_BATCH_ROWS:
+        # Small batch: target rows meet the broadcast batch; batch-only keys are
+        # found against the (small) set of matched keys.  The target is not shuffled.
+        kept = t.join(F.broadcast(b), condition, "left")
+        matched = target.select(*keys).join(F.broadcast(batch.select(*keys)), list(keys), "inner")
+        only = b.join(F.broadcast(matched.select(*[F.col(k).alias(f"_b_{k}") for k in keys])),
+                      [f"_b_{k}" for k in keys], "left_anti")
+        joined = kept.unionByName(
+            only.select("*", *[F.lit(None).cast(t.schema[c].dataType).alias(c) for c in t.columns]))
+    else:
+        joined = t.join(b, condition, "full")
     differs = F.lit(False)
     for c in value_cols:
         stored = t[c] if c in target.columns else F.lit(None).cast("string")
