@@ -135,13 +135,14 @@ def split_records(records: DataFrame, files: DataFrame, broadcast: bool | None =
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, max_partitions: int = 64) -> DataFrame:
     """Spread a table that arrives in fewer splits than the session has cores.
 
     Per-record parsing is the heavy work here; a large landing area arrives
-    in many splits and is left as it is.
+    in many splits and is left as it is.  A small table is spread over at
+    most ``max_partitions`` tasks, however large the cluster.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    cores = min(df.sparkSession.sparkContext.defaultParallelism, max_partitions)
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
