@@ -342,7 +342,8 @@ def reject_reason_counts(spark, tables_dir):
 def upsert(spark, tables_dir, file_path: str = FULL_DUMP):
     """Merge the full dump's batch into the customer target, written as one atomic replacement."""
     wh = warehouse(spark, tables_dir, "upsert")
-    batch = merge.last_write_wins(landing(spark, tables_dir), file_path, keep_record_no=False)
+    # The batch is sized and then joined: compute it once.
+    batch = materialize(merge.last_write_wins(landing(spark, tables_dir), file_path, keep_record_no=False))
     path = wh.replace(CUSTOMERS_TARGET, merge.upsert(wh.read(CUSTOMERS_TARGET), batch))
     return spark.read.parquet(path)
 

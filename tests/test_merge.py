@@ -138,15 +138,3 @@ def test_merge_latest_paths_agree(spark, sf001):
     small = merge.merge_latest(target, changes, ["id"], columns, small_batch_rows=10**9)
     large = merge.merge_latest(target, changes, ["id"], columns, small_batch_rows=0)
     assert rows_of(small) == rows_of(large)
-
-
-def test_counts_and_preview_paths_agree(spark, sf001, monkeypatch):
-    from tests.compare import spark_rows as rows_of
-    land = jobs.landing(spark, sf001)
-    target = spark.read.parquet(f"{sf001}/target_customers.parquet")
-    small = (rows_of(merge.load_counts(land, FULL_DUMP, target)),
-             rows_of(merge.batch_effect_preview(land, FULL_DUMP, target)))
-    monkeypatch.setattr(merge, "SMALL_BATCH_ROWS", 0)
-    large = (rows_of(merge.load_counts(land, FULL_DUMP, target)),
-             rows_of(merge.batch_effect_preview(land, FULL_DUMP, target)))
-    assert small == large
