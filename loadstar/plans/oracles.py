@@ -6,7 +6,9 @@ names and states what the query of the same name returns.
 
 from __future__ import annotations
 
+from loadstar.functions import text
 from loadstar.operators import audit, control, drift, retrieval, vectors
+from loadstar.sources import relational
 
 ORACLE_SQL: dict[str, str] = {
     "run_status_counts": audit.RUN_STATUS_COUNTS_SQL,
@@ -42,4 +44,6 @@ ORACLE_SQL: dict[str, str] = {
     "duplicate_vectors": vectors.DUPLICATE_VECTORS_SQL,
     "table_documents": retrieval.TABLE_DOCUMENTS_SQL,
     "embed_text_hashed": retrieval.EMBED_TEXT_HASHED_SQL,
+    "text_projection": text.TEXT_PROJECTION_SQL,
+    "jdbc_scan": relational.JDBC_SCAN_SQL,
 }

@@ -78,3 +78,7 @@ def jdbc_schema(catalog: DataFrame) -> DataFrame:
         "table_schema", "table_name", F.col("ordinal_position").cast("int"),
         F.lower("column_name").alias("column_name"), bare_type.alias("data_type"),
     ).dropDuplicates(["table_schema", "table_name", "ordinal_position"])
+
+
+# Reference SQL (DuckDB): a whole-table read returns the table unchanged.
+JDBC_SCAN_SQL = "SELECT * FROM src_orders"
