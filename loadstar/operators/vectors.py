@@ -312,3 +312,12 @@ SELECT min(doc_id) AS first_doc_id, CAST(count(*) AS BIGINT) AS n_rows, list_sor
        count(DISTINCT text) = 1 AS same_text
 FROM schema_vectors GROUP BY embedding HAVING count(*) >= 2
 """
+
+VECTOR_SAVE_LOAD_SQL = "SELECT doc_id, text, embedding FROM schema_vectors"
+
+VECTOR_ADD_SQL = """
+SELECT doc_id, text, embedding FROM schema_vectors
+UNION ALL
+SELECT 'question:' || CAST(question_id AS VARCHAR), question, CAST(embedding AS FLOAT[])
+FROM questions WHERE embedding IS NOT NULL AND question IS NOT NULL
+"""

@@ -46,4 +46,7 @@ ORACLE_SQL: dict[str, str] = {
     "embed_text_hashed": retrieval.EMBED_TEXT_HASHED_SQL,
     "text_projection": text.TEXT_PROJECTION_SQL,
     "jdbc_scan": relational.JDBC_SCAN_SQL,
+    "vector_save_load": vectors.VECTOR_SAVE_LOAD_SQL,
+    "vector_add": vectors.VECTOR_ADD_SQL,
+    "retrieve_context": retrieval.RETRIEVE_CONTEXT_SQL,
 }
