@@ -49,4 +49,5 @@ ORACLE_SQL: dict[str, str] = {
     "vector_save_load": vectors.VECTOR_SAVE_LOAD_SQL,
     "vector_add": vectors.VECTOR_ADD_SQL,
     "retrieve_context": retrieval.RETRIEVE_CONTEXT_SQL,
+    "prompt_assembly": retrieval.PROMPT_ASSEMBLY_SQL,
 }
