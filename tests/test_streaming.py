@@ -86,3 +86,14 @@ def test_feed_upsert_matches_sequential_loads(spark, sf001, scratch):
     changes = split_rows.select("id", F.struct("a", "file_path", "record_no").alias("_stamp"), "names", "fields")
     expected = merge.merge_latest(target, changes, ["id"], [c for c in columns if c != "id"]).select(*columns)
     assert spark_rows(got) == spark_rows(expected)
+
+
+def test_merge_column_orders():
+    # Made-up headers for the test: a rename, an added column and a reordering.
+    order = feed_upsert.merge_column_orders(
+        ["id", "name", "age", "zip", "active", "joined", "email"],
+        [["id", "name", "age", "zip", "active", "joined", "email", "notes"],
+         ["email", "id", "name", "age", "zip", "active", "joined"],
+         ["id", "full_name", "age", "zip", "active", "joined", "email"],
+         ["id", "name", "age", "zip", "active", "joined", "email", "phone"]])
+    assert order == ["id", "name", "full_name", "age", "zip", "active", "joined", "email", "phone", "notes"]
