@@ -36,8 +36,9 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
               .select(*LINE, F.hll_sketch_estimate("_sites").alias("_estimate"))
               .where(F.col("_estimate") >= min_sites * (1 - SKETCH_ERROR)).checkpoint())
     near = spread.where(F.col("_estimate") <= min_sites * (1 + SKETCH_ERROR)).select(*LINE)
-    counted = (lines.join(near, LINE).where("_site is not null").select(*LINE, "_site").distinct()
-               .groupBy(*LINE).agg(F.count("*").alias("_n")).where(F.col("_n") >= min_sites))
+    # Distinct before the join: a line on very many pages reaches it once per site.
+    sites = lines.where("_site is not null").select(*LINE, "_site").distinct()
+    counted = sites.join(near, LINE).groupBy(*LINE).agg(F.count("*").alias("_n")).where(F.col("_n") >= min_sites)
     return spread.where(F.col("_estimate") > min_sites * (1 + SKETCH_ERROR)).select(*LINE).union(counted.select(*LINE))
 
 
