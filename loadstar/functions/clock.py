@@ -16,15 +16,19 @@ from pyspark.sql import functions as F
 _EPOCH = dt.datetime(1970, 1, 1)
 
 
+def _seconds(interval: Column) -> Column:
+    """An interval in seconds, exact to the microsecond."""
+    return interval.cast("interval second").cast("decimal(20,6)")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """end minus start in seconds, microseconds kept."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000.0)
+    return _seconds(end - start).cast("double")
 
 
 def micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a zone-less timestamp (for ordering and stamps)."""
-    return F.timestamp_diff("MICROSECOND", F.make_timestamp_ntz(
-        F.lit(_EPOCH.year), F.lit(_EPOCH.month), F.lit(_EPOCH.day), F.lit(0), F.lit(0), F.lit(0)), ts)
+    return (_seconds(ts - ntz_literal(_EPOCH)) * 1_000_000).cast("bigint")
 
 
 def ntz_literal(value: dt.datetime) -> Column:

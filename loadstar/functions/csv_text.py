@@ -94,17 +94,20 @@ def dtype_label(value: Column) -> Column:
     """Aggregate expression giving the dtype-style label of a column of CSV values.
 
     Use inside ``agg`` over the values of one column of one file (NULL for a
-    missing value): int64, bool, float64 or object.
+    missing value): int64, bool, float64 or object.  Integers beyond 64 bits
+    without a gap are object.
     """
     n_rows = F.count(F.lit(1))
     n_null = F.count_if(value.isNull())
     all_int = F.bool_and(F.coalesce(is_int64_text(value), F.lit(True)))
+    all_whole = F.bool_and(F.coalesce(value.rlike(_INT_PATTERN), F.lit(True)))
     all_bool = F.bool_and(F.coalesce(is_bool_text(value), F.lit(True)))
     all_float = F.bool_and(F.coalesce(is_float_text(value), F.lit(True)))
     return (
         F.when(n_rows == 0, "object")
         .when((n_null == 0) & all_int, "int64")
         .when((n_null == 0) & all_bool, "bool")
+        .when((n_null == 0) & all_whole, "object")
         .when(n_null == n_rows, "float64")
         .when(all_float, "float64")
         .otherwise("object")

@@ -118,7 +118,7 @@ def orphan_runs(audit: DataFrame, configs: DataFrame) -> DataFrame:
 
 def never_run_configs(configs: DataFrame, audit: DataFrame) -> DataFrame:
     """Active configs with no audit row at all."""
-    ran = audit.select(F.col("config_id")).filter(F.col("config_id").isNotNull())
+    ran = audit.select(F.col("config_id")).filter(F.col("config_id").isNotNull()).distinct()
     active = configs.filter(F.col("is_active"))
     return active.join(ran, active["id"] == ran["config_id"], "left_anti").select(
         F.col("id").alias("config_id"), "source_system", "source_table")

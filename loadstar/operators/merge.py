@@ -19,6 +19,8 @@ holding a large share of the records never lands whole in a single task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,62 +98,26 @@ def last_write_wins(landing: Landing, file_path: str, keys: Sequence[str] = DEFA
     return winners.select(*keys, *[F.col("_w")[c].alias(c) for c in lead[len(keys):] + others])
 
 
-# Largest batch (rows) merged by broadcasting it instead of shuffling the target.
-SMALL_BATCH_ROWS = 500_000
+def _same_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """Equal keys, those of ``right`` being prefixed with ``_b_``."""
+    return reduce(and_, [left[k] == right[f"_b_{k}"] for k in keys])
 
 
-def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str] = DEFAULT_KEY,
-           small_batch_rows: int = SMALL_BATCH_ROWS) -> DataFrame:
+def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str] = DEFAULT_KEY) -> DataFrame:
     """Merge a deduplicated batch into a target by key.
 
     A presence flag (never ``coalesce``) decides which side a column comes
-    from, so a NULL in the batch overwrites a stored value.  Columns: the
-    target's, then batch columns it lacks.
-
-    A batch of at most ``small_batch_rows`` rows (counted) is broadcast: the
-    target is scanned twice and never shuffled - once joined to the batch for
-    updates, once to find the matched keys that decide the inserts.  A larger
-    batch is merged with a full outer join.
+    from, so a NULL in the batch overwrites a stored value.  Target rows that
+    share a key all stay and take the batch's values.  Columns: the target's,
+    then batch columns it lacks.
     """
-    if batch.count() <= small_batch_rows:
-        return _upsert_broadcast(target, batch, keys)
-    return _upsert_join(target, batch, keys)
-
-
-def _merged_columns(target: DataFrame, batch: DataFrame, keys: Sequence[str], in_batch, target_side) -> list:
-    out = []
-    for c in target.columns:
-        if c in batch.columns:
-            out.append(F.when(in_batch, F.col(f"_b_{c}")).otherwise(target_side(c)).alias(c))
-        else:
-            out.append(target_side(c).alias(c))
-    out += [F.col(f"_b_{c}").alias(c) for c in batch.columns if c not in target.columns]
-    return out
-
-
-def _key_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    condition = None
-    for k in keys:
-        term = left[k] == right[f"_b_{k}"]
-        condition = term if condition is None else condition & term
-    return condition
-
-
-def _upsert_join(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     renamed = batch.select(*[F.col(c).alias(f"_b_{c}") for c in batch.columns], F.lit(True).alias("_in_batch"))
-    joined = target.join(renamed, _key_condition(target, renamed, keys), "full")
-    return joined.select(*_merged_columns(target, batch, keys, F.col("_in_batch").isNotNull(), lambda c: target[c]))
-
-
-def _upsert_broadcast(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    renamed = batch.select(*[F.col(c).alias(f"_b_{c}") for c in batch.columns], F.lit(True).alias("_in_batch"))
-    kept = target.join(F.broadcast(renamed), _key_condition(target, renamed, keys), "left")
-    kept = kept.select(*_merged_columns(target, batch, keys, F.col("_in_batch").isNotNull(), lambda c: target[c]))
-    matched = target.select(*keys).join(F.broadcast(batch.select(*keys)), list(keys), "inner")
-    inserted = batch.join(F.broadcast(matched), list(keys), "left_anti")
-    new_rows = inserted.select(*[F.col(c).alias(f"_b_{c}") for c in batch.columns])
-    nulls = {c: F.lit(None).cast(target.schema[c].dataType) for c in target.columns}
-    return kept.unionByName(new_rows.select(*_merged_columns(target, batch, keys, F.lit(True), lambda c: nulls[c])))
+    joined = target.join(renamed, _same_key(target, renamed, keys), "full")
+    in_batch = F.col("_in_batch").isNotNull()
+    return joined.select(
+        *[F.when(in_batch, F.col(f"_b_{c}")).otherwise(target[c]).alias(c) if c in batch.columns else target[c]
+          for c in target.columns],
+        *[F.col(f"_b_{c}").alias(c) for c in batch.columns if c not in target.columns])
 
 
 def load_counts(landing: Landing, file_path: str, target: DataFrame,
@@ -220,72 +186,38 @@ def batch_effect_preview(landing: Landing, file_path: str, target: DataFrame,
 
 # ------------------------------------------------------- ordered multi-batch merge
 
-def stamped_changes(split: DataFrame, keys: Sequence[str], stamp: Column) -> DataFrame:
-    """Accepted split records as changes: key columns, ``_stamp``, ``names``, ``fields``."""
-    return split.select(*keys, stamp.alias("_stamp"), "names", "fields")
-
-
 def merge_latest(target: DataFrame | None, changes: DataFrame, keys: Sequence[str],
-                 columns: Sequence[str], small_batch_rows: int = SMALL_BATCH_ROWS) -> DataFrame:
+                 columns: Sequence[str]) -> DataFrame:
     """Apply ordered changes to a target, column by column, the latest change winning.
 
     ``changes`` has the key columns, an orderable ``_stamp``, and per row the
-    header ``names`` and ``fields`` of its file.  For every key and column the
-    result holds the value of the latest change whose file has that column,
-    else the target's value, else NULL.  Because the rule is a per-column
-    maximum it gives the same result whatever order or grouping the changes
-    arrive in, so sequential loads, replays and micro-batches all reduce to it.
-    Output columns: keys, the given ``columns``, ``_first_stamp`` (earliest
-    change of the key, NULL when only the target has it) and ``_in_target``.
+    header ``names`` and ``fields`` of its file.  Every target row is kept; for
+    each column it takes the value of the latest change of its key whose file
+    has that column.  Keys that the target lacks are added once.  Because the
+    rule is a per-column maximum it gives the same result whatever order or
+    grouping the changes arrive in, so sequential loads, replays and
+    micro-batches all reduce to it.  Output columns: keys, the given
+    ``columns``, ``_first_stamp`` (earliest change of the key, NULL when only
+    the target has it) and ``_in_target``.
 
     The changes are first reduced per key (partial aggregation, so a hot key
-    is combined before the shuffle).  When at most ``small_batch_rows`` keys
-    remain they are broadcast and the target is scanned but not shuffled;
-    otherwise target and changes are aggregated together by key.
+    is combined before the shuffle) and then joined to the target.
     """
-    stamp_type = changes.schema["_stamp"].dataType
-    lowest = F.lit(None).cast(stamp_type)
-    rows = changes.select(
-        *keys, F.col("_stamp"),
+    reduced = changes.select(
+        *keys, "_stamp",
         *[F.when(F.array_contains("names", c),
                  F.struct(F.col("_stamp").alias("s"), _value_of(c).alias("v"))).alias(f"_c_{c}")
           for c in columns],
-        F.lit(False).alias("_t"),
-    )
-    reduce = [*[F.max(f"_c_{c}").alias(f"_c_{c}") for c in columns],
-              F.min("_stamp").alias("_first_stamp"), F.max("_t").alias("_in_target")]
-    if target is not None and rows.select(*keys).distinct().count() <= small_batch_rows:
-        reduced = rows.groupBy(*keys).agg(*reduce)
-        return _apply_small(target, reduced, keys, columns)
-    if target is not None:
-        t_rows = target.select(
-            *keys, lowest.alias("_stamp"),
-            *[(F.struct(lowest.alias("s"), F.col(c).cast("string").alias("v")) if c in target.columns
-               else F.lit(None).cast(rows.schema[f"_c_{c}"].dataType)).alias(f"_c_{c}")
-              for c in columns],
-            F.lit(True).alias("_t"),
-        )
-        rows = rows.unionByName(t_rows)
-    merged = rows.groupBy(*keys).agg(*reduce)
-    return merged.select(*keys, *[F.col(f"_c_{c}")["v"].alias(c) for c in columns],
-                         "_first_stamp", "_in_target")
-
-
-def _apply_small(target: DataFrame, reduced: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Apply per-key reduced changes (broadcast) to a target without shuffling it."""
-    b = reduced.select(*[F.col(c).alias(f"_b_{c}") for c in reduced.columns])
-    condition = None
-    for k in keys:
-        term = target[k] == b[f"_b_{k}"]
-        condition = term if condition is None else condition & term
-    kept = target.join(F.broadcast(b), condition, "left").select(
-        *[target[k] for k in keys],
+    ).groupBy(*keys).agg(*[F.max(f"_c_{c}").alias(f"_c_{c}") for c in columns], F.min("_stamp").alias("_first_stamp"))
+    if target is None:
+        return reduced.select(*keys, *[F.col(f"_c_{c}")["v"].alias(c) for c in columns], "_first_stamp",
+                              F.lit(False).alias("_in_target"))
+    latest = reduced.select(*[F.col(c).alias(f"_b_{c}") for c in reduced.columns])
+    stored = target.withColumn("_in_target", F.lit(True))
+    joined = stored.join(latest, _same_key(stored, latest, keys), "full")
+    return joined.select(
+        *[F.coalesce(stored[k], F.col(f"_b_{k}")).alias(k) for k in keys],
         *[F.when(F.col(f"_b__c_{c}").isNotNull(), F.col(f"_b__c_{c}")["v"])
-          .otherwise(target[c].cast("string") if c in target.columns else F.lit(None).cast("string")).alias(c)
+          .otherwise(stored[c].cast("string") if c in target.columns else F.lit(None).cast("string")).alias(c)
           for c in columns],
-        F.col("_b__first_stamp").alias("_first_stamp"), F.lit(True).alias("_in_target"))
-    matched = target.select(*keys).join(F.broadcast(reduced.select(*keys)), list(keys), "inner")
-    inserted = reduced.join(F.broadcast(matched), list(keys), "left_anti").select(
-        *keys, *[F.col(f"_c_{c}")["v"].alias(c) for c in columns], "_first_stamp",
-        F.lit(False).alias("_in_target"))
-    return kept.unionByName(inserted)
+        F.col("_b__first_stamp").alias("_first_stamp"), F.coalesce("_in_target", F.lit(False)).alias("_in_target"))

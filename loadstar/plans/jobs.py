@@ -246,8 +246,10 @@ def schema_gate(spark, tables_dir):
     gates = wh.read("schema_gate")
     captured = gates.filter(F.col("gate") == "CAPTURED").select("config_id")
     current = current.join(captured, "config_id", "left_semi")
-    first = current.groupBy("source_system", "source_table").agg(F.min("config_id").alias("config_id"))
-    wh.append(runner.HISTORY, current.join(first, ["source_system", "source_table", "config_id"], "left_semi").select(
+    # A struct, so that a source without a table name equals itself.
+    current = current.withColumn("_source", F.struct("source_system", "source_table"))
+    first = current.groupBy("_source").agg(F.min("config_id").alias("config_id"))
+    wh.append(runner.HISTORY, current.join(first, ["_source", "config_id"], "left_semi").select(
         "source_system", "source_table", "column_name", "ordinal_position", "data_type",
         F.lit("ADD").alias("action_type"), F.lit(None).cast("string").alias("old_column_name"),
         F.lit(None).cast("string").alias("new_column_name"), F.lit(1).cast("bigint").alias("version"),
@@ -380,11 +382,10 @@ def run_loads(spark, tables_dir):
 def audit_append(spark, tables_dir):
     """The audit rows a run of every active config appends."""
     env = environment(spark, tables_dir, "audit_append")
-    outcome = runner.run_loads(env, table(spark, tables_dir, "load_configs"))
-    appended = env.warehouse.read(runner.AUDIT).join(
-        outcome.select("config_id"), "config_id", "left_semi").join(
-        table(spark, tables_dir, "audit_runs").select("run_id"), "run_id", "left_anti")
-    return appended.drop("logged_at")
+    runner.run_loads(env, table(spark, tables_dir, "load_configs"))
+    if not env.audit_paths:
+        return env.warehouse.read(runner.AUDIT).limit(0).drop("logged_at")
+    return spark.read.parquet(*env.audit_paths).drop("logged_at")
 
 
 def resume_unfinished_loads(spark, tables_dir):

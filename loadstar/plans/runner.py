@@ -29,6 +29,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadstar.functions.clock import ntz_literal
-from loadstar.functions.text import DuplicateColumnName, text_projection
+from loadstar.functions.text import text_projection
 from loadstar.operators.audit import last_run_status
 from loadstar.operators.control import key_list, reader_of
 from loadstar.operators.drift import (CSV, MYSQL, config_current_columns, diff_actions,
@@ -86,6 +87,8 @@ class LoadEnvironment:
     sources: SourceCatalog
     catalog: DataFrame
     clock: Callable[[], dt.datetime] = field(default=dt.datetime.now)
+    #: Folders of the audit rows that this environment's runs appended.
+    audit_paths: list[str] = field(default_factory=list)
 
     def history(self) -> DataFrame:
         return self.warehouse.read(HISTORY)
@@ -197,11 +200,13 @@ def check_configs(env: LoadEnvironment, configs: DataFrame, rows: list[dict]) ->
 
 # ------------------------------------------------------------------ batches
 
-def _csv_changes(env: LoadEnvironment, cfg: _Config) -> DataFrame:
-    records = keyed_records(env.landing, cfg.keys, cfg.row["file_path"])
-    return records.select(
-        F.lit(cfg.order).alias("_order"), *cfg.keys,
-        F.struct(F.lit(cfg.order).cast("bigint").alias("o"), F.col("record_no").alias("r")).alias("_stamp"),
+def _csv_changes(env: LoadEnvironment, configs: list[_Config]) -> DataFrame:
+    """Changes of all CSV configs of a segment, from one scan of the records of their files."""
+    keys = configs[0].keys
+    wanted = env.spark.createDataFrame([(c.row["file_path"], c.order) for c in configs], "file_path string, _order int")
+    return keyed_records(restrict(env.landing, wanted), keys).join(wanted, "file_path").select(
+        "_order", *keys,
+        F.struct(F.col("_order").cast("bigint").alias("o"), F.col("record_no").alias("r")).alias("_stamp"),
         "names", "fields", "accepted", "reject_reason", "record_no", "record", "file_path")
 
 
@@ -225,10 +230,10 @@ def _relational_changes(env: LoadEnvironment, cfg: _Config) -> DataFrame:
 
 def _load_segment(env: LoadEnvironment, target: str, segment: list[_Config], names: dict[int, list[str]]) -> None:
     keys = segment[0].keys
-    changes = None
-    for cfg in segment:
-        part = _csv_changes(env, cfg) if cfg.reader == CSV else _relational_changes(env, cfg)
-        changes = part if changes is None else changes.unionByName(part)
+    files = [cfg for cfg in segment if cfg.reader == CSV]
+    parts = [_csv_changes(env, files)] if files else []
+    parts += [_relational_changes(env, cfg) for cfg in segment if cfg.reader != CSV]
+    changes = reduce(DataFrame.unionByName, parts)
     # The segment's parsed records feed the merge, the counts and the rejects: parse once.
     changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
     existing = env.warehouse.read(target) if env.warehouse.exists(target) else None
@@ -242,26 +247,27 @@ def _load_segment(env: LoadEnvironment, target: str, segment: list[_Config], nam
     merged = merge_latest(existing, accepted.select(*keys, "_stamp", "names", "fields"), keys, value_columns)
     merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        env.warehouse.replace(target, merged.select(*columns))
         inserts = {r["o"]: r["n"] for r in merged.filter(
             F.col("_first_stamp").isNotNull() & ~F.coalesce(F.col("_in_target"), F.lit(False)))
             .groupBy(F.col("_first_stamp.o").alias("o")).agg(F.count(F.lit(1)).alias("n")).collect()}
+        # A landed record is a distinct (file, record_no); a relational row counts as itself.
+        landed = F.col("record_no").isNotNull()
+        totals = {r["_order"]: r for r in changes.groupBy("_order").agg(
+            (F.count_distinct(F.when(F.col("accepted") & landed, F.col("record_no")))
+             + F.count_if(F.col("accepted") & ~landed)).alias("acc"),
+            (F.count_distinct(F.when(~F.col("accepted") & landed, F.col("record_no")))
+             + F.count_if(~F.col("accepted") & ~landed)).alias("rej")).collect()}
+        run_ids = env.spark.createDataFrame([(c.order, c.run_id, int(c.row["id"])) for c in segment],
+                                            "_order int, run_id string, config_id bigint")
+        rejects = (changes.filter(~F.col("accepted")).join(run_ids, "_order")
+                   .select("run_id", "config_id", "file_path", "record_no", "reject_reason", "record")
+                   .dropDuplicates(["run_id", "file_path", "record_no", "record"]))
+        env.warehouse.append(REJECTS, rejects)
+        # Last, so that a load that fails anywhere leaves its target as it was.
+        env.warehouse.replace(target, merged.select(*columns))
     finally:
         merged.unpersist()
-    # A landed record is a distinct (file, record_no); a relational row counts as itself.
-    landed = F.col("record_no").isNotNull()
-    totals = {r["_order"]: r for r in changes.groupBy("_order").agg(
-        (F.count_distinct(F.when(F.col("accepted") & landed, F.col("record_no")))
-         + F.count_if(F.col("accepted") & ~landed)).alias("acc"),
-        (F.count_distinct(F.when(~F.col("accepted") & landed, F.col("record_no")))
-         + F.count_if(~F.col("accepted") & ~landed)).alias("rej")).collect()}
-    run_ids = env.spark.createDataFrame([(c.order, c.run_id, int(c.row["id"])) for c in segment],
-                                        "_order int, run_id string, config_id bigint")
-    rejects = (changes.filter(~F.col("accepted")).join(run_ids, "_order")
-               .select("run_id", "config_id", "file_path", "record_no", "reject_reason", "record")
-               .dropDuplicates(["run_id", "file_path", "record_no", "record"]))
-    env.warehouse.append(REJECTS, rejects)
-    changes.unpersist()
+        changes.unpersist()
     for cfg in segment:
         t = totals.get(cfg.order)
         acc = int(t["acc"]) if t else 0
@@ -284,22 +290,34 @@ def _audit_rows(env: LoadEnvironment, done: list[_Config]) -> DataFrame:
     return env.spark.createDataFrame(rows, AUDIT_SCHEMA)
 
 
+def _run_segment(env: LoadEnvironment, target: str, segment: list[_Config], names: dict[int, list[str]]) -> None:
+    """Load a segment and log its runs; whatever error a config causes fails only that config.
+
+    The configs of a segment that fails are run again one by one.
+    """
+    start = env.clock()
+    try:
+        _load_segment(env, target, segment, names)
+        status, error = "SUCCESS", None
+    except Exception as exc:
+        if len(segment) > 1:
+            for cfg in segment:
+                _run_segment(env, target, [cfg], names)
+            return
+        status, error = "FAILED", str(exc)
+    for done in segment:
+        done.start, done.end, done.status, done.error = start, env.clock(), status, error
+        if status == "FAILED":
+            done.insert_count = done.update_count = done.reject_count = 0
+    env.audit_paths.append(env.warehouse.append(AUDIT, _audit_rows(env, segment)))
+
+
 def _load_target(env: LoadEnvironment, target: str, queue: list[_Config], names: dict[int, list[str]]) -> None:
     """Load one target's configs in order, one segment per run of equal keys."""
     segment: list[_Config] = []
     for cfg in queue + [None]:
         if segment and (cfg is None or cfg.keys != segment[0].keys):
-            start = env.clock()
-            try:
-                _load_segment(env, target, segment, names)
-                status, error = "SUCCESS", None
-            except (DuplicateColumnName, SourceNotFound) as exc:
-                status, error = "FAILED", str(exc)
-            for done in segment:
-                done.start, done.end, done.status, done.error = start, env.clock(), status, error
-                if status == "FAILED":
-                    done.insert_count = done.update_count = done.reject_count = 0
-            env.warehouse.append(AUDIT, _audit_rows(env, segment))
+            _run_segment(env, target, segment, names)
             segment = []
         if cfg is not None:
             segment.append(cfg)
@@ -354,7 +372,7 @@ def run_configs(env: LoadEnvironment, configs: DataFrame, parallel_targets: int
 
     failed_now = [c for c in plan if c.status == "FAILED"]
     if failed_now:
-        env.warehouse.append(AUDIT, _audit_rows(env, failed_now))
+        env.audit_paths.append(env.warehouse.append(AUDIT, _audit_rows(env, failed_now)))
 
     by_target: dict[str, list[_Config]] = {}
     for cfg in plan:
@@ -430,25 +448,27 @@ def replay_file_sequence(landing: Landing, configs: DataFrame) -> DataFrame:
     the file.  Computed in one plan: a key is inserted by the first file that
     holds it, so the per-file counts follow from each key's first file.
     """
+    # A struct, so that the feed without a source table equals itself.
     feeds = (configs.filter(F.upper("source_system") == CSV)
-             .select("source_table", "file_path").distinct())
+             .select(F.struct("source_table").alias("_feed"), "file_path").distinct())
     files = (readable_files(landing.files).filter(F.array_contains("names", "id"))
              .select("file_path", "arrived_at").join(feeds, "file_path"))
     # One row per file of a feed; a feed has as many rows here as it has files.
-    seq = F.row_number().over(Window.partitionBy("source_table").orderBy("arrived_at", "file_path"))
+    seq = F.row_number().over(Window.partitionBy("_feed").orderBy("arrived_at", "file_path"))
     files = files.withColumn("seq", seq.cast("int"))
     records = keyed_records(restrict(landing, feeds), ["id"]).join(
-        files.select("source_table", "file_path", "seq"), "file_path")
-    per_file = records.groupBy("source_table", "file_path").agg(
+        files.select("_feed", "file_path", "seq"), "file_path")
+    per_file = records.groupBy("_feed", "file_path").agg(
         F.count_distinct(F.when(F.col("accepted"), F.col("record_no"))).alias("acc"),
         F.count_distinct(F.when(~F.col("accepted"), F.col("record_no"))).alias("rej"))
-    first = (records.filter("accepted").groupBy("source_table", "id").agg(F.min("seq").alias("seq"))
-             .groupBy("source_table", "seq").agg(F.count(F.lit(1)).alias("ins")))
+    first = (records.filter("accepted").groupBy("_feed", "id").agg(F.min("seq").alias("seq"))
+             .groupBy("_feed", "seq").agg(F.count(F.lit(1)).alias("ins")))
     ins = F.coalesce("ins", F.lit(0))
-    out = (files.join(per_file, ["source_table", "file_path"], "left")
-           .join(first, ["source_table", "seq"], "left")
-           .select("source_table", "file_path", "seq", ins.cast("bigint").alias("insert_count"),
+    out = (files.join(per_file, ["_feed", "file_path"], "left")
+           .join(first, ["_feed", "seq"], "left")
+           .select("_feed", "file_path", "seq", ins.cast("bigint").alias("insert_count"),
                    (F.coalesce("acc", F.lit(0)) - ins).cast("bigint").alias("update_count"),
                    F.coalesce("rej", F.lit(0)).cast("bigint").alias("reject_count"), ins.alias("_ins")))
-    running = Window.partitionBy("source_table").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    return out.withColumn("n_target_rows", F.sum("_ins").over(running).cast("bigint")).drop("_ins")
+    running = Window.partitionBy("_feed").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    return out.select(F.col("_feed.source_table").alias("source_table"), *out.columns[1:-1],
+                      F.sum("_ins").over(running).cast("bigint").alias("n_target_rows"))

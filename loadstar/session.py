@@ -8,6 +8,7 @@ checkpoint folder, ``spark.checkpoint.dir``.  Only when the session names none
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -37,13 +38,16 @@ def build_session(master: str | None = None, app_name: str = "loadstar",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session has none, a local folder is made and registered as the
-    checkpoint folder, which only suits a single-machine session.
+    When a local session has none, a local folder is made and registered as
+    the checkpoint folder.  On a cluster each machine would write to its own
+    disk, so there the setting is required.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="loadstar-checkpoint-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

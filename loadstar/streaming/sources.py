@@ -10,13 +10,16 @@ from pyspark.sql.types import StructType
 from loadstar.sinks import filesystem
 
 
-def table_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """Stream the files of a Parquet table: a folder of files, or one file.
 
     A file stream watches a folder, so a single-file table is read from its
-    folder with a filter on the file's name.
+    folder with a filter on the file's name.  ``files_per_batch`` limits a
+    micro-batch; without it a batch takes all files that are there.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if filesystem.is_dir(spark, path):
         return reader.parquet(path)
     folder, name = posixpath.split(path.rstrip("/"))

@@ -104,6 +104,8 @@ def label(values: list) -> str:
         return "int64"
     if nulls == 0 and all(v in ("True", "False", "true", "false", "TRUE", "FALSE") for v in present):
         return "bool"
+    if nulls == 0 and all(_INT.fullmatch(v) for v in present):
+        return "object"
     if nulls == len(values):
         return "float64"
     if all(_FLOAT.fullmatch(v) for v in present):

@@ -114,27 +114,13 @@ def test_jdbc_merge_statements():
     assert sql[2] == "DROP TABLE stage"
 
 
-def test_broadcast_and_join_upserts_agree(spark, sf001):
-    from tests.compare import spark_rows as rows_of
-    land = jobs.landing(spark, sf001)
-    target = spark.read.parquet(f"{sf001}/target_customers.parquet")
-    batch = merge.last_write_wins(land, FULL_DUMP, keep_record_no=False)
-    small = merge.upsert(target, batch, small_batch_rows=10**9)
-    large = merge.upsert(target, batch, small_batch_rows=0)
-    assert rows_of(small) == rows_of(large)
-    assert small.columns == large.columns
-
-
-def test_merge_latest_paths_agree(spark, sf001):
+def test_merge_keeps_target_rows_that_share_a_key(spark):
     from pyspark.sql import functions as F
-
-    from tests.compare import spark_rows as rows_of
-    land = jobs.landing(spark, sf001)
-    target = spark.read.parquet(f"{sf001}/target_customers.parquet")
-    accepted = merge.keyed_records(land, ["id"]).filter("accepted")
-    changes = accepted.select("id", F.struct(F.xxhash64("file_path").alias("o"), "record_no").alias("_stamp"),
-                              "names", "fields")
-    columns = ["name", "age", "zip", "active", "joined", "email", "notes", "phone"]
-    small = merge.merge_latest(target, changes, ["id"], columns, small_batch_rows=10**9)
-    large = merge.merge_latest(target, changes, ["id"], columns, small_batch_rows=0)
-    assert rows_of(small) == rows_of(large)
+    target = spark.createDataFrame([("1", "a@x", "zed"), ("1", "b@x", "amy"), ("2", "c@x", "bob")],
+                                   "id string, email string, name string")
+    changes = spark.createDataFrame(
+        [("1", 1, ["id", "name"], ["1", "old"]), ("1", 2, ["id", "name"], ["1", "new"]), ("3", 1, ["id", "name"], ["3", None])],
+        "id string, stamp long, names array<string>, fields array<string>").withColumnRenamed("stamp", "_stamp")
+    rows = merge.merge_latest(target, changes, ["id"], ["email", "name"]).orderBy("id", F.col("email")).collect()
+    assert [tuple(r) for r in rows] == [
+        ("1", "a@x", "new", 1, True), ("1", "b@x", "new", 1, True), ("2", "c@x", "bob", None, True), ("3", None, None, 1, False)]
