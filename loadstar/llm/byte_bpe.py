@@ -22,7 +22,7 @@ from loadstar.llm.text_rows import add_columns
 #: The vocabulary's split pattern; words come first, being the most frequent pieces.
 SPLIT_PATTERN = r""" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded pieces that a worker remembers before it starts over.
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 300_000
 #: Bytes of padded pieces encoded side by side.
 SIDE_BY_SIDE = 1 << 19
 NONE = np.iinfo(np.int64).max

@@ -96,7 +96,7 @@ def fit_pivots(vectors: DataFrame, k: int) -> Pivots:
     usual = Counter(len(row.embedding) for row in rows).most_common(1)
     rows = [row for row in rows if len(row.embedding) == usual[0][0]]
     rows.sort(key=lambda row: row.vec_id)
-    sample = np.array([row.embedding for row in rows], "f8").reshape(len(rows), -1)
+    sample = np.array([row.embedding for row in rows], "f8").reshape(len(rows), usual[0][0] if usual else 0)
     distinct = np.unique(sample, axis=0)
     chosen = np.random.default_rng(7).permutation(len(distinct))[:PIVOTS]
     pivots = Pivots(distinct[chosen], 0)

@@ -106,11 +106,11 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, sample_rows: in
     any trusted text every score is 1: nothing speaks against a document.
     """
     rows = list(sampled_features(documents, labels, sample_rows))
-    features = np.array([np.frombuffer(row[1]) for row in rows]).reshape(len(rows), -1)
     trusted = np.array([row[0] for row in rows], bool)
     if not trusted.any():
         width = len(text_features(""))
         return QualityModel(np.zeros(width), np.ones(width), np.append(np.zeros(width), 30.0))
+    features = np.array([np.frombuffer(row[1]) for row in rows])
     return fit(features[trusted], features, class_prior(labels))
 
 
