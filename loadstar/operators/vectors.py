@@ -16,12 +16,13 @@ its model name and width.  Search is exact squared-Euclidean k-NN:
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, DoubleType, FloatType, IntegerType, LongType,
+from pyspark.sql.types import (ArrayType, DoubleType, FloatType, LongType,
                                StringType, StructField, StructType)
 
 from loadstar.session import materialize
@@ -157,44 +158,57 @@ def _block_top_k(k: int, chunk_rows: int = 4096):
     return score
 
 
-def _blocks(n: int, rows_per_block: int, limit: int) -> int:
-    return max(1, min(limit, math.ceil(n / max(1, rows_per_block))))
+#: Queries sent to the workers at a time.
+QUERY_BLOCK_ROWS = 2048
 
 
-def knn_l2(queries: DataFrame, collection: DataFrame, k: int = 25, width: int = DEFAULT_WIDTH,
-           query_block_rows: int = 2048, vector_block_rows: int = 20000,
-           max_blocks: int = 65536) -> DataFrame:
+def nearest_in_place(queries: DataFrame, vectors: DataFrame, k: int, probed=None) -> DataFrame:
+    """Candidates (query_id, doc_id, distance) from vectors that stay where they lie.
+
+    Blocks of at most about ``QUERY_BLOCK_ROWS`` queries are broadcast, each a
+    pass over the vectors in which every Arrow batch yields at most ``k`` per
+    query.  ``probed`` gives the lists that each query of a block searches (one
+    row of list numbers per query); without it all vectors are compared.
+    """
+    spark = queries.sparkSession
+    blocks = max(1, math.ceil(queries.count() / QUERY_BLOCK_ROWS))
+    score, found = _block_top_k(k), []
+    for block in range(blocks):
+        part = queries.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).toPandas()
+        if part.empty:
+            continue
+        sent = spark.sparkContext.broadcast((part, None if probed is None else probed(part)))
+
+        def search(batches, sent=sent):
+            part, lists = sent.value
+            for batch in batches:
+                if lists is None:
+                    yield score(part, batch)
+                    continue
+                for number, rows in batch.groupby("list_id"):
+                    yield score(part[(lists == number).any(axis=1)], rows)
+
+        found.append(vectors.mapInPandas(search, _CANDIDATE_SCHEMA))
+    return reduce(DataFrame.union, found) if found else spark.createDataFrame([], _CANDIDATE_SCHEMA)
+
+
+def knn_l2(queries: DataFrame, collection: DataFrame, k: int = 25, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Exact k nearest collection entries per query by squared Euclidean distance.
 
     ``queries``: query_id, embedding.  ``collection``: doc_id, text, embedding.
     Returns query_id, rank, doc_id, distance, text: min(k, n) rows per query,
     nearest first, ties by doc_id.  A query of another width is an error.
     """
-    spark = queries.sparkSession
     check_width(queries, width)
-    n_queries = queries.count()
-    n_vectors = collection.count()
-    if n_queries == 0 or n_vectors == 0:
-        return spark.createDataFrame([], "query_id bigint, rank int, doc_id string, distance double, text string")
-    parallel = spark.sparkContext.defaultParallelism
-    qb = _blocks(n_queries, query_block_rows, max_blocks)
-    vb = max(_blocks(n_vectors, vector_block_rows, max_blocks), min(parallel, max(1, n_vectors // 64)))
     q = queries.select(F.col("query_id").cast("long"), as_float32("embedding").alias("q_embedding"))
-    q = q.withColumn("qb", F.pmod(F.xxhash64("query_id"), F.lit(qb))).withColumn(
-        "vb", F.explode(F.sequence(F.lit(0), F.lit(vb - 1))))
     v = collection.select("doc_id", as_float32("embedding").alias("embedding"))
-    v = v.withColumn("vb", F.pmod(F.xxhash64("doc_id"), F.lit(vb))).withColumn(
-        "qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
-    candidates = (q.groupBy("qb", "vb").cogroup(v.groupBy("qb", "vb"))
-                  .applyInPandas(_block_top_k(k), _CANDIDATE_SCHEMA))
-    return top_k_per_query(candidates, collection, k)
+    return top_k_per_query(nearest_in_place(q, v, k), collection, k)
 
 
 def top_k_per_query(candidates: DataFrame, collection: DataFrame, k: int) -> DataFrame:
     """Final top-k of per-block candidates (query_id, doc_id, distance), with texts."""
     order = Window.partitionBy("query_id").orderBy(F.col("distance").asc(), F.col("doc_id").asc())
-    ranked = (candidates.dropDuplicates(["query_id", "doc_id"])
-              .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k))
+    ranked = candidates.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     texts = collection.select("doc_id", "text")
     return ranked.join(texts, "doc_id").select(
         "query_id", F.col("rank").cast("int"), "doc_id", "distance", "text")
@@ -204,19 +218,17 @@ def top_k_per_query(candidates: DataFrame, collection: DataFrame, k: int) -> Dat
 
 def knn_l2_approx(queries: DataFrame, collection: DataFrame, k: int = 25, width: int = DEFAULT_WIDTH,
                   n_lists: int | None = None, target_recall: float = 0.95, sample_queries: int = 32,
-                  seed: int = 7, exact_below: int = 20_000) -> DataFrame:
+                  seed: int = 7) -> DataFrame:
     """Approximate k-NN with an inverted-file index (k-means lists, probe the nearest lists).
 
     The collection is clustered with Spark ML k-means; each vector joins its
     nearest list and each query probes its nearest lists, with exact distances
-    computed only inside probed lists (co-grouped per list).  The number of
+    computed only inside probed lists, wherever their vectors lie.  The number of
     probed lists is calibrated: starting small, it doubles until the recall on
     a fixed sample of queries, measured against the exact search, reaches
     ``target_recall`` (with all lists probed the search is exact).  A query
     whose probed lists hold fewer than min(k, n) entries falls back to the
-    exact search.  Distances are the true squared distances.  A collection
-    smaller than ``exact_below`` is scanned exactly: there the scan is cheaper
-    than building the index.
+    exact search.  Distances are the true squared distances.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -226,8 +238,6 @@ def knn_l2_approx(queries: DataFrame, collection: DataFrame, k: int = 25, width:
     n_vectors = collection.count()
     if n_vectors == 0 or queries.limit(1).count() == 0:
         return spark.createDataFrame([], "query_id bigint, rank int, doc_id string, distance double, text string")
-    if n_vectors < exact_below:
-        return knn_l2(queries, collection, k, width)
     n_lists = n_lists or max(1, min(4096, int(math.sqrt(n_vectors))))
     feats = collection.select("doc_id", array_to_vector(as_float32("embedding")).alias("features"))
     model = KMeans(k=n_lists, seed=seed, maxIter=20, featuresCol="features").fit(feats)
@@ -236,28 +246,16 @@ def knn_l2_approx(queries: DataFrame, collection: DataFrame, k: int = 25, width:
     assigned = model.transform(feats).select("doc_id", F.col("prediction").alias("list_id"))
     listed = collection.select("doc_id", as_float32("embedding").alias("embedding")).join(assigned, "doc_id")
     listed = materialize(listed)
-    centers_bc = spark.sparkContext.broadcast(centers)
     q = queries.select(F.col("query_id").cast("long"), as_float32("embedding").alias("q_embedding"))
     need = min(k, n_vectors)
 
     def search(qs: DataFrame, n_probe: int) -> DataFrame:
-        def nearest_lists(batches):
-            c = centers_bc.value
-            cn = np.einsum("ij,ij->i", c, c)
-            for pdf in batches:
-                if pdf.empty:
-                    yield pdf.assign(list_ids=pd.Series([], dtype=object))
-                    continue
-                qm = np.stack(pdf["q_embedding"].to_numpy()).astype(np.float64)
-                d = cn[None, :] - 2.0 * (qm @ c.T)
-                idx = np.argsort(d, axis=1, kind="stable")[:, :n_probe]
-                yield pdf.assign(list_ids=[row.astype(np.int32).tolist() for row in idx])
-
-        probe_schema = StructType(qs.schema.fields + [StructField("list_ids", ArrayType(IntegerType()))])
-        probes = (qs.mapInPandas(nearest_lists, probe_schema)
-                  .select("query_id", "q_embedding", F.explode("list_ids").alias("list_id")))
-        found = (probes.groupBy("list_id").cogroup(listed.groupBy("list_id"))
-                 .applyInPandas(_block_top_k(k), _CANDIDATE_SCHEMA))
+        def nearest_lists(part: pd.DataFrame) -> np.ndarray:
+            points = np.stack(part["q_embedding"].to_numpy()).astype(np.float64)
+            distance = np.einsum("ij,ij->i", centers, centers) - 2.0 * (points @ centers.T)
+            return np.argsort(distance, axis=1, kind="stable")[:, :n_probe]
+
+        found = materialize(nearest_in_place(qs, listed, k, nearest_lists))
         short = (qs.join(found.groupBy("query_id").agg(F.count(F.lit(1)).alias("_n")), "query_id", "left")
                  .filter(F.coalesce(F.col("_n"), F.lit(0)) < need)
                  .select("query_id", F.col("q_embedding").alias("embedding")))

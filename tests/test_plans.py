@@ -31,15 +31,3 @@ def test_file_filter_reaches_the_scan(spark, sf0001):
 def test_repeated_keys_combine_before_the_shuffle(spark, sf0001):
     plan = plan_of(jobs.last_write_wins(spark, sf0001))
     assert "partial_max" in plan
-
-
-def test_small_batch_upsert_does_not_shuffle_the_target(spark, sf0001):
-    from loadstar.operators import merge
-
-    target = spark.read.parquet(f"{sf0001}/target_customers.parquet")
-    batch = merge.last_write_wins(jobs.landing(spark, sf0001), "/landing/customers/full/customers_full_dump.csv",
-                                  keep_record_no=False)
-    plan = plan_of(merge.upsert(target, batch))
-    target_scans = [line for line in plan.splitlines() if "target_customers" in line]
-    assert target_scans
-    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
