@@ -86,16 +86,20 @@ def rejected_records(landing: Landing, file_path: str | None,
 def last_write_wins(landing: Landing, file_path: str, keys: Sequence[str] = DEFAULT_KEY,
                     keep_record_no: bool = True) -> DataFrame:
     """One row per distinct key of a file's accepted records, the last record winning."""
+    winners, others = _latest_records(landing, file_path, keys)
+    return winners.select(*keys, *[F.col("_w")[c].alias(c) for c in ["record_no"] * keep_record_no + others])
+
+
+def _latest_records(landing: Landing, file_path: str, keys: Sequence[str], *more: Column) -> tuple[DataFrame, list[str]]:
+    """Per key, the last accepted record (``_w``) and any ``more`` aggregates; and the columns beside the keys."""
     names = file_columns(landing, file_path)
     missing = [k for k in keys if k not in names]
     if missing:
         raise KeyError(f"key column(s) {missing} not in {file_path}")
     others = [n for n in names if n not in keys]
-    accepted = keyed_records(landing, keys, file_path).filter("accepted")
     latest = F.max(F.struct(F.col("record_no"), *[_value_of(n).alias(n) for n in others]))
-    winners = accepted.groupBy(*keys).agg(latest.alias("_w"))
-    lead = list(keys) + (["record_no"] if keep_record_no else [])
-    return winners.select(*keys, *[F.col("_w")[c].alias(c) for c in lead[len(keys):] + others])
+    accepted = keyed_records(landing, keys, file_path).filter("accepted")
+    return accepted.groupBy(*keys).agg(latest.alias("_w"), *more), others
 
 
 def _same_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
@@ -129,25 +133,20 @@ def load_counts(landing: Landing, file_path: str, target: DataFrame,
     reject_count: rejected records.  Records are distinct (file_path, record_no).
     """
     file_columns(landing, file_path)
-    records = keyed_records(landing, keys, file_path)
-    per_key = (records.filter("accepted").groupBy(*keys)
-               .agg(F.count_distinct("record_no").alias("n")))
-    present = target.select(*keys).withColumn("_present", F.lit(True))
-    per_key = per_key.join(present, list(keys), "left")
-    accepted_part = per_key.select(
-        F.lit(0).cast("bigint").alias("rej"), F.col("n").cast("bigint").alias("acc"),
-        F.when(F.col("_present").isNull(), 1).otherwise(0).cast("bigint").alias("ins"))
-    rejected_part = (records.filter(~F.col("accepted"))
-                     .agg(F.count_distinct("record_no").cast("bigint").alias("rej"))
-                     .select("rej", F.lit(0).cast("bigint").alias("acc"), F.lit(0).cast("bigint").alias("ins")))
-    totals = accepted_part.unionByName(rejected_part).agg(
-        F.coalesce(F.sum("ins"), F.lit(0)).alias("ins"),
-        F.coalesce(F.sum("acc"), F.lit(0)).alias("acc"),
-        F.coalesce(F.sum("rej"), F.lit(0)).alias("rej"))
-    return totals.select(
-        F.col("ins").cast("bigint").alias("insert_count"),
-        (F.col("acc") - F.col("ins")).cast("bigint").alias("update_count"),
-        F.col("rej").cast("bigint").alias("reject_count"))
+    # Rejected records share one group, that of the NULL key, which no target row equals.
+    per_key = (keyed_records(landing, keys, file_path)
+               .select(*[F.when(F.col("accepted"), F.col(k)).alias(k) for k in keys], "accepted", "record_no")
+               .groupBy(*keys, "accepted").agg(F.count_distinct("record_no").alias("n")))
+    present = target.select(*keys).distinct().withColumn("_present", F.lit(True))
+    counted = per_key.join(present, list(keys), "left")
+    inserts = F.count_if(F.col("accepted") & F.col("_present").isNull())
+
+    def records(kind: Column) -> Column:
+        return F.coalesce(F.sum(F.when(kind, F.col("n"))), F.lit(0))
+
+    return counted.agg(
+        inserts.alias("insert_count"), (records(F.col("accepted")) - inserts).alias("update_count"),
+        records(~F.col("accepted")).alias("reject_count"))
 
 
 def batch_effect_preview(landing: Landing, file_path: str, target: DataFrame,
@@ -158,12 +157,9 @@ def batch_effect_preview(landing: Landing, file_path: str, target: DataFrame,
     value differs from the stored one; a column the target lacks is NULL there)
     or UNCHANGED.  n_records: accepted records of the key in the file.
     """
-    batch = last_write_wins(landing, file_path, keys, keep_record_no=False)
-    counts = (keyed_records(landing, keys, file_path).filter("accepted")
-              .groupBy(*keys).agg(F.count_distinct("record_no").alias("n_records")))
-    batch = batch.join(counts, list(keys))
-    value_cols = [c for c in batch.columns if c not in keys and c != "n_records"]
-    b = batch.select(*[F.col(c).alias(f"_b_{c}") for c in batch.columns], F.lit(True).alias("_in_batch"))
+    batch, value_cols = _latest_records(landing, file_path, keys, F.count_distinct("record_no").alias("_n_records"))
+    b = batch.select(*[F.col(k).alias(f"_b_{k}") for k in keys], *[F.col("_w")[c].alias(f"_b_{c}") for c in value_cols],
+                     "_n_records", F.lit(True).alias("_in_batch"))
     t = target.select(*keys, *[c for c in value_cols if c in target.columns]).withColumn("_in_target", F.lit(True))
     condition = None
     for k in keys:
@@ -180,7 +176,7 @@ def batch_effect_preview(landing: Landing, file_path: str, target: DataFrame,
     return joined.select(
         *[F.coalesce(F.col(f"_b_{k}"), t[k]).alias(k) for k in keys],
         action.alias("action"),
-        F.coalesce(F.col("_b_n_records"), F.lit(0)).cast("bigint").alias("n_records"),
+        F.coalesce(F.col("_n_records"), F.lit(0)).cast("bigint").alias("n_records"),
     )
 
 

@@ -591,12 +591,10 @@ def stream_hourly_run_totals(spark, tables_dir):
 
 def stream_catalog_drift(spark, tables_dir):
     """Catalog snapshots read as a stream; each table snapshot that changed from the previous one."""
-    prefer_rocksdb_state(spark)
     wh = Warehouse(spark, new_work_dir(spark, "stream_catalog"))
     static = table(spark, tables_dir, "catalog_columns")
     source = table_stream(spark, table_path(tables_dir, "catalog_columns"), static.schema)
-    _run_stream(catalog_stream.write_changes(catalog_stream.snapshot_changes(source), wh, "catalog_changes",
-                                             f"{wh.root}/_checkpoint"))
+    _run_stream(catalog_stream.watch_catalog(source, wh, "catalog_changes", f"{wh.root}/_checkpoint"))
     return wh.read("catalog_changes")
 
 

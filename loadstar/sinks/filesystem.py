@@ -32,6 +32,12 @@ def committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def numbered_folders(spark: SparkSession, folder: str, kinds: str) -> list[tuple[int, str, str]]:
+    """Committed sub-folders named by a kind's letter and a number: (number, kind, path), lowest first."""
+    return sorted((int(name[1:]), name[0], f"{folder}/{name}") for name in child_dirs(spark, folder)
+                  if name[0] in kinds and name[1:].isdigit() and committed(spark, f"{folder}/{name}"))
+
+
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, hadoop_path = _fs_and_path(spark, path)
     return bool(fs.exists(hadoop_path)) and bool(fs.getFileStatus(hadoop_path).isDirectory())

@@ -45,13 +45,7 @@ class Warehouse:
 
     def _generations(self, name: str) -> list[tuple[int, str, str]]:
         """Committed generations as (number, kind, path), oldest first."""
-        out = []
-        for child in filesystem.child_dirs(self.spark, self._dir(name)):
-            if child[:1] in ("s", "a") and child[1:].isdigit():
-                path = f"{self._dir(name)}/{child}"
-                if filesystem.committed(self.spark, path):
-                    out.append((int(child[1:]), child[0], path))
-        return sorted(out)
+        return filesystem.numbered_folders(self.spark, self._dir(name), "sa")
 
     def exists(self, name: str) -> bool:
         return name in self.external or bool(self._generations(name))

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,20 +64,26 @@ def feed_columns(landing: Landing, target: DataFrame, key: str = KEY) -> list[st
     return merge_column_orders(target.columns, headers)
 
 
-def batch_changes(records: DataFrame, files: DataFrame, columns: Sequence[str], key: str = KEY,
-                  broadcast: bool | None = None):
-    """(changes, rejects) of a batch of raw records.
-
-    changes: key plus one ``struct(s, v)`` per value column - the latest value
-    in the batch for that column, NULL if no record of the batch has it.
-    """
+def split_batch(records: DataFrame, files: DataFrame, key: str = KEY, broadcast: bool | None = None) -> DataFrame:
+    """A batch of raw records split by their files' headers, with arrival, key and reject reason."""
     split = split_records(records, files, broadcast).filter(F.array_contains("names", key))
     arrivals = files.select("file_path", micros(F.col("arrived_at")).alias("_arrived"))
     split = split.join(arrivals, "file_path").withColumn("_key", _value_of(key))
     reason = F.when(F.col("too_many"), "TOO_MANY_FIELDS").when(F.col("_key").isNull(), "NULL_KEY")
-    split = split.withColumn("reject_reason", reason)
-    rejects = split.filter(F.col("reject_reason").isNotNull()).select(
+    return split.withColumn("reject_reason", reason)
+
+
+def batch_rejects(split: DataFrame) -> DataFrame:
+    """Rejected records of a split batch with their reasons."""
+    return split.filter(F.col("reject_reason").isNotNull()).select(
         "file_path", "record_no", "reject_reason", "record").dropDuplicates(["file_path", "record_no"])
+
+
+def batch_changes(split: DataFrame, columns: Sequence[str], key: str = KEY) -> DataFrame:
+    """The key plus one ``struct(s, v)`` per value column: the latest value in a split batch.
+
+    A column that no record of the batch has is NULL.
+    """
     stamp = F.struct(F.col("_arrived").alias("a"), F.col("file_path").alias("f"), F.col("record_no").alias("r"))
     accepted = split.filter(F.col("reject_reason").isNull())
     values = [c for c in columns if c != key]
@@ -84,8 +91,7 @@ def batch_changes(records: DataFrame, files: DataFrame, columns: Sequence[str],
         F.col("_key").alias(key),
         *[F.when(F.array_contains("names", c), F.struct(stamp.alias("s"), _value_of(c).alias("v"))).alias(f"_c_{c}")
           for c in values])
-    reduced = changes.groupBy(key).agg(*[F.max(f"_c_{c}").alias(f"_c_{c}") for c in values])
-    return reduced, rejects
+    return changes.groupBy(key).agg(*[F.max(f"_c_{c}").alias(f"_c_{c}") for c in values])
 
 
 def start_feed(spark: SparkSession, record_stream: DataFrame, landing: Landing, columns: Sequence[str],
@@ -95,25 +101,20 @@ def start_feed(spark: SparkSession, record_stream: DataFrame, landing: Landing,
     broadcast = landing.broadcast_headers
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        changes, rejects = batch_changes(spread(batch), files, columns, broadcast=broadcast)
-        changes.write.mode("overwrite").parquet(f"{root}/changes/b{batch_id:09d}")
-        rejects.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{root}/rejects/b{batch_id:09d}")
+        # Kept while both results are written, so that each record is read and split once.
+        split = split_batch(spread(batch), files, broadcast=broadcast).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            batch_changes(split, columns).write.mode("overwrite").parquet(f"{root}/changes/b{batch_id:09d}")
+            batch_rejects(split).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
+                f"{root}/rejects/b{batch_id:09d}")
+        finally:
+            split.unpersist()
 
     writer = record_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(commit)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def _committed(spark: SparkSession, folder: str, prefix: str) -> list[tuple[int, str]]:
-    """Committed generations (number, path) under ``folder``, oldest first."""
-    out = []
-    for d in filesystem.child_dirs(spark, folder):
-        if d[:1] == prefix and d[1:].isdigit() and filesystem.committed(spark, f"{folder}/{d}"):
-            out.append((int(d[1:]), f"{folder}/{d}"))
-    return sorted(out)
-
-
 def _state(spark: SparkSession, target: DataFrame, columns: Sequence[str], root: str,
            key: str = KEY) -> tuple[DataFrame, int]:
     """Per key and column the latest (stamp, value), and the last batch id folded in."""
@@ -123,15 +124,15 @@ def _state(spark: SparkSession, target: DataFrame, columns: Sequence[str], root:
         key, *[(F.struct(F.lit(None).cast(stamp_type).alias("s"), F.col(c).cast("string").alias("v"))
                 if c in target.columns else F.lit(None).cast(f"struct<s:{stamp_type},v:string>")).alias(f"_c_{c}")
                for c in values])
-    compacted = _committed(spark, f"{root}/compacted", "c")
+    compacted = filesystem.numbered_folders(spark, f"{root}/compacted", "c")
     last = -1
     if compacted:
-        last, path = compacted[-1]
+        last, _, path = compacted[-1]
         base = spark.read.schema(base.schema).parquet(path)
-    parts = [path for number, path in _committed(spark, f"{root}/changes", "b") if number > last]
-    if parts:
-        base = base.unionByName(spark.read.schema(base.schema).parquet(*parts))
-        last = max(number for number, _ in _committed(spark, f"{root}/changes", "b"))
+    newer = [batch for batch in filesystem.numbered_folders(spark, f"{root}/changes", "b") if batch[0] > last]
+    if newer:
+        base = base.unionByName(spark.read.schema(base.schema).parquet(*[path for _, _, path in newer]))
+        last = newer[-1][0]
     merged = base.groupBy(key).agg(*[F.max(f"_c_{c}").alias(f"_c_{c}") for c in values])
     return merged, last
 

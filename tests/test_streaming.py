@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from loadstar.operators import audit, merge
@@ -57,13 +58,41 @@ def test_catalog_changes_late_snapshots(spark, sf001, scratch):
     wh = Warehouse(spark, f"{scratch}/wh")
     for f in reversed(files):
         os.link(f, os.path.join(src, os.path.basename(f)))
-        catalog_stream.write_changes(catalog_stream.snapshot_changes(table_stream(spark, src, schema, 1)), wh,
-                                     "changes", f"{scratch}/ckpt").awaitTermination()
-    once = Warehouse(spark, f"{scratch}/wh2")
-    catalog_stream.write_changes(catalog_stream.snapshot_changes(
-        table_stream(spark, f"{sf001}/catalog_columns.parquet", schema, 1)), once, "changes",
-        f"{scratch}/ckpt2").awaitTermination()
-    assert spark_rows(wh.read("changes")) == spark_rows(once.read("changes"))
+        catalog_stream.watch_catalog(table_stream(spark, src, schema, 1), wh, "changes", f"{scratch}/ckpt").awaitTermination()
+    snapshots = {}
+    for r in spark.read.parquet(f"{sf001}/catalog_columns.parquet").collect():
+        snapshots.setdefault((r.table_schema, r.table_name), {}).setdefault(r.captured_at, {})[
+            r.column_name.lower()] = r.data_type.strip().lower().split("(")[0].strip()
+    expected = []
+    for table, taken in snapshots.items():
+        times = sorted(taken)
+        for before, after in zip(times, times[1:]):
+            old, new = taken[before], taken[after]
+            counts = (len(new.keys() - old), sum(new[c] != old[c] for c in new.keys() & old), len(old.keys() - new))
+            if any(counts):
+                expected.append((*table, after, before, *counts))
+    assert expected and sorted(map(tuple, wh.read("changes").collect())) == sorted(expected)
+
+
+def test_catalog_changes_of_a_late_snapshot(spark, scratch):
+    # Made-up snapshots: the middle one comes last, and a table without a database has one changed type.
+    day = [dt.datetime(2026, 1, d) for d in range(1, 4)]
+    batches = [
+        [("db", "t", "A", "INT", day[0]), ("db", "t", "b", "int", day[0]), ("db", "t", "a", "int", day[2]),
+         (None, "u", "a", "int", day[0]), (None, "u", "a", None, day[1])],
+        [("db", "t", "a", "varchar(9)", day[1]), ("db", "t", "c", "int", day[1]), ("db", "t", "c", "int", day[1])]]
+    schema = "table_schema string, table_name string, column_name string, data_type string, captured_at timestamp_ntz"
+    wh = Warehouse(spark, f"{scratch}/wh")
+    seen = []
+    for rows in batches:
+        table = spark.createDataFrame(rows, schema)
+        table.write.mode("append").parquet(f"{scratch}/in")
+        catalog_stream.watch_catalog(table_stream(spark, f"{scratch}/in", table.schema), wh, "changes",
+                                     f"{scratch}/ckpt").awaitTermination()
+        seen.append(sorted(map(tuple, wh.read("changes").collect()), key=repr))
+    untouched = (None, "u", day[1], day[0], 0, 1, 0)
+    assert seen == [[("db", "t", day[2], day[0], 0, 0, 1), untouched],
+                    [("db", "t", day[1], day[0], 1, 1, 1), ("db", "t", day[2], day[1], 0, 1, 1), untouched]]
 
 
 def test_feed_upsert_matches_sequential_loads(spark, sf001, scratch):
