@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from loadstar.llm.text_rows import add_columns
 
-#: Rows of documents whose features are fetched for training.
+#: Documents whose features are fetched for training: of all, and of those trusted as good.
 SAMPLE_ROWS = 20_000
+TRUSTED_ROWS = 5_000
 #: A document with at least this score is called good.
 GOOD_SCORE = 0.3
 FOLDS = 5
@@ -58,16 +59,26 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
 
 
-def sampled_features(documents: DataFrame, labels: DataFrame, sample_rows: int) -> Iterator[tuple[bool, bytes]]:
-    """(trusted as good, features) of a random sample of the documents open to learning."""
-    fraction = min(1.0, sample_rows / max(1, documents.count()))
-    chosen = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < fraction * 1_000_000
-    sample = documents.select("doc_id", "text").where(~held_out(F.col("doc_id")) & chosen)
-    described = add_columns(sample, ["doc_id"], ["text"], "_features binary",
-                            lambda texts: ((text_features(text).tobytes(),) for text in texts))
-    trusted = labels.groupBy("doc_id").agg((F.min("quality") == 1).alias("_trusted"))
-    return described.join(trusted, "doc_id", "left").select(
-        F.coalesce("_trusted", F.lit(False)), "_features").toLocalIterator()
+def chosen(rows: int, of: int) -> Column:
+    """Whether a document is in a random sample of about ``rows`` of ``of``."""
+    place = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 40))
+    return place < int(min(1.0, rows / max(1, of)) * (1 << 40))
+
+
+def sampled_features(documents: DataFrame, labels: DataFrame, sample_rows: int) -> Iterator[tuple[bool, bool, bytes]]:
+    """(trusted as good, drawn from all, features) of documents open to learning.
+
+    Trusted texts are drawn on their own as well: where few documents are labelled, a
+    sample of all would hold none.
+    """
+    trusted = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(
+        F.min("quality").alias("_quality")).where("_quality = 1")
+    good = trusted.where(chosen(TRUSTED_ROWS, trusted.count())).select("doc_id", F.lit(True).alias("_good"))
+    sample = documents.select("doc_id", "text", chosen(sample_rows, documents.count()).alias("_drawn")).where(
+        ~held_out(F.col("doc_id"))).join(F.broadcast(good), "doc_id", "left").where("_drawn or _good").select(
+        F.coalesce("_good", F.lit(False)).alias("_good"), "_drawn", "text")
+    return add_columns(sample, ["_good", "_drawn"], ["text"], "_features binary",
+                       lambda texts: ((text_features(text).tobytes(),) for text in texts)).toLocalIterator()
 
 
 def class_prior(labels: DataFrame) -> float:
@@ -99,10 +110,10 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityModel:
 
 
 def train_quality_model(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
-    """Fit the model on a sample of about ``sample_rows`` documents.
+    """Fit the model on about ``sample_rows`` documents and ``TRUSTED_ROWS`` trusted ones.
 
-    Uses the good labels of documents outside the held-out fold; all other sampled
-    texts are unlabelled.  Conflicting labels of a document aren't trusted.  Without
+    Uses the good labels of documents outside the held-out fold; the texts drawn from
+    all documents count as unlabelled.  Conflicting labels of a document aren't trusted.  Without
     any trusted text every score is 1: nothing speaks against a document.
     """
     rows = list(sampled_features(documents, labels, sample_rows))
@@ -110,8 +121,9 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, sample_rows: in
     if not trusted.any():
         width = len(text_features(""))
         return QualityModel(np.zeros(width), np.ones(width), np.append(np.zeros(width), 30.0))
-    features = np.array([np.frombuffer(row[1]) for row in rows])
-    return fit(features[trusted], features, class_prior(labels))
+    features = np.array([np.frombuffer(row[2]) for row in rows])
+    drawn = np.array([row[1] for row in rows], bool)
+    return fit(features[trusted], features[drawn] if drawn.any() else features, class_prior(labels))
 
 
 def score_quality(documents: DataFrame, model: QualityModel, keep: list[str]) -> DataFrame:

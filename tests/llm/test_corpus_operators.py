@@ -101,6 +101,19 @@ def test_quality_on_held_out_labels(spark, sf001):
     assert quality.score_quality(documents(spark, [None, ""]), nothing, ["doc_id"]).where("predicted = 1").count() == 2
 
 
+def test_quality_learns_from_rare_labels(spark):
+    random.seed(10)
+    texts = [" ".join(random.choices(WORDS, k=40)).capitalize() + "." if i % 2 else
+             " ".join(random.choices(["$$", "!!!", "BUY", "#1", "=>"], k=40)) for i in range(4000)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    docs = documents(spark, texts)
+    # A sample of all documents this small seldom holds a labelled one.
+    scored = quality.score_quality(docs, quality.train_quality_model(docs, labels, sample_rows=100), ["doc_id"])
+    # So few labels don't tell the share of good texts well, but they do tell good from bad.
+    bad, good = (scored.where(f"doc_id % 2 = {label}").agg(F.max("score"), F.min("score")).first() for label in (0, 1))
+    assert bad[0] < good[1]
+
+
 def test_vector_search_recall_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(1500, 16)).round(3)
