@@ -9,6 +9,8 @@ DataFrame functions only.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,8 @@ ENCODINGS = {
 #: Share of words among the strings called random, at most.
 FALSE_DISCOVERIES = 0.05
 CUTS = [0.001, 0.01, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5]
+#: Groups with fewer distinct strings tell too little about their words and take the default cut.
+LEAST_DISTINCT, DEFAULT_CUT = 50, 0.05
 
 
 def bound(value: Column, use) -> Column:
@@ -117,15 +121,15 @@ def randomness(value: Column, encoding: Column) -> Column:
 
 
 def tested_runs(text: Column, known: Column) -> Column:
-    """Runs outside the known shapes (start, end) with their group (encoding and length band) and randomness."""
+    """Runs outside the known shapes (start, end) with a hash of their value, group (encoding and length band) and randomness."""
     runs = F.filter(places(text, RUN), lambda run: run["value"].rlike("[0-9]") & ~F.exists(
         known, lambda span: (span["start"] < run["end"]) & (run["start"] < span["end"])))
 
     def tested(run: Column) -> Column:
         encoding = F.coalesce(*[F.when(run["value"].rlike(pattern), F.lit(name)) for name, (pattern, _) in ENCODINGS.items()])
         band = F.floor(F.log2(F.length(run["value"]).cast("double"))).cast("string")
-        return F.struct(run["start"].alias("start"), run["end"].alias("end"), F.concat_ws(":", encoding, band).alias("group"),
-                        randomness(run["value"], encoding).alias("chance"))
+        return F.struct(run["start"].alias("start"), run["end"].alias("end"), F.xxhash64(run["value"]).alias("value"),
+                        F.concat_ws(":", encoding, band).alias("group"), randomness(run["value"], encoding).alias("chance"))
 
     return F.transform(runs, tested)
 
@@ -134,17 +138,24 @@ def cuts_by_group(scanned: DataFrame) -> dict[str, float]:
     """Least chance at which a run counts as random, per encoding and length band.
 
     Random strings spread their chances evenly over 0 to 1, words crowd near 0.  So the
-    runs above one half tell how many random ones there are, and the rest above a cut are
-    words.  Groups in which no cut keeps to ``FALSE_DISCOVERIES`` yield nothing.  There
-    are three encodings and a length band per power of two: a few dozen rows at most.
+    strings above one half tell how many random ones there are, and the rest above a cut
+    are words.  A cut is too low if they exceed ``FALSE_DISCOVERIES`` by more than two
+    standard errors.  Each distinct string counts once: copies of a text are no further
+    evidence.  There are three encodings and a length band per power of two: a few dozen
+    rows at most.
     """
-    runs = scanned.select(F.explode("_runs").alias("run")).select("run.*")
-    counts = runs.groupBy("group").agg(*[F.count(F.when(F.col("chance") >= cut, 1)).alias(str(i)) for i, cut in enumerate(CUTS)])
+    runs = scanned.select(F.explode("_runs").alias("run")).select("run.group", "run.value", "run.chance").distinct()
+    counts = runs.groupBy("group").agg(F.count("*").alias("distinct"), *[
+        F.count(F.when(F.col("chance") >= cut, 1)).alias(str(i)) for i, cut in enumerate(CUTS)])
     chosen = {}
     for row in counts.collect():
+        if row["distinct"] < LEAST_DISTINCT:
+            chosen[row["group"]] = DEFAULT_CUT
+            continue
         random = 2 * row[str(len(CUTS) - 1)]
         for i, cut in enumerate(CUTS):
-            if row[str(i)] and row[str(i)] - random * (1 - cut) <= FALSE_DISCOVERIES * row[str(i)]:
+            above = row[str(i)]
+            if above - random * (1 - cut) <= FALSE_DISCOVERIES * above + 2 * math.sqrt(above):
                 chosen[row["group"]] = cut
                 break
     return chosen

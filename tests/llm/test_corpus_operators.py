@@ -201,6 +201,17 @@ def test_random_strings_stand_out_from_names(spark):
     assert set(starts) == {40} and len(starts) > 180
 
 
+def test_copies_hide_no_random_strings(spark):
+    random.seed(8)
+    strings = ["".join(random.choices("0123456789ABCDEF", k=40)) for _ in range(200)]
+    scanned = documents(spark, strings).select("doc_id", F.explode(secret_scan.tested_runs(F.col("text"), F.array().cast(
+        "array<struct<start:int,end:int>>"))).alias("run"))
+    copied = strings[scanned.where("run.chance between 0.4 and 0.49").orderBy("doc_id").first().doc_id]
+    rows = secret_scan.find_secrets(documents(spark, strings + [copied] * 1000)).where("doc_id < 200").collect()
+    assert sum(bool(row.spans) for row in rows) >= 190
+    assert secret_scan.find_secrets(documents(spark, [copied])).first().spans
+
+
 def test_pseudonyms_keep_format_and_links():
     key = b"test"
     assert sorted(pseudonyms.permute(i, 1000, key) for i in range(1000)) == list(range(1000))
