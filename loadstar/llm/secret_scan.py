@@ -25,15 +25,20 @@ SHAPES = {
     "hex": r"(?<![0-9a-f])[0-9a-f]{24,}",
 }
 LEAST_VALUE = 6
-#: Runs tested for randomness; those without a digit are taken for words.
+#: Runs tested for randomness.
 RANDOM = "random"
 RUN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 #: Encodings, the first that fits a run being inferred: pattern and alphabet in the order of values.
+#: Shorter runs of one case have too few letters to tell words from an even use of 26.
 ENCODINGS = {
+    "one-case": ("^([a-z]{32,}|[A-Z]{32,})$", "abcdefghijklmnopqrstuvwxyz"),
     "hex": ("^([0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef"),
     "base32": ("^[A-Z2-7]+=*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    "letters": ("^[^0-9]*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/-_="),
     "base64": ("^.*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_="),
 }
+#: Values per encoding: base64 has two spellings of the last two, and padding.
+SIZES = {"one-case": 26, "hex": 16, "base32": 32, "letters": 54, "base64": 64}
 #: Share of words among the strings called random, at most.
 FALSE_DISCOVERIES = 0.05
 CUTS = [0.001, 0.01, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5]
@@ -93,8 +98,8 @@ def randomness(value: Column, encoding: Column) -> Column:
     The smallest of three test results, times three.
     """
     alphabet = F.coalesce(*[F.when(encoding == name, F.lit(symbols)) for name, (_, symbols) in ENCODINGS.items()])
-    size = F.when(encoding == "hex", 16).when(encoding == "base32", 32).otherwise(64).cast("double")
-    plain = F.when(encoding == "hex", F.lower(value)).otherwise(value)
+    size = F.coalesce(*[F.when(encoding == name, F.lit(float(values))) for name, values in SIZES.items()])
+    plain = F.when(encoding.isin("hex", "one-case"), F.lower(value)).otherwise(value)
 
     def tests(x: Column) -> Column:
         n = F.size(x["codes"]).cast("double")
@@ -121,15 +126,19 @@ def randomness(value: Column, encoding: Column) -> Column:
 
 
 def tested_runs(text: Column, known: Column) -> Column:
-    """Runs outside the known shapes (start, end) with a hash of their value, group (encoding and length band) and randomness."""
-    runs = F.filter(places(text, RUN), lambda run: run["value"].rlike("[0-9]") & ~F.exists(
+    """Runs outside the known shapes (start, end) with a hash of their value, group and randomness.
+
+    A group is an encoding and length band; runs without a digit, mostly long words, have groups of their own.
+    """
+    runs = F.filter(places(text, RUN), lambda run: ~F.exists(
         known, lambda span: (span["start"] < run["end"]) & (run["start"] < span["end"])))
 
     def tested(run: Column) -> Column:
         encoding = F.coalesce(*[F.when(run["value"].rlike(pattern), F.lit(name)) for name, (pattern, _) in ENCODINGS.items()])
         band = F.floor(F.log2(F.length(run["value"]).cast("double"))).cast("string")
+        digits = F.when(~run["value"].rlike("[0-9]"), F.lit("no digit"))
         return F.struct(run["start"].alias("start"), run["end"].alias("end"), F.xxhash64(run["value"]).alias("value"),
-                        F.concat_ws(":", encoding, band).alias("group"), randomness(run["value"], encoding).alias("chance"))
+                        F.concat_ws(":", encoding, band, digits).alias("group"), randomness(run["value"], encoding).alias("chance"))
 
     return F.transform(runs, tested)
 
@@ -141,7 +150,7 @@ def cuts_by_group(scanned: DataFrame) -> dict[str, float]:
     strings above one half tell how many random ones there are, and the rest above a cut
     are words.  A cut is too low if they exceed ``FALSE_DISCOVERIES`` by more than two
     standard errors.  Each distinct string counts once: copies of a text are no further
-    evidence.  There are three encodings and a length band per power of two: a few dozen
+    evidence.  There are few encodings and a length band per power of two: some dozens of
     rows at most.
     """
     runs = scanned.select(F.explode("_runs").alias("run")).select("run.group", "run.value", "run.chance").distinct()

@@ -212,6 +212,20 @@ def test_copies_hide_no_random_strings(spark):
     assert secret_scan.find_secrets(documents(spark, [copied])).first().spans
 
 
+def test_random_letters_stand_out_from_long_words(spark):
+    random.seed(11)
+    lower = "abcdefghijklmnopqrstuvwxyz"
+    keys = ["".join(random.choices(alphabet, k=length)) for alphabet, length in (
+        (lower + lower.upper(), 24), (lower + lower.upper(), 40), (lower, 40), (lower.upper(), 24)) for _ in range(60)]
+    parts = ["inter", "nation", "al", "counter", "revolution", "ary", "tele", "communication", "s", "under", "standing", "ness"]
+    words = ["".join(random.choices(parts, k=5)) for _ in range(400)]
+    words = [word for word in words if 20 <= len(word) < 32]
+    rows = secret_scan.find_secrets(documents(spark, keys + words)).collect()
+    found = [bool(row.spans) for row in sorted(rows, key=lambda row: row.doc_id)]
+    assert min(sum(found[i:i + 60]) for i in range(0, 240, 60)) >= 50
+    assert sum(found[240:]) <= 0.05 * len(words)
+
+
 def test_pseudonyms_keep_format_and_links():
     key = b"test"
     assert sorted(pseudonyms.permute(i, 1000, key) for i in range(1000)) == list(range(1000))
