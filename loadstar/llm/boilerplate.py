@@ -19,13 +19,13 @@ LINE = ["_line", "_line2"]
 
 
 def site_lines(documents: DataFrame) -> DataFrame:
-    """One narrow row per non-blank line: its document, place, length, site and 128-bit hash."""
+    """One narrow row per non-blank line: its document, place, site and 128-bit hash."""
     lines = documents.select(
         "doc_id", F.xxhash64("text").alias("_text"), F.xxhash64("source").alias("_site"),
         F.col("source").isNull().alias("_nowhere"), F.posexplode(F.split("text", "\n")).alias("_place", "_words"))
     trimmed = F.trim("_words")
     return lines.where(trimmed != "").select(
-        "doc_id", "_text", "_place", F.length("_words").alias("_length"),
+        "doc_id", "_text", "_place",
         F.when(~F.col("_nowhere"), F.col("_site")).alias("_site"),
         F.xxhash64(trimmed).alias("_line"), F.xxhash64(F.lit(1), trimmed).alias("_line2"))
 
@@ -46,27 +46,27 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = 10) -> DataFrame:
     """``documents`` with boilerplate lines cut from ``text``, and ``n_removed``, the lines cut.
 
     A line counts once per site (``source``), compared without surrounding spaces;
-    blank lines and rows without a source lend no line spread.  A text that is
-    mostly (by characters) widespread lines is a copy of a copied page rather than
-    a page with boilerplate: it stays whole, for near-duplicate removal to judge.
+    blank lines and rows without a source lend no line spread.  A text
+    with nothing but widespread lines is a copy of a copied page rather than a page
+    with boilerplate: it stays whole, for near-duplicate removal to judge.
     Null and empty texts stay as they are, and rows are neither dropped nor merged;
     repeated rows are treated alike.  An ``n_removed`` column of the input is replaced.
     """
     checkpoint_root(documents.sparkSession)
     lines = site_lines(documents).checkpoint()
     cut = (lines.join(widespread_lines(lines, min_sites), LINE).groupBy("doc_id", "_text")
-           .agg(F.collect_set("_place").alias("_places"), F.sum("_length").alias("_cut"))
-           .select(F.col("doc_id").alias("_doc"), F.col("_text").alias("_cut_text"), "_places", "_cut"))
+           .agg(F.collect_set("_place").alias("_places"))
+           .select(F.col("doc_id").alias("_doc"), F.col("_text").alias("_cut_text"), "_places"))
     rows = documents.select(F.struct("*").alias("_row"))
     joined = rows.join(cut, rows["_row.doc_id"].eqNullSafe(cut["_doc"])
                        & (F.xxhash64("_row.text") == cut["_cut_text"]), "left")
     text = F.col("_row.text")
-    applies = F.coalesce(2 * F.col("_cut") <= F.length(text), F.lit(False))
     # The one-element array binds the split lines to a name, so that they are split once.
     kept = F.transform(F.array(F.split(text, "\n")), lambda all_lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "_places"),
         lambda place: all_lines[place]), "\n"))[0]
-    return joined.select(
-        *[F.when(applies, kept).otherwise(text).alias(name) if name == "text" else F.col("_row")[name].alias(name)
+    applies = F.coalesce(F.col("_kept").rlike(r"\S"), F.lit(False))
+    return joined.select("_row", "_places", kept.alias("_kept")).select(
+        *[F.when(applies, F.col("_kept")).otherwise(text).alias(name) if name == "text" else F.col("_row")[name].alias(name)
           for name in documents.columns if name != "n_removed"],
         F.when(applies, F.size("_places")).otherwise(0).cast("long").alias("n_removed"))

@@ -58,6 +58,14 @@ def test_boilerplate_goes_where_a_page_has_more_to_say(spark):
     assert few.where("n_removed > 0").count() == 0
 
 
+def test_boilerplate_goes_from_short_pages_too(spark):
+    passage = " ".join(WORDS[:60])
+    rows = [(i, f"own {i}\n{passage}\n ", "en", f"site{i}", 0) for i in range(12)] + [(20, f"{passage}\n\n", "en", "site1", 0)]
+    cut = boilerplate.remove_boilerplate(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    assert sorted((r.doc_id, r.text, r.n_removed) for r in cut) == [(i, f"own {i}\n ", 1) for i in range(12)] + [
+        (20, f"{passage}\n\n", 0)]
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     random.seed(3)
     texts = ["", None, "one two", "one two", "ONE two"]
