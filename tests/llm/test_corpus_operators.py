@@ -66,6 +66,13 @@ def test_boilerplate_goes_from_short_pages_too(spark):
         (20, f"{passage}\n\n", 0)]
 
 
+def test_boilerplate_goes_from_repeated_rows(spark):
+    rows = [(i, f"a line that only this page has {i}\na line of many", "en", f"site{i}", 0) for i in range(12)]
+    rows += rows[:1] * 3 + [(None, "a line that no other page has\na line of many", "en", "site1", 0)] * 5
+    cut = boilerplate.remove_boilerplate(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    assert len(cut) == 20 and all(r.n_removed == 1 and "many" not in r.text for r in cut)
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     random.seed(3)
     texts = ["", None, "one two", "one two", "ONE two"]
