@@ -22,9 +22,16 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 PERSONAL = re.compile(
     r"(?P<email>(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._+-]*(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+))"
     r"|(?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))"
-    r"|(?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?![\d]))"
-    r"|(?P<date>(?<![\w.-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\w-]))"
+    r"|(?P<phone>(?<![\w+])(?:\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
+    r"|(?:\+|00(?=[1-9]))\d{1,3}[ .-]?(?:\(\d{2,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3})(?!\d)"
+    r"|(?<![\w+./-])(?:(?:1[ .-])?(?:\([2-9]\d{2}\)[ .-]?|[2-9]\d{2}[ .-])\d{3}[ .-]\d{4}"
+    r"|0[1-9]\d{1,3}[ /-](?:\d{5,8}|\d{3,4}[ -]\d{3,4}))(?![\w-]))"
+    r"|(?P<date>(?<![\w.-])(?:\d{4}-\d{2}-\d{2}(?=T\d{2}|(?![\w-]))|\d{1,2}(?P<mark>[./])\d{1,2}(?P=mark)\d{4}(?![\w-])))"
     r"|(?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]))", re.ASCII)
+#: A phone number of ten digits or more before a year.
+BEFORE_YEAR = re.compile(r"((?:[^0-9]*[0-9]){10,}) (?:19|20)[0-9]{2}")
+#: Groups of digits as on cards.
+CARD_GROUPS = re.compile(r"[0-9]{4,}(?:[ -][0-9]{3,})*")
 HINT = re.compile(r"@|[0-9].?[0-9]")
 
 
@@ -74,8 +81,11 @@ def card(found: str, key: bytes) -> str | None:
 
 
 def phone(found: str, key: bytes) -> str | None:
-    """Another number in the same country; None outside 8 to 15 digits."""
-    country, rest = re.match(r"(\+\d{1,3}?(?=[ .(-]|\d{7}))(.*)", found, re.DOTALL).groups()
+    """Another number in the same country; None outside 7 to 14 digits after its code.
+
+    Numbers without a country code change as those with one do, so that both stay linked.
+    """
+    country, rest = re.match(r"((?:\+|00)\d{1,3}?(?=[ .(-]|\d{7})|[01]|)(.*)", found, re.DOTALL).groups()
     digits = re.sub("[^0-9]", "", rest)
     return country + with_digits(rest, other_digits(digits, key)) if 7 <= len(digits) <= 14 else None
 
@@ -85,17 +95,19 @@ def day(found: str, key: bytes) -> str | None:
 
     Dates with slashes are read month first, or day first if only that is a date.
     """
-    order = "ymd" if found[4] == "-" else "dmy" if found[2] == "." else "mdy"
+    order = "ymd" if "-" in found else "dmy" if "." in found else "mdy"
+    numbers = re.findall("[0-9]+", found)
+    width = min(map(len, numbers))
     for fields in (order, "dmy") if order == "mdy" else (order,):
-        parts = dict(zip(fields, map(int, re.findall("[0-9]+", found))))
+        parts = dict(zip(fields, map(int, numbers)))
         try:
             given = date(parts["y"], parts["m"], parts["d"])
         except ValueError:
             continue
         if FIRST_DAY <= given <= LAST_DAY:
             other = FIRST_DAY + timedelta(permute((given - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, key))
-            written = {"y": f"{other.year:04}", "m": f"{other.month:02}", "d": f"{other.day:02}"}
-            return with_digits(found, "".join(written[field] for field in fields))
+            written = {"y": f"{other.year:04}", "m": f"{other.month:0{width}}", "d": f"{other.day:0{width}}"}
+            return re.search("[^0-9]", found)[0].join(written[field] for field in fields)
     return None
 
 
@@ -126,19 +138,39 @@ def email(found: str, key: bytes) -> str:
 PSEUDONYMS = {"card": card, "phone": phone, "date": day, "ip": ip, "email": email}
 
 
+def readings(kind: str, found: str, again: bool) -> list[str]:
+    """What a match may stand for, longest first: itself, or its start if other numbers follow.
+
+    ``again`` says that the match lies in one that was no card; then only card-like groups count.
+    """
+    if kind == "phone" and (year := BEFORE_YEAR.fullmatch(found)):
+        return [year[1]]
+    if kind != "card":
+        return [found]
+    starts = [found[:at.start()] for at in re.finditer("[ -]", found)][::-1]
+    return [found] * (not again or bool(CARD_GROUPS.fullmatch(found))) + [
+        start for start in starts if CARD_GROUPS.fullmatch(start) and len(re.sub("[ -]", "", start)) >= 13]
+
+
 def pseudonymise(text: str | None, key: bytes) -> tuple[str | None, int]:
     """The text with personal data replaced, and the number of replacements."""
     if not text or not HINT.search(text):
         return text, 0
-    replaced = 0
-
-    def other(match: re.Match) -> str:
-        nonlocal replaced
-        value = PSEUDONYMS[match.lastgroup](match[0], key)
-        replaced += value is not None
-        return match[0] if value is None else value
-
-    return PERSONAL.sub(other, text), replaced
+    parts, replaced, done, at, no_card = [], 0, 0, 0, 0
+    while match := PERSONAL.search(text, at):
+        kind, start = next(kind for kind in PSEUDONYMS if match[kind] is not None), match.start()
+        for found in readings(kind, match[0], start < no_card):
+            value = PSEUDONYMS[kind](found, key)
+            if value is not None:
+                parts += [text[done:start], value]
+                done = at = start + len(found)
+                replaced += 1
+                break
+        else:
+            # Another number may start inside this one.
+            at = start + 1
+            no_card = max(no_card, match.end()) if kind == "card" else no_card
+    return "".join(parts) + text[done:], replaced
 
 
 def replace_personal_data(documents: DataFrame, key: bytes, keep: list[str]) -> DataFrame:

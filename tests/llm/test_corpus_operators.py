@@ -255,6 +255,27 @@ def test_pseudonyms_keep_format_and_links():
         assert pseudonyms.pseudonymise(same, key) == (same, 0)
 
 
+def test_pseudonyms_in_common_forms():
+    key = b"test"
+
+    def changed(text):
+        return pseudonyms.pseudonymise(text, key)[0]
+
+    card = changed("4111 1111 1111 1111")
+    for before, after in (("", " 12/27"), ("", " 123"), ("12 ", ""), ("12 34 56 ", " 123")):
+        assert changed(f"{before}4111 1111 1111 1111{after}") == f"{before}{card}{after}"
+    assert changed("4111111111111111 123") == card.replace(" ", "") + " 123"
+    phone = changed("+1 (407) 555-7710")
+    assert phone != "+1 (407) 555-7710" and changed("+1 (407) 555-7710 2021") == phone + " 2021"
+    assert changed("call (407) 555-7710.") == f"call {phone[3:]}."
+    assert changed("1-407-555-7710") == "1-" + re.sub("[()]", "", phone[3:]).replace(" ", "-")
+    assert changed("030 1234567") == "0" + changed("+49 30 1234567")[4:] != "030 1234567"
+    day = changed("1980-02-03")
+    assert day != "1980-02-03" and changed("1980-02-03T00:00:00Z") == day + "T00:00:00Z"
+    year, month, date = day.split("-")
+    assert changed("2/3/1980") == f"{int(month)}/{int(date)}/{year}" and changed("03.02.1980") == f"{date}.{month}.{year}"
+
+
 def test_tokens_equal_the_reference_encoder(spark):
     path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     with open(path, "rb") as lines:
