@@ -25,6 +25,7 @@ BASE_PHRASES = {
 }
 #: Further notice phrases and their labels.
 NOTICES = {
+    "gnu general public license": "gpl",
     "gnu general public license version 2": "gpl-2",
     "gnu general public license version 3": "gpl-3",
     "gnu lesser general public license": "lgpl",
@@ -66,33 +67,45 @@ def phrases() -> ahocorasick.Automaton:
     return automaton
 
 
-def parse(expression: str) -> list[str] | None:
-    """The expression's tokens in postfix order; None if it isn't well formed."""
-    output: list[str] = []
-    waiting: list[str] = []
+def well_formed_start(tokens: list[str]) -> list[str]:
+    """The longest well-formed expression that ``tokens`` start with; empty if there is none."""
+    length = depth = 0
     operand_next = True
-    for token in TOKEN.findall(expression.lower()):
+    for at, token in enumerate(tokens, 1):
         if token == "(" and operand_next:
+            depth += 1
+        elif token == ")" and not operand_next and depth:
+            depth -= 1
+        elif token not in "()" and (token in PRECEDENCE) != operand_next:
+            operand_next = not operand_next
+        else:
+            break
+        if not operand_next and not depth:
+            length = at
+    return tokens[:length]
+
+
+def parse(text: str) -> list[str] | None:
+    """Tokens of the expression that ``text`` starts with, in postfix order; None if there is none.
+
+    Other words may follow it, as in a page without line breaks.
+    """
+    output: list[str] = []
+    waiting: list[str] = []
+    for token in well_formed_start(TOKEN.findall(text.lower())):
+        if token == "(":
             waiting.append(token)
-        elif token == ")" and not operand_next:
-            while waiting and waiting[-1] != "(":
+        elif token == ")":
+            while waiting[-1] != "(":
                 output.append(waiting.pop())
-            if not waiting:
-                return None
             waiting.pop()
-        elif token in PRECEDENCE and not operand_next:
+        elif token in PRECEDENCE:
             while waiting and PRECEDENCE.get(waiting[-1], 0) >= PRECEDENCE[token]:
                 output.append(waiting.pop())
             waiting.append(token)
-            operand_next = True
-        elif token not in PRECEDENCE and token not in "()" and operand_next:
-            output.append(token)
-            operand_next = False
         else:
-            return None
-    if operand_next or "(" in waiting:
-        return None
-    return output + waiting[::-1]
+            output.append(token)
+    return output + waiting[::-1] or None
 
 
 def license_label(identifier: str) -> tuple[str, float]:
@@ -147,6 +160,8 @@ def scan(text: str | None) -> tuple:
             base.add(label)
         labels.add(label)
         grants.append(FREEDOM[label])
+    if labels & {"gpl-2", "gpl-3"}:
+        labels.discard("gpl")
     if tagged:
         for expression in EXPRESSION.findall(text.lower()):
             postfix = parse(expression)

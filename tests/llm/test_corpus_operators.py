@@ -46,6 +46,19 @@ def test_licence_places_and_expressions(spark):
     assert licenses.parse("a or b and c with d") == ["a", "b", "c", "d", "with", "and", "or"]
 
 
+def test_licences_in_running_text():
+    def labels_and_score(text):
+        return licenses.scan(text)[-2:]
+
+    tag = "SPDX-License-Identifier: "
+    assert labels_and_score(f"{tag}MIT Copyright 2024 Foo") == ("mit", 0.9)
+    assert labels_and_score(f"{tag}(MIT OR GPL-2.0) AND Apache-2.0 (c) Foo") == ("apache-2,gpl-2,mit", 0.9)
+    assert labels_and_score(f"{tag}(MIT Copyright 2024") == ("unreadable-expression", 0.0)
+    header = "the GNU General Public License as published by the Free Software Foundation; either version 2"
+    assert labels_and_score(header) == ("gpl", 0.4)
+    assert labels_and_score("GNU General Public License, version 3") == ("gpl-3", 0.4)
+
+
 def test_boilerplate_goes_where_a_page_has_more_to_say(spark):
     own = "a long line that only this page has, with much more to say than the others"
     rows = [(i, f"{own} {i}\nshared line\n\nend {i}", "en", f"site{i % 12}", 0) for i in range(24)]
