@@ -3,9 +3,10 @@
 A collection is a table ``(doc_id, text, embedding array<float>)`` saved with
 its model name and width.  Search is exact squared-Euclidean k-NN:
 
-* queries and collection are cut into blocks; each (query block, vector block)
-  pair meets in one task through a co-grouped shuffle, so neither side has to
-  fit on one machine and nothing passes through the driver;
+* queries are cut into blocks that pass through the driver one at a time and
+  are broadcast to the vectors, which stay where they lie; each block's nearest
+  rows are written to the shared folder and its broadcast is released before
+  the next, so neither side has to fit on one machine;
 * inside a task NumPy scores the block with matrix products, keeps a safe
   candidate set per query, and recomputes those candidates' distances exactly
   (float64, summed in order), so only k rows per query per block leave the task;
@@ -167,7 +168,8 @@ def nearest_in_place(queries: DataFrame, vectors: DataFrame, k: int, probed=None
 
     Blocks of at most about ``QUERY_BLOCK_ROWS`` queries are broadcast, each a
     pass over the vectors in which every Arrow batch yields at most ``k`` per
-    query.  ``probed`` gives the lists that each query of a block searches (one
+    query.  A block's candidates are stored before the next block is fetched, so
+    only one is held at a time.  ``probed`` gives the lists that each query of a block searches (one
     row of list numbers per query); without it all vectors are compared.
     """
     spark = queries.sparkSession
@@ -188,7 +190,8 @@ def nearest_in_place(queries: DataFrame, vectors: DataFrame, k: int, probed=None
                 for number, rows in batch.groupby("list_id"):
                     yield score(part[(lists == number).any(axis=1)], rows)
 
-        found.append(vectors.mapInPandas(search, _CANDIDATE_SCHEMA))
+        found.append(materialize(vectors.mapInPandas(search, _CANDIDATE_SCHEMA)))
+        sent.destroy()
     return reduce(DataFrame.union, found) if found else spark.createDataFrame([], _CANDIDATE_SCHEMA)
 
 
@@ -255,7 +258,7 @@ def knn_l2_approx(queries: DataFrame, collection: DataFrame, k: int = 25, width:
             distance = np.einsum("ij,ij->i", centers, centers) - 2.0 * (points @ centers.T)
             return np.argsort(distance, axis=1, kind="stable")[:, :n_probe]
 
-        found = materialize(nearest_in_place(qs, listed, k, nearest_lists))
+        found = nearest_in_place(qs, listed, k, nearest_lists)
         short = (qs.join(found.groupBy("query_id").agg(F.count(F.lit(1)).alias("_n")), "query_id", "left")
                  .filter(F.coalesce(F.col("_n"), F.lit(0)) < need)
                  .select("query_id", F.col("q_embedding").alias("embedding")))

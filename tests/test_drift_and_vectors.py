@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark import SparkContext
+from pyspark.core.broadcast import Broadcast
 
 from loadstar.operators import drift, vectors
 
@@ -74,6 +76,20 @@ def test_knn_cases(spark):
                        coll, 3, width=2)
 
 
+def test_query_blocks_are_released_in_turn(spark, monkeypatch):
+    events = []
+    send, release = SparkContext.broadcast, Broadcast.destroy
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *given: events.append("send") or send(*given))
+    monkeypatch.setattr(Broadcast, "destroy", lambda *given: events.append("release") or release(*given))
+    monkeypatch.setattr(vectors, "QUERY_BLOCK_ROWS", 5)
+    points = [[float(i), 0.0] for i in range(20)]
+    q = spark.createDataFrame(list(enumerate(points)), "query_id long, embedding array<float>")
+    coll = spark.createDataFrame([(f"d{i:02}", "", point) for i, point in enumerate(points)], vectors.COLLECTION_SCHEMA)
+    nearest = vectors.knn_l2(q, coll, 1, width=2).collect()
+    assert sorted((r.query_id, r.doc_id) for r in nearest) == [(i, f"d{i:02}") for i in range(20)]
+    assert events[:2] == ["send", "release"] and events == events[:2] * (len(events) // 2) and len(events) > 2
+
+
 def test_knn_matches_numpy(spark, sf001):
     import numpy as np
     import pandas as pd
