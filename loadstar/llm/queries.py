@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadstar.llm import (boilerplate, byte_bpe, chat, decontamination, licenses, near_duplicates, permutation_index,
-                          pseudonyms, quality, secret_scan)
+from loadstar.llm import (boilerplate, byte_bpe, cell_clusters, chat, decontamination, languages, licenses,
+                          near_duplicates, permutation_index, pseudonyms, quality, secret_scan, vector_codes)
 from loadstar.llm.text_rows import read_table
+from loadstar.llm.vector_blocks import stored
 
 #: Setting that holds the key of pseudonyms, and the key for trials.  Anyone can reverse pseudonyms made with the latter.
 PSEUDONYM_KEY, TRIAL_KEY = "loadstar.pseudonyms.key", "loadstar trial key"
@@ -76,3 +79,39 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded to byte-level BPE tokens and decoded again."""
     return byte_bpe.token_digests(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+
+
+def integers_digest(values: np.ndarray) -> str:
+    """SHA-256 of integers written in decimal and joined by commas."""
+    return hashlib.sha256(",".join(map(str, values.ravel().tolist())).encode()).hexdigest()
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as one code per part, with its error and that of all vectors of its label."""
+    coded, books = vector_codes.compress_vectors(read_table(spark, tables_dir, "embeddings"), ["vec_id", "label"])
+    coded = stored(coded, "vector_codes")
+    # Written down, so that Spark knows its size and broadcasts it only if it is small.
+    errors = stored(coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")), "label_errors")
+    return coded.join(errors, coded["label"].eqNullSafe(errors["_label"])).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error",
+        F.lit(integers_digest(books)).alias("codebooks_sha256"))
+
+
+def clustered_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every vector, with the inertia of its cluster and of all."""
+    found, centroids = cell_clusters.cluster_vectors(read_table(spark, tables_dir, "embeddings"), ["vec_id"])
+    found = stored(found, "vector_clusters")
+    sums = {row[0]: row[1] for row in found.groupBy("cluster").agg(F.sum("distance")).collect()}
+    clusters = spark.createDataFrame(
+        [(i, sums.get(i, 0), sum(sums.values()), integers_digest(centroid)) for i, centroid in enumerate(centroids)],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from documents whose language is known."""
+    documents = read_table(spark, tables_dir, "documents")
+    model = languages.train_language_model(documents)
+    return languages.predict_languages(documents, model, ["doc_id"]).select(
+        "doc_id", languages.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
