@@ -23,10 +23,13 @@ MISSING_TOKENS = [
 BOOL_WORDS = ["True", "False", "true", "false", "TRUE", "FALSE"]
 
 # One field, preceded by the separator.  A quoted field is a double quote, then
-# runs of non-quote characters or doubled quotes, then a closing quote; anything
-# else runs to the next comma.  Possessive quantifiers keep the Java regex engine
-# from backtracking, so fields thousands of characters long are safe.
-_FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# runs of non-quote characters or doubled quotes, then a closing quote and whatever
+# follows it up to the next comma; without a closing quote it runs to the end.
+# Anything else runs to the next comma.  Possessive quantifiers keep the Java regex
+# engine from backtracking, so fields thousands of characters long are safe.
+_FIELD_PATTERN = r',("(?:[^"]++|"")*+(?:"[^,]*+|\z)|[^,]*+)'
+# The quoted part of such a field, and what follows its closing quote.
+_QUOTED_PATTERN = r'(?s)^"((?:[^"]++|"")*+)"?(.*)$'
 
 BYTE_ORDER_MARK = "﻿"
 
@@ -37,12 +40,12 @@ def raw_fields(text: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Remove the enclosing quotes of a quoted field and undouble inner quotes."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    return F.when(
-        quoted,
-        F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"')),
-    ).otherwise(field)
+    """Remove the enclosing quotes of a quoted field and undouble inner quotes.
+
+    Text after the closing quote belongs to the field and stays as written.
+    """
+    quoted = F.replace(F.regexp_extract(field, _QUOTED_PATTERN, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(quoted, F.regexp_extract(field, _QUOTED_PATTERN, 2))).otherwise(field)
 
 
 def csv_fields(text: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from loadstar.functions.clock import ntz_literal
 from loadstar.functions.text import text_projection as project_text
-from loadstar.operators import audit, control, drift, key_reports, merge, models, retrieval, vectors
+from loadstar.operators import audit, control, drift, history, key_reports, merge, models, profile, retrieval, vectors
 from loadstar.plans import runner
 from loadstar.session import materialize, new_work_dir
 from loadstar.sinks.warehouse import Warehouse
@@ -29,6 +29,8 @@ from loadstar.streaming.sources import prefer_rocksdb_state, table_stream
 
 FULL_DUMP = "/landing/customers/full/customers_full_dump.csv"
 CUSTOMERS_TARGET = "etl_db.etl_data.customers"
+#: The customer's columns beside the key, over all feeds.
+CUSTOMER_VALUES = ("name", "full_name", "age", "zip", "active", "joined", "email", "phone", "notes")
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -287,6 +289,16 @@ def csv_scan(spark, tables_dir, file_path: str = FULL_DUMP):
     return landing_source.csv_scan(landing(spark, tables_dir), file_path)
 
 
+def csv_scan_all_files(spark, tables_dir):
+    """Every readable landed file in one scan, as one row per record and column."""
+    return landing_source.csv_scan_all_files(landing(spark, tables_dir))
+
+
+def column_profile(spark, tables_dir):
+    """How complete, how varied and how long the values of each landed file's columns are."""
+    return profile.column_profile(landing(spark, tables_dir))
+
+
 def csv_schema(spark, tables_dir):
     """Each readable file's columns with a dtype-style label inferred from the values."""
     return landing_source.csv_schema(landing(spark, tables_dir))
@@ -361,6 +373,14 @@ def batch_effect_preview(spark, tables_dir, file_path: str = FULL_DUMP):
                                       table(spark, tables_dir, "target_customers"))
 
 
+def customer_history(spark, tables_dir):
+    """Every past state of each customer as the landed files changed it, written as a table."""
+    wh = warehouse(spark, tables_dir, "customer_history")
+    path = wh.replace("customer_history", history.customer_history(
+        landing(spark, tables_dir), wh.read(CUSTOMERS_TARGET), CUSTOMER_VALUES))
+    return spark.read.parquet(path)
+
+
 def text_projection(spark, tables_dir):
     """The relational orders table as all-text columns with lower-case names."""
     return project_text(table(spark, tables_dir, "src_orders"))

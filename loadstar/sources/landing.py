@@ -172,6 +172,19 @@ def csv_long_records(landing: Landing) -> DataFrame:
             .dropDuplicates(["file_path", "record_no"]))
 
 
+def csv_scan_all_files(landing: Landing) -> DataFrame:
+    """Every readable file in one scan: (file_path, record_no, column_name, value).
+
+    One row per kept record and header column, NULL values included.  Repeated
+    (file_path, record_no) rows are one record.
+    """
+    records = landing.records.dropDuplicates(["file_path", "record_no"])
+    kept = split_records(records, landing.files, landing.broadcast_headers).filter(~F.col("too_many"))
+    # The zip runs over the longer side, so fields that a short record lacks come out as NULL.
+    return kept.select("file_path", "record_no", F.inline(F.arrays_zip("names", "fields"))).select(
+        "file_path", "record_no", F.col("names").alias("column_name"), F.col("fields").alias("value"))
+
+
 def csv_schema(landing: Landing) -> DataFrame:
     """Column list of every readable file with a dtype-style label per column.
 
@@ -197,6 +210,6 @@ def csv_schema(landing: Landing) -> DataFrame:
 
 __all__ = [
     "CsvReadError", "Landing", "csv_header_check", "csv_long_records",
-    "csv_scan", "csv_schema", "file_columns", "header_report", "readable_files",
+    "csv_scan", "csv_scan_all_files", "csv_schema", "file_columns", "header_report", "readable_files",
     "split_records",
 ]

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import collections
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from loadstar.functions.csv_text import csv_fields
 from loadstar.plans import jobs
 from loadstar.sources import landing as landing_source
 from tests import brute
@@ -159,3 +161,34 @@ def test_odd_csv_lines(spark):
             if r["file_path"] == "only.csv"}
     assert only == {"x": "object", "y": "object"}
     assert F is not None
+
+
+def test_any_line_splits_as_the_csv_module_does(spark):
+    random.seed(4)
+    lines = ['"abc"def,1', '"a""b"c"d",', '"open,1', '"x""', '""', '"",""', 'a"b,"c"']
+    lines += ["".join(random.choices('ab"", ', k=random.randrange(1, 12))) for _ in range(3000)]
+    got = spark.createDataFrame([(line,) for line in lines], "line string").select("line", csv_fields(F.col("line"))).collect()
+    assert [list(row[1]) for row in got] == [brute.split(row[0]) for row in got]
+
+
+def test_all_files_in_one_scan(spark, tables, ref):
+    found = jobs.csv_scan_all_files(spark, tables)
+    assert found.columns == ["file_path", "record_no", "column_name", "value"]
+    expected = [(r["file_path"], r["record_no"], name, value) for r in ref.parsed(key=None) if r["reason"] is None
+                for name, value in r["values"].items()]
+    assert spark_rows(found)[1] == sorted(expected, key=repr)
+
+
+def test_column_profile(spark, tables, ref):
+    values = {(path, name): [] for path, names in ref.readable().items() for name in names}
+    for record in ref.parsed(key=None):
+        if record["reason"] is None:
+            for name, value in record["values"].items():
+                values[record["file_path"], name].append(value)
+    expected = []
+    for (path, name), column in values.items():
+        counts = collections.Counter(value for value in column if value is not None)
+        top = min(counts, key=lambda value: (-counts[value], value.encode()), default=None)
+        expected.append((path, name, len(column), column.count(None), len(counts), top, counts[top] if counts else 0,
+                         min(map(len, counts), default=None), max(map(len, counts), default=None)))
+    assert spark_rows(jobs.column_profile(spark, tables))[1] == sorted(expected, key=repr)
