@@ -80,6 +80,13 @@ def schema_at_version(history: DataFrame) -> DataFrame:
         F.col("ordinal_position").cast("int"), F.lower("data_type").alias("data_type"))
 
 
+def drift_history_timeline(history: DataFrame) -> DataFrame:
+    """The recorded column actions of every version of each source, with their times; copies count once."""
+    return history_rows(history).select(
+        "source_system", "source_table", "version", "recorded_at", "action_type", "column_name",
+        F.col("ordinal_position").cast("int"), F.lower("data_type").alias("data_type")).distinct()
+
+
 def schema_change_counts(history: DataFrame) -> DataFrame:
     """Per source: distinct versions, actions by kind, first and last record time."""
     rows = history.select(
@@ -322,6 +329,13 @@ _HISTORY_ROWS = """(SELECT DISTINCT upper(source_system) AS ss, source_table AS
         ordinal_position AS op, data_type AS dt, upper(action_type) AS act,
         coalesce(version, 0) AS v, recorded_at AS ra FROM schema_history)"""
 
+DRIFT_HISTORY_TIMELINE_SQL = """
+SELECT DISTINCT upper(source_system) AS source_system, source_table, CAST(coalesce(version, 0) AS BIGINT) AS version,
+       recorded_at, upper(action_type) AS action_type, lower(column_name) AS column_name,
+       CAST(ordinal_position AS INTEGER) AS ordinal_position, lower(data_type) AS data_type
+FROM schema_history
+"""
+
 SCHEMA_BASELINE_SQL = f"""
 SELECT ss AS source_system, st AS source_table, cn AS column_name, CAST(op AS INTEGER) AS ordinal_position,
        lower(dt) AS data_type

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from loadstar.functions.clock import ntz_literal
 from loadstar.functions.text import text_projection as project_text
-from loadstar.operators import audit, control, drift, history, key_reports, merge, models, profile, retrieval, vectors
+from loadstar.operators import (audit, control, drift, history, key_reports, merge, models, profile, retrieval, targets,
+                                vectors)
 from loadstar.plans import runner
 from loadstar.session import materialize, new_work_dir
 from loadstar.sinks.warehouse import Warehouse
@@ -183,6 +184,29 @@ def config_register(spark, tables_dir):
     return wh.read("load_configs")
 
 
+# ------------------------------------------------------------------ load targets
+
+def _loadable_configs(spark, tables_dir):
+    """Active configs that could load, with their source's columns."""
+    return targets.loadable_configs(*(table(spark, tables_dir, name) for name in ("load_configs", "csv_files", "catalog_columns")))
+
+
+def evolve_targets(spark, tables_dir):
+    """Create absent load targets and add the columns that their sources bring; describe every target."""
+    return targets.evolve_targets(spark, warehouse(spark, tables_dir, "evolve_targets"),
+                                  _loadable_configs(spark, tables_dir), [tuple(CUSTOMERS_TARGET.split("."))])
+
+
+def target_key_conflicts(spark, tables_dir):
+    """Targets that active configs load by different keys, with the configs of each key."""
+    return targets.target_key_conflicts(_loadable_configs(spark, tables_dir))
+
+
+def column_lineage(spark, tables_dir):
+    """Which recorded source columns feed which target columns, and by which configs."""
+    return targets.column_lineage(table(spark, tables_dir, "load_configs"), table(spark, tables_dir, "schema_history"))
+
+
 # ------------------------------------------------------------------ schema history
 
 def schema_baseline(spark, tables_dir):
@@ -195,6 +219,11 @@ def schema_at_version(spark, tables_dir):
     return drift.schema_at_version(table(spark, tables_dir, "schema_history"))
 
 
+def drift_history_timeline(spark, tables_dir):
+    """The recorded column actions of every version of each source, with their times."""
+    return drift.drift_history_timeline(table(spark, tables_dir, "schema_history"))
+
+
 def schema_change_counts(spark, tables_dir):
     """Per source: versions, actions by kind, first and last record time."""
     return drift.schema_change_counts(table(spark, tables_dir, "schema_history"))

@@ -7,7 +7,7 @@ names and states what the query of the same name returns.
 from __future__ import annotations
 
 from loadstar.functions import text
-from loadstar.operators import audit, control, drift, retrieval, vectors
+from loadstar.operators import audit, control, drift, retrieval, targets, vectors
 from loadstar.sources import relational
 
 ORACLE_SQL: dict[str, str] = {
@@ -33,6 +33,8 @@ ORACLE_SQL: dict[str, str] = {
     "config_key_columns": control.CONFIG_KEY_COLUMNS_SQL,
     "schema_baseline": drift.SCHEMA_BASELINE_SQL,
     "schema_at_version": drift.SCHEMA_AT_VERSION_SQL,
+    "drift_history_timeline": drift.DRIFT_HISTORY_TIMELINE_SQL,
+    "column_lineage": targets.COLUMN_LINEAGE_SQL,
     "schema_change_counts": drift.SCHEMA_CHANGE_COUNTS_SQL,
     "column_lookup": drift.COLUMN_LOOKUP_SQL,
     "column_type_conflicts": drift.COLUMN_TYPE_CONFLICTS_SQL,
