@@ -118,9 +118,11 @@ _CANDIDATE_SCHEMA = StructType([
 ])
 
 
-def _block_top_k(k: int, chunk_rows: int = 4096):
+def _block_top_k(k: int, chunk_rows: int = 4096, digits: int | None = None):
     """Per task: the k nearest vectors of a vector block for every query of a query block.
 
+    With ``digits`` distances are rounded before they are ranked.
+
     The block is scored in chunks of ``chunk_rows`` vectors, keeping a running
     exact top-k per query, so memory stays bounded whatever the block size.
     """
@@ -146,10 +148,11 @@ def _block_top_k(k: int, chunk_rows: int = 4096):
                 kth = np.partition(scores, keep - 1)[keep - 1] if keep < scores.shape[0] else scores.max()
                 # The fast score's rounding is far below this margin, so every
                 # true top-k entry of the chunk stays among the candidates.
-                margin = 1e-9 * (qn[row] + vn.max() + 1.0)
+                margin = 1e-9 * (qn[row] + vn.max() + 1.0) + (0 if digits is None else 10.0 ** -digits)
                 cand = np.nonzero(scores <= kth + margin)[0]
                 diff = v[cand] - q[row]
                 exact = np.cumsum(diff * diff, axis=1)[:, -1]
+                exact = exact if digits is None else exact.round(digits)
                 merged = best[row] + list(zip(exact.tolist(), doc_ids[cand].tolist()))
                 best[row] = sorted(merged)[:k]
         return pd.DataFrame({
@@ -163,7 +166,8 @@ def _block_top_k(k: int, chunk_rows: int = 4096):
 QUERY_BLOCK_ROWS = 2048
 
 
-def nearest_in_place(queries: DataFrame, vectors: DataFrame, k: int, probed=None) -> DataFrame:
+def nearest_in_place(queries: DataFrame, vectors: DataFrame, k: int, probed=None,
+                     digits: int | None = None) -> DataFrame:
     """Candidates (query_id, doc_id, distance) from vectors that stay where they lie.
 
     Blocks of at most about ``QUERY_BLOCK_ROWS`` queries are broadcast, each a
@@ -174,7 +178,7 @@ def nearest_in_place(queries: DataFrame, vectors: DataFrame, k: int, probed=None
     """
     spark = queries.sparkSession
     blocks = max(1, math.ceil(queries.count() / QUERY_BLOCK_ROWS))
-    score, found = _block_top_k(k), []
+    score, found = _block_top_k(k, digits=digits), []
     for block in range(blocks):
         part = queries.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).toPandas()
         if part.empty:

@@ -22,9 +22,10 @@ from loadstar.operators import (audit, control, drift, history, key_reports, mer
                                 vectors)
 from loadstar.plans import runner
 from loadstar.session import materialize, new_work_dir
+from loadstar.sinks.staged_merge import staged_upsert
 from loadstar.sinks.warehouse import Warehouse
 from loadstar.sources import landing as landing_source
-from loadstar.sources.relational import SourceCatalog, jdbc_schema as catalog_schema
+from loadstar.sources.relational import SourceCatalog, jdbc_schema as catalog_schema, key_ranges
 from loadstar.streaming import audit_stream, catalog_stream, feed_upsert
 from loadstar.streaming.sources import prefer_rocksdb_state, table_stream
 
@@ -391,6 +392,12 @@ def upsert(spark, tables_dir, file_path: str = FULL_DUMP):
     return spark.read.parquet(path)
 
 
+def jdbc_upsert_sink_staged(spark, tables_dir, file_path: str = FULL_DUMP):
+    """Upsert the full dump through a staging table, as the relational sink does, and show what was staged."""
+    wh = warehouse(spark, tables_dir, "staged_upsert")
+    return staged_upsert(wh, CUSTOMERS_TARGET, merge.last_write_wins(landing(spark, tables_dir), file_path, keep_record_no=False))
+
+
 def load_counts(spark, tables_dir, file_path: str = FULL_DUMP):
     """Insert, update and reject counts of loading the full dump into the customer target."""
     return merge.load_counts(landing(spark, tables_dir), file_path, table(spark, tables_dir, "target_customers"))
@@ -420,6 +427,12 @@ def jdbc_scan(spark, tables_dir):
     return relational_sources(spark, tables_dir).read("shop", "orders")
 
 
+def jdbc_key_ranges(spark, tables_dir, key: str = "order_id", n_ranges: int = 8):
+    """The relational orders table read in key ranges of about equally many rows."""
+    orders = relational_sources(spark, tables_dir).read("shop", "orders")
+    return key_ranges(orders.filter, orders.select(key), key, n_ranges)
+
+
 # ------------------------------------------------------------------ runs
 
 def run_loads(spark, tables_dir):
@@ -558,6 +571,19 @@ def build_index_offline(spark, tables_dir):
                                  models.HashedEmbedder(vectors.DEFAULT_WIDTH), root, "schema_index_offline")
 
 
+def refresh_index(spark, tables_dir):
+    """Bring the saved schema search collection up to date, embedding only documents whose text is new."""
+    root = new_work_dir(spark, "collections")
+    embedder = embedding_backend(spark)
+    vectors.save_collection(spark, root, "schema_index", _collection(spark, tables_dir), embedder.name, embedder.width)
+    return retrieval.refresh_index(spark, table(spark, tables_dir, "schema_history"), embedder, root)
+
+
+def retrieval_hits(spark, tables_dir):
+    """Whether the offline schema search retrieves the tables that each question names."""
+    return retrieval.retrieval_hits(table(spark, tables_dir, "schema_history"), table(spark, tables_dir, "questions"))
+
+
 def embed_text_hashed(spark, tables_dir, width: int = vectors.DEFAULT_WIDTH):
     """Questions embedded by the offline hashed-token embedder."""
     questions = table(spark, tables_dir, "questions").filter(F.col("question").isNotNull())

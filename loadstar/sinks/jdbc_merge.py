@@ -50,21 +50,30 @@ def jdbc_upsert(batch: DataFrame, url: str, target: str, keys: Sequence[str],
     jprops = jvm.java.util.Properties()
     for k, v in props.items():
         jprops.setProperty(k, v)
-    connection = jvm.java.sql.DriverManager.getConnection(url, jprops)
+    merge_staged(jvm.java.sql.DriverManager.getConnection(url, jprops), target, staging, text.columns, keys)
+
+
+def merge_staged(connection, target: str, staging: str, columns: Sequence[str], keys: Sequence[str]) -> None:
+    """Merge a staging table into the target in one transaction of a JDBC connection, then close it.
+
+    A failure rolls the target back; the staging table goes in either case.
+    """
     try:
         connection.setAutoCommit(False)
-        meta = connection.getMetaData()
         schema, _, table = target.rpartition(".")
-        found = meta.getColumns(None, schema or None, table, None)
+        found = connection.getMetaData().getColumns(None, schema or None, table, None)
         existing = []
         while found.next():
             existing.append(found.getString("COLUMN_NAME"))
         statement = connection.createStatement()
-        for sql in merge_statements(target, staging, text.columns, keys, existing):
-            statement.execute(sql)
-        connection.commit()
-    except Exception:
-        connection.rollback()
-        raise
+        try:
+            for sql in merge_statements(target, staging, columns, keys, existing):
+                statement.execute(sql)
+        except Exception:
+            connection.rollback()
+            statement.execute(f"DROP TABLE {staging}")
+            raise
+        finally:
+            connection.commit()
     finally:
         connection.close()

@@ -1,8 +1,8 @@
 """Relational sources: reading tables over JDBC and describing them from a catalog.
 
-``read_jdbc_table`` reads a whole table in parallel key ranges.  The bounds come
-from one MIN/MAX query pushed to the database, so each of the
-``num_partitions`` tasks reads a contiguous range of the key.
+``read_jdbc_table`` reads a whole table in parallel key ranges of about equally many
+rows.  The bounds are quantiles of the key, so gaps and crowded stretches don't
+leave one task with most rows.
 
 A ``SourceCatalog`` maps (database, table) to a way of reading it.  Production
 code registers JDBC readers; a folder of Parquet snapshots can stand in for a
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,24 +23,63 @@ class SourceNotFound(LookupError):
     """The relational source table does not exist."""
 
 
+def range_bounds(keys: DataFrame, column: str, n_ranges: int) -> list[int] | None:
+    """The keys at which all ranges but the first begin, for ranges of about equally many rows.
+
+    None if no row has a key.  The quantiles are off by a ten-thousandth of the rows at most.
+    """
+    if n_ranges == 1:
+        return [] if keys.limit(1).count() else None
+    return keys.agg(F.percentile_approx(F.col(column).cast("bigint"), [i / n_ranges for i in range(1, n_ranges)], 10_000)).first()[0]
+
+
+def range_predicates(column: str, bounds: list[int]) -> list[str]:
+    """One SQL condition per range, which together select every row once; rows without a key are in the first."""
+    if not bounds:
+        return ["1 = 1"]
+    between = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(bounds, bounds[1:])]
+    return [f"{column} < {bounds[0]} OR {column} IS NULL", *between, f"{column} >= {bounds[-1]}"]
+
+
 def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
                     num_partitions: int = 8, properties: dict[str, str] | None = None) -> DataFrame:
-    """Read all rows and columns of a table over JDBC, split into key ranges.
+    """Read all rows and columns of a table over JDBC, split into key ranges of about equally many rows.
 
-    Without a numeric partition column the table is read by one task.  The
-    types are those of the JDBC dialect; nothing is filtered or reordered.
+    The keys alone are read first, in equally wide ranges.  Without a numeric partition
+    column the table is read by one task.  The types are those of the JDBC dialect;
+    nothing is filtered or reordered.
     """
     props = dict(properties or {})
     if partition_column is None:
         return spark.read.jdbc(url, table, properties=props)
-    bounds = spark.read.jdbc(
+    ends = spark.read.jdbc(
         url, f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) b",
         properties=props).collect()[0]
-    if bounds["lo"] is None:
+    if ends["lo"] is None:
         return spark.read.jdbc(url, table, properties=props)
-    return spark.read.jdbc(url, table, column=partition_column, lowerBound=int(bounds["lo"]),
-                           upperBound=int(bounds["hi"]) + 1, numPartitions=num_partitions,
+    keys = spark.read.jdbc(url, f"(SELECT {partition_column} FROM {table}) k", column=partition_column,
+                           lowerBound=int(ends["lo"]), upperBound=int(ends["hi"]) + 1, numPartitions=num_partitions,
                            properties=props)
+    predicates = range_predicates(partition_column, range_bounds(keys, keys.columns[0], num_partitions))
+    return spark.read.jdbc(url, table, predicates=predicates, properties=props)
+
+
+def key_ranges(read: Callable[[str], DataFrame], keys: DataFrame, column: str, n_ranges: int = 8) -> DataFrame:
+    """Read a table range by range: range_no (from 1), lower_bound, upper_bound (excluded) and n_rows.
+
+    ``read`` gives the rows that a SQL condition selects; ``keys`` holds the key column.  The
+    outer bounds are open (NULL).  An empty table has no ranges.
+    """
+    if keys.limit(1).count() == 0:
+        return keys.sparkSession.createDataFrame([], "range_no int, lower_bound long, upper_bound long, n_rows long")
+    # Without any key all rows are in the first range, wherever it ends.
+    bounds = range_bounds(keys, column, n_ranges) or [0] * (n_ranges - 1)
+    edges = [None, *bounds, None]
+    parts = [read(condition).agg(F.count(F.lit(1)).alias("n_rows")).select(
+        F.lit(i + 1).alias("range_no"), F.lit(edges[i]).cast("bigint").alias("lower_bound"),
+        F.lit(edges[i + 1]).cast("bigint").alias("upper_bound"), "n_rows")
+        for i, condition in enumerate(range_predicates(column, bounds))]
+    return reduce(DataFrame.unionAll, parts)
 
 
 @dataclass

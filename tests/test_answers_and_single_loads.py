@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import io
+import json
 import os
+import re
 import uuid
 from dataclasses import dataclass
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from loadstar.functions.text import text_projection
 from loadstar.operators import models, retrieval, vectors
 from loadstar.plans import jobs
+from tests.compare import spark_rows
 
 
 @dataclass(frozen=True)
@@ -61,6 +66,103 @@ def test_a_failed_embedding_keeps_the_last_index(spark, scratch):
     assert [r.doc_id for r in vectors.load_collection(spark, scratch, "schema_index").collect()] == ["CSV.t0"]
 
 
+def test_refreshing_embeds_only_new_texts(spark, scratch):
+    for folder in ("calls", "later"):
+        os.mkdir(f"{scratch}/{folder}")
+    old = history(spark)
+    retrieval.build_index(spark, old.where("source_table != 't2'"), CountingModel(f"{scratch}/calls"), scratch)
+    # An entry with t0's text and a lower id, and one whose text no document has.
+    text = "Table: t0\nColumns: a0 (int64)"
+    added = spark.createDataFrame([("A", text, [9.0] * 4), ("gone", "old text", [1.0] * 4)], vectors.COLLECTION_SCHEMA)
+    combined = vectors.load_collection(spark, scratch, "schema_index").union(added)
+    vectors.save_collection(spark, scratch, "schema_index", combined, "counting", 4)
+    # The same table in a second system shares its text with the new one.
+    new = old.union(old.where("source_table = 't2'").withColumn("source_system", F.lit("MYSQL")))
+
+    with pytest.raises(RuntimeError, match="no vector"):
+        retrieval.refresh_index(spark, new, CountingModel(f"{scratch}/calls", "t2"), scratch)
+    assert vectors.load_collection(spark, scratch, "schema_index").count() == 4
+    rows = retrieval.refresh_index(spark, new, CountingModel(f"{scratch}/later"), scratch).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.is_reused) for r in rows] == [
+        ("CSV.t0", True), ("CSV.t1", True), ("CSV.t2", False), ("MYSQL.t2", False)]
+    assert rows[0].embedding == [9.0] * 4 and len(os.listdir(f"{scratch}/later")) == 1
+    again = retrieval.refresh_index(spark, new, CountingModel(f"{scratch}/later"), scratch)
+    assert again.where("not is_reused").count() == 0 and len(os.listdir(f"{scratch}/later")) == 1
+    saved = vectors.load_collection(spark, scratch, "schema_index").orderBy("doc_id").collect()
+    assert [tuple(r) for r in saved] == [tuple(r)[:3] for r in rows]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_refreshed_index_of_the_tables(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    entries = {}
+    for r in jobs.table(spark, tables_dir, "schema_vectors").orderBy(F.desc("doc_id")).collect():
+        entries[r.text] = r.embedding
+    got = {r.doc_id: (r.text, r.embedding, r.is_reused) for r in jobs.refresh_index(spark, tables_dir).collect()}
+    documents = {r.doc_id: r.text for r in jobs.table_documents(spark, tables_dir).collect()}
+    assert {i: text for i, (text, _, _) in got.items()} == documents
+    for text, vector, reused in got.values():
+        assert reused == (text in entries) and len(vector) == 768 and (not reused or vector == entries[text])
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_retrieval_hits_equal_a_loop_over_documents(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    documents = jobs.table_documents(spark, tables_dir).collect()
+    embedder = models.HashedEmbedder()
+    ids = np.array([d.doc_id for d in documents])
+    known = np.array([embedder.embed(d.text) for d in documents])
+    expected = []
+    for r in jobs.table(spark, tables_dir, "questions").where("question is not null").collect():
+        named = sorted(d.doc_id for d in documents if d.source_table.strip() and re.search(
+            rf"(?<![A-Za-z0-9_])(?i:{re.escape(d.source_table)})(?![A-Za-z0-9_])", r.question))
+        if named:
+            distance = ((known - np.array(embedder.embed(r.question))) ** 2).sum(1).round(6)
+            near = [str(i) for i in ids[np.lexsort((ids, distance))[:3]]]
+            expected.append((r.question_id, tuple(named), tuple(near), len(set(named) & set(near))))
+    assert expected and spark_rows(jobs.retrieval_hits(spark, tables_dir))[1] == sorted(expected, key=repr)
+
+
+def test_tables_named_in_questions(spark):
+    names = ["orders", "orders_archive", "order items", "$sales$", "é", "a\\Eb", "customers"]
+    documents = spark.createDataFrame([(name, name) for name in names] + [("two", "orders"), ("blank", " ")],
+                                      "doc_id string, source_table string")
+    questions = {1: "Who reads ORDERS?", 2: "orders_archive", 3: "the Order Items, preorders", 4: "$sales$ of É", 5: "éa a\\Eb",
+                 6: "", 7: "xorders orders1 orders, orders"}
+    asked = spark.createDataFrame(list(questions.items()), "question_id long, question string")
+    got = sorted(map(tuple, retrieval._named_documents(asked, documents).distinct().collect()))
+    assert got == [(1, "orders"), (1, "two"), (2, "orders_archive"), (3, "order items"), (4, "$sales$"), (4, "é"),
+                   (5, "a\\Eb"), (7, "orders"), (7, "two")]
+
+
+class Reply(io.BytesIO):
+    """A made-up reply of a model server."""
+
+    status = 200
+
+
+def test_model_server_calls(monkeypatch):
+    sent, replies = [], []
+
+    def answer(request, timeout):
+        sent.append((request.full_url, json.loads(request.data), timeout))
+        reply = replies.pop(0)
+        if isinstance(reply, Exception):
+            raise reply
+        return Reply(json.dumps(reply).encode())
+
+    monkeypatch.setattr(models.urllib.request, "urlopen", answer)
+    monkeypatch.setattr(models.time, "sleep", lambda seconds: None)
+    replies += [OSError("refused"), {"embedding": [1, 2.5]}, {"response": "yes"}]
+    assert models.HttpEmbedder("http://models", width=2).embed("a text") == [1.0, 2.5]
+    assert models.HttpGenerator("http://models").generate("a prompt", []) == "yes"
+    assert sent[1:] == [("http://models/api/embeddings", {"model": "nomic-embed-text", "prompt": "a text"}, 60.0),
+                        ("http://models/api/generate", {"model": "llama3", "prompt": "a prompt", "stream": False}, 120.0)]
+    replies += [OSError("refused")] * 3
+    with pytest.raises(RuntimeError, match="after 3 attempts: refused"):
+        models.HttpEmbedder("http://models").embed("a text")
+
+
 def test_every_question_gets_an_answer_or_an_error(spark, scratch):
     os.mkdir(f"{scratch}/calls")
     os.mkdir(f"{scratch}/asked")
