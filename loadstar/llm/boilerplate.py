@@ -2,7 +2,8 @@
 
 A HyperLogLog sketch of the sites is merged per line hash, so a line on a third of
 all pages costs one small sketch per task.  Only lines whose estimate is too near
-the threshold to trust are counted exactly.  DataFrame functions only.
+the threshold to trust are counted exactly.  One document keeps each such line, so nothing
+leaves the corpus altogether.  DataFrame functions only.
 """
 
 from __future__ import annotations
@@ -31,22 +32,29 @@ def site_lines(documents: DataFrame) -> DataFrame:
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """Hashes of the lines that stand on at least ``min_sites`` distinct sites."""
-    spread = (lines.groupBy(*LINE).agg(F.hll_sketch_agg("_site", F.lit(SKETCH_BITS)).alias("_sites"))
-              .select(*LINE, F.hll_sketch_estimate("_sites").alias("_estimate"))
+    """Hashes of the lines that stand on at least ``min_sites`` distinct sites, and the ``_home`` that keeps each.
+
+    A line's home is the text with the smallest doc_id among all that hold it.
+    """
+    home = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_text"))
+    spread = (lines.groupBy(*LINE).agg(F.hll_sketch_agg("_site", F.lit(SKETCH_BITS)).alias("_sites"), home.alias("_home"))
+              .select(*LINE, "_home", F.hll_sketch_estimate("_sites").alias("_estimate"))
               .where(F.col("_estimate") >= min_sites * (1 - SKETCH_ERROR)).checkpoint())
-    near = spread.where(F.col("_estimate") <= min_sites * (1 + SKETCH_ERROR)).select(*LINE)
+    near = spread.where(F.col("_estimate") <= min_sites * (1 + SKETCH_ERROR)).select(*LINE, "_home")
     # Distinct before the join: a line on very many pages reaches it once per site.
     sites = lines.where("_site is not null").select(*LINE, "_site").distinct()
-    counted = sites.join(near, LINE).groupBy(*LINE).agg(F.count("*").alias("_n")).where(F.col("_n") >= min_sites)
-    return spread.where(F.col("_estimate") > min_sites * (1 + SKETCH_ERROR)).select(*LINE).union(counted.select(*LINE))
+    counted = sites.join(near, LINE).groupBy(*LINE, "_home").agg(F.count("*").alias("_n")).where(F.col("_n") >= min_sites)
+    return spread.where(F.col("_estimate") > min_sites * (1 + SKETCH_ERROR)).select(*LINE, "_home").union(
+        counted.select(*LINE, "_home"))
 
 
 def remove_boilerplate(documents: DataFrame, min_sites: int = 10) -> DataFrame:
     """``documents`` with boilerplate lines cut from ``text``, and ``n_removed``, the lines cut.
 
     A line counts once per site (``source``), compared without surrounding spaces;
-    blank lines and rows without a source lend no line spread.  A text
+    blank lines and rows without a source lend no line spread.  A boilerplate line stays in
+    the text with the smallest doc_id that holds it (rows without one come last), so an
+    article that many sites print survives once.  A text
     with nothing but widespread lines is a copy of a copied page rather than a page
     with boilerplate: it stays whole, for near-duplicate removal to judge.
     Null and empty texts stay as they are, and rows are neither dropped nor merged;
@@ -54,7 +62,8 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = 10) -> DataFrame:
     """
     checkpoint_root(documents.sparkSession)
     lines = site_lines(documents).checkpoint()
-    cut = (lines.join(widespread_lines(lines, min_sites), LINE).groupBy("doc_id", "_text")
+    at_home = F.col("doc_id").eqNullSafe(F.col("_home.doc_id")) & (F.col("_text") == F.col("_home._text"))
+    cut = (lines.join(widespread_lines(lines, min_sites), LINE).where(~at_home).groupBy("doc_id", "_text")
            .agg(F.collect_set("_place").alias("_places"))
            .select(F.col("doc_id").alias("_doc"), F.col("_text").alias("_cut_text"), "_places"))
     rows = documents.select(F.struct("*").alias("_row"))

@@ -1,7 +1,7 @@
 """Renders conversations as training text with a loss mask aligned to tokens.
 
-A turn is ``### role: text</turn>`` and a line break.  Control strings inside a text
-are broken up by backslashes, which reading back removes.  The rendered conversation is
+A turn is ``### role: text</turn>`` and a line break.  Backslashes before every ``#``
+and inside ``</turn>`` keep texts free of control strings; reading back removes them.  The rendered conversation is
 encoded once, with character offsets; binary search finds the tokens that meet each
 assistant text, and each keeps the characters that it shares with that text.
 """
@@ -25,7 +25,7 @@ TRAINED_ROLE = "assistant"
 
 def escaped(text: str) -> str:
     """Text in which neither a turn's start nor its end can be read."""
-    return text.replace("\\", "\\\\").replace("</turn>", "<\\/turn>").replace("###", "#\\##")
+    return text.replace("\\", "\\\\").replace("</turn>", "<\\/turn>").replace("#", "\\#")
 
 
 def unescaped(text: str) -> str:
@@ -39,7 +39,7 @@ def render(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
     spans: list[tuple[int, int]] = []
     length = 0
     for role, text in turns:
-        head, body = START + escaped(role) + AFTER_ROLE, escaped(text)
+        head, body = START + escaped(role).replace(AFTER_ROLE, ":\\ ") + AFTER_ROLE, escaped(text)
         if role == TRAINED_ROLE:
             spans.append((length + len(head), length + len(head) + len(body)))
         parts += [head, body, END]
@@ -48,7 +48,7 @@ def render(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
 
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:
-    """The (role, text) turns of a rendered conversation; roles hold no ``: ``."""
+    """The (role, text) turns of a rendered conversation."""
     turns = [turn[len(START):].partition(AFTER_ROLE) for turn in formatted.split(END)[:-1]]
     return [(unescaped(role), unescaped(text)) for role, _, text in turns]
 

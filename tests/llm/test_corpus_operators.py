@@ -65,7 +65,8 @@ def test_boilerplate_goes_where_a_page_has_more_to_say(spark):
     rows += [(30, "shared line", "en", "site1", 0), (31, None, "en", None, 0), (32, "", None, "site2", 0), rows[0]]
     cut = boilerplate.remove_boilerplate(spark.createDataFrame(rows, DOCUMENTS), min_sites=10)
     got = sorted((r.doc_id, r.text, r.n_removed) for r in cut.where("text is not null").collect())
-    expected = [(i, f"{own} {i}\n\nend {i}", 1) for i in range(24)] + [(30, "shared line", 0), (32, "", 0)]
+    expected = [(0, rows[0][1], 0)] + [(i, f"{own} {i}\n\nend {i}", 1) for i in range(1, 24)] + [
+        (30, "shared line", 0), (32, "", 0)]
     assert got == sorted(expected + expected[:1])
     few = boilerplate.remove_boilerplate(spark.createDataFrame(rows, DOCUMENTS), min_sites=13)
     assert few.where("n_removed > 0").count() == 0
@@ -75,15 +76,23 @@ def test_boilerplate_goes_from_short_pages_too(spark):
     passage = " ".join(WORDS[:60])
     rows = [(i, f"own {i}\n{passage}\n ", "en", f"site{i}", 0) for i in range(12)] + [(20, f"{passage}\n\n", "en", "site1", 0)]
     cut = boilerplate.remove_boilerplate(spark.createDataFrame(rows, DOCUMENTS)).collect()
-    assert sorted((r.doc_id, r.text, r.n_removed) for r in cut) == [(i, f"own {i}\n ", 1) for i in range(12)] + [
-        (20, f"{passage}\n\n", 0)]
+    assert sorted((r.doc_id, r.text, r.n_removed) for r in cut) == [(i, f"own {i}\n ", 1) if i else (
+        0, rows[0][1], 0) for i in range(12)] + [(20, f"{passage}\n\n", 0)]
 
 
 def test_boilerplate_goes_from_repeated_rows(spark):
     rows = [(i, f"a line that only this page has {i}\na line of many", "en", f"site{i}", 0) for i in range(12)]
     rows += rows[:1] * 3 + [(None, "a line that no other page has\na line of many", "en", "site1", 0)] * 5
     cut = boilerplate.remove_boilerplate(spark.createDataFrame(rows, DOCUMENTS)).collect()
-    assert len(cut) == 20 and all(r.n_removed == 1 and "many" not in r.text for r in cut)
+    assert len(cut) == 20 and all(r.n_removed == (r.doc_id != 0) == ("many" not in r.text) for r in cut)
+
+
+def test_an_article_on_many_sites_survives_once(spark):
+    article = [" ".join(WORDS[i:i + 20]) for i in range(0, 200, 20)]
+    rows = [(i, "\n".join([f"page {i}", *article]), "en", f"site{i}", 0) for i in range(3, 15)] + [
+        (None, "\n".join(["no number", *article]), "en", "site40", 0)]
+    cut = {r.doc_id: r.text for r in boilerplate.remove_boilerplate(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    assert cut == {3: rows[0][1], None: "no number"} | {i: f"page {i}" for i in range(4, 15)}
 
 
 def test_near_duplicates_equal_all_pairs(spark):
