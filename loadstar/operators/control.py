@@ -88,26 +88,23 @@ def config_key_columns(configs: DataFrame) -> DataFrame:
     Split on commas, each part trimmed and lower-cased, empty parts dropped;
     is_repeat marks a name already seen earlier in the same list.
     """
-    parts = F.filter(
-        F.transform(F.split(F.coalesce(F.col("primary_key"), F.lit("")), ","),
-                    lambda p: F.lower(F.regexp_replace(p, r"^\s+|\s+$", ""))),
-        lambda p: p != "")
-    exploded = configs.select(F.col("id").alias("config_id"), F.posexplode(parts).alias("pos", "key_column"))
+    parts = key_parts(F.col("primary_key"))
     # A repeat is a name whose first position in the list is earlier than its own.
-    with_list = exploded.join(
-        configs.select(F.col("id").alias("config_id"), parts.alias("_parts")), "config_id")
-    return with_list.select(
-        "config_id", (F.col("pos") + 1).cast("int").alias("key_position"), "key_column",
-        (F.array_position("_parts", F.col("key_column")) < F.col("pos") + 1).alias("is_repeat"))
+    marked = F.transform(parts, lambda name, i: F.struct(name.alias("key_column"), (F.array_position(parts, name) < i + 1).alias("is_repeat")))
+    return configs.select(F.col("id").alias("config_id"), F.posexplode(marked).alias("pos", "part")).select(
+        "config_id", (F.col("pos") + 1).cast("int").alias("key_position"), "part.key_column", "part.is_repeat")
+
+
+def key_parts(primary_key) -> F.Column:
+    """Key names of a primary-key text as typed, in order: split on commas, trimmed, lower-cased, empty ones dropped."""
+    return F.filter(
+        F.transform(F.split(F.coalesce(primary_key, F.lit("")), ","), lambda p: F.lower(F.regexp_replace(p, r"^\s+|\s+$", ""))),
+        lambda p: p != "")
 
 
 def key_list(primary_key) -> F.Column:
     """Distinct key names of a primary-key text, in order (array<string>)."""
-    parts = F.filter(
-        F.transform(F.split(F.coalesce(primary_key, F.lit("")), ","),
-                    lambda p: F.lower(F.regexp_replace(p, r"^\s+|\s+$", ""))),
-        lambda p: p != "")
-    return F.array_distinct(parts)
+    return F.array_distinct(key_parts(primary_key))
 
 
 def invalid_configs(configs: DataFrame, files: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadstar.operators.merge import _value_of, keyed_records
+from loadstar.operators.timeline import with_last_known
 from loadstar.session import materialize
 from loadstar.sources.landing import Landing
 
@@ -77,3 +78,23 @@ def customer_history(landing: Landing, target: DataFrame, values: Sequence[str],
     return changes.join(days, [key, "_day"]).select(
         key, (F.col("_earlier") + F.row_number().over(in_day)).cast("int").alias("version"), "valid_from",
         F.coalesce(F.lead("valid_from").over(in_day), "_next").alias("valid_to"), "file_path", "_state.*")
+
+
+def with_customer_state(orders: DataFrame, history: DataFrame) -> DataFrame:
+    """Each order's order_id, customer_id and placed_at, with its customer's state at that time.
+
+    ``history`` is a stored result of ``customer_history``.  A file that arrives at the very moment of the
+    order counts.  The state's columns are NULL where there was none.
+    """
+    asked = orders.select("order_id", "customer_id", "placed_at", F.lit(None).cast("int").alias("_version"))
+    begun = history.select(F.lit(None).cast("bigint").alias("order_id"), F.col("id").alias("customer_id"),
+                           F.col("valid_from").alias("placed_at"), F.col("version").alias("_version"))
+    # At equal times states come first: their order is led by a version.
+    events = asked.unionByName(begun).withColumn("_rank", F.coalesce("_version", F.lit(2**31 - 1)))
+    current = with_last_known(events, "customer_id", ["placed_at", "_rank"], F.col("_version"), "_current").filter(
+        F.col("_version").isNull())
+    found = F.when(F.col("placed_at").isNotNull(), F.col("_current"))
+    states = history.drop("valid_to", "file_path").withColumnRenamed("id", "customer_id").withColumn("_current", F.col("version"))
+    return current.select("order_id", "customer_id", "placed_at", found.alias("_current")).join(
+        states, ["customer_id", "_current"], "left").select(
+        "order_id", "customer_id", "placed_at", *[c for c in history.columns if c not in ("id", "valid_to", "file_path")])

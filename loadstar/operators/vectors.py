@@ -230,12 +230,11 @@ def knn_l2_approx(queries: DataFrame, collection: DataFrame, k: int = 25, width:
 
     The collection is clustered with Spark ML k-means; each vector joins its
     nearest list and each query probes its nearest lists, with exact distances
-    computed only inside probed lists, wherever their vectors lie.  The number of
-    probed lists is calibrated: starting small, it doubles until the recall on
-    a fixed sample of queries, measured against the exact search, reaches
-    ``target_recall`` (with all lists probed the search is exact).  A query
-    whose probed lists hold fewer than min(k, n) entries falls back to the
-    exact search.  Distances are the true squared distances.
+    computed only inside probed lists, wherever their vectors lie.  The true
+    neighbours of a fixed sample of queries tell how many lists to probe: as many as
+    reach the lists of a share ``target_recall`` of them.  A query probes further
+    lists where these hold fewer than min(k, n) entries.  Distances are the true
+    squared distances.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -243,44 +242,42 @@ def knn_l2_approx(queries: DataFrame, collection: DataFrame, k: int = 25, width:
     spark = queries.sparkSession
     check_width(queries, width)
     n_vectors = collection.count()
-    if n_vectors == 0 or queries.limit(1).count() == 0:
+    q = queries.select(F.col("query_id").cast("long"), as_float32("embedding").alias("q_embedding"))
+    sample = q.orderBy(F.xxhash64("query_id"), "query_id").limit(sample_queries).toPandas()
+    if n_vectors == 0 or sample.empty:
         return spark.createDataFrame([], "query_id bigint, rank int, doc_id string, distance double, text string")
     n_lists = n_lists or max(1, min(4096, int(math.sqrt(n_vectors))))
-    feats = collection.select("doc_id", array_to_vector(as_float32("embedding")).alias("features"))
-    model = KMeans(k=n_lists, seed=seed, maxIter=20, featuresCol="features").fit(feats)
+    vectors = collection.select("doc_id", as_float32("embedding").alias("embedding"))
+    featured = vectors.withColumn("features", array_to_vector("embedding"))
+    model = KMeans(k=n_lists, seed=seed, maxIter=5, initMode="random", predictionCol="list_id").fit(featured)
     centers = np.array(model.clusterCenters(), dtype=np.float64)
-    n_lists = centers.shape[0]
-    assigned = model.transform(feats).select("doc_id", F.col("prediction").alias("list_id"))
-    listed = collection.select("doc_id", as_float32("embedding").alias("embedding")).join(assigned, "doc_id")
-    listed = materialize(listed)
-    q = queries.select(F.col("query_id").cast("long"), as_float32("embedding").alias("q_embedding"))
-    need = min(k, n_vectors)
-
-    def search(qs: DataFrame, n_probe: int) -> DataFrame:
-        def nearest_lists(part: pd.DataFrame) -> np.ndarray:
-            points = np.stack(part["q_embedding"].to_numpy()).astype(np.float64)
-            distance = np.einsum("ij,ij->i", centers, centers) - 2.0 * (points @ centers.T)
-            return np.argsort(distance, axis=1, kind="stable")[:, :n_probe]
-
-        found = nearest_in_place(qs, listed, k, nearest_lists)
-        short = (qs.join(found.groupBy("query_id").agg(F.count(F.lit(1)).alias("_n")), "query_id", "left")
-                 .filter(F.coalesce(F.col("_n"), F.lit(0)) < need)
-                 .select("query_id", F.col("q_embedding").alias("embedding")))
-        exact_rest = knn_l2(short, collection, k, width).select("query_id", "doc_id", "distance")
-        return found.join(short.select("query_id"), "query_id", "left_anti").unionByName(exact_rest)
-
-    # Calibrate the probe count on a fixed sample of queries.
-    sample = materialize(q.orderBy(F.xxhash64("query_id"), "query_id").limit(sample_queries))
-    truth = {(r["query_id"], r["doc_id"]) for r in knn_l2(
-        sample.select("query_id", F.col("q_embedding").alias("embedding")), collection, k, width).collect()}
-    n_probe = max(1, min(n_lists, math.ceil(n_lists * min(1.0, 4.0 * k / n_vectors))))
-    while n_probe < n_lists:
-        got = {(r["query_id"], r["doc_id"]) for r in top_k_per_query(search(sample, n_probe), collection, k)
-               .select("query_id", "doc_id").collect()}
-        if len(truth & got) >= target_recall * len(truth):
-            break
-        n_probe = min(n_lists, n_probe * 2)
-    return top_k_per_query(search(q, n_probe), collection, k)
+    listed = materialize(model.transform(featured).select("doc_id", "embedding", "list_id"))
+    sizes = np.zeros(len(centers), dtype=np.int64)
+    for row in listed.groupBy("list_id").count().collect():
+        sizes[row["list_id"]] = row["count"]
+
+    def lists_by_distance(part: pd.DataFrame) -> np.ndarray:
+        points = np.stack(part["q_embedding"].to_numpy()).astype(np.float64)
+        distance = np.einsum("ij,ij->i", centers, centers) - 2.0 * (points @ centers.T)
+        return np.argsort(distance, axis=1, kind="stable")
+
+    score = _block_top_k(k)
+    near = listed.select("doc_id", "embedding").mapInPandas(
+        lambda batches: (score(sample, batch) for batch in batches), _CANDIDATE_SCHEMA)
+    best = F.slice(F.array_sort(F.collect_list(F.struct("distance", "doc_id"))), 1, k)
+    truth = near.groupBy("query_id").agg(F.explode(best).alias("hit")).select("query_id", "hit.doc_id")
+    place = {(query, number): i for query, order in zip(sample["query_id"], lists_by_distance(sample))
+             for i, number in enumerate(order, 1)}
+    reached = [place[row["query_id"], row["list_id"]]
+               for row in truth.join(listed.select("doc_id", "list_id"), "doc_id").collect()]
+    n_probe = int(np.quantile(reached, target_recall, method="higher"))
+
+    def probed(part: pd.DataFrame) -> np.ndarray:
+        order = lists_by_distance(part)
+        held = np.cumsum(sizes[order], axis=1) - sizes[order]
+        return np.where((np.arange(len(centers)) < n_probe) | (held < min(k, n_vectors)), order, -1)
+
+    return top_k_per_query(nearest_in_place(q, listed, k, probed), collection, k)
 
 
 def duplicate_vectors(collection: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from loadstar.functions.clock import ntz_literal
 from loadstar.functions.text import text_projection as project_text
-from loadstar.operators import (audit, control, drift, history, key_reports, merge, models, profile, retrieval, targets,
-                                vectors)
+from loadstar.operators import (alerts, audit, control, drift, history, key_reports, merge, models, profile, retrieval,
+                                targets, typed, vectors)
 from loadstar.plans import runner
 from loadstar.session import materialize, new_work_dir
 from loadstar.sinks.staged_merge import staged_upsert
@@ -141,6 +141,14 @@ def reject_rate_by_source(spark, tables_dir):
     return audit.reject_rate_by_source(table(spark, tables_dir, "audit_runs"))
 
 
+def outage_alerts(spark, tables_dir, send=lambda alert: None):
+    """One row per outage of a load; each outage and recovery is handed to ``send`` once."""
+    wh = Warehouse(spark, new_work_dir(spark, "outage_alerts"))
+    found = materialize(alerts.outages(table(spark, tables_dir, "audit_runs")))
+    alerts.send_alerts(wh, found, send)
+    return found
+
+
 def stale_active_sources(spark, tables_dir):
     """Active configs whose last successful run is missing or older than a week before the as-of time."""
     return audit.stale_active_sources(table(spark, tables_dir, "load_configs"), table(spark, tables_dir, "audit_runs"))
@@ -329,6 +337,11 @@ def column_profile(spark, tables_dir):
     return profile.column_profile(landing(spark, tables_dir))
 
 
+def feed_value_drift(spark, tables_dir):
+    """How the values of each feed's columns change from one file to the next."""
+    return profile.feed_value_drift(table(spark, tables_dir, "load_configs"), landing(spark, tables_dir))
+
+
 def csv_schema(spark, tables_dir):
     """Each readable file's columns with a dtype-style label inferred from the values."""
     return landing_source.csv_schema(landing(spark, tables_dir))
@@ -417,6 +430,19 @@ def customer_history(spark, tables_dir):
     return spark.read.parquet(path)
 
 
+def order_customer_state(spark, tables_dir):
+    """Each order with its customer's data as they stood when the order was placed."""
+    return history.with_customer_state(table(spark, tables_dir, "src_orders"), customer_history(spark, tables_dir))
+
+
+def customers_typed(spark, tables_dir):
+    """The customer target with real types; values that don't convert go to a quarantine table."""
+    wh = Warehouse(spark, new_work_dir(spark, "customers_typed"))
+    customers = table(spark, tables_dir, "target_customers")
+    wh.append("unconverted_values", typed.unconverted_values(customers))
+    return spark.read.parquet(wh.replace("customers_typed", typed.customers_typed(customers)))
+
+
 def text_projection(spark, tables_dir):
     """The relational orders table as all-text columns with lower-case names."""
     return project_text(table(spark, tables_dir, "src_orders"))
@@ -479,6 +505,12 @@ def load_mysql_source(spark, tables_dir, config_id: int = 2):
     return out if out is not None else project_text(table(spark, tables_dir, "src_orders")).limit(0)
 
 
+def incremental_orders_load(spark, tables_dir, config_id: int = 2):
+    """Load only the orders that changed since the config's last successful run; return what was loaded."""
+    env = environment(spark, tables_dir, "incremental_orders_load")
+    return runner.load_changed(env, table(spark, tables_dir, "load_configs"), config_id)
+
+
 def create_target(spark, tables_dir, config_id: int = 2):
     """Create a config's text-only target if absent and describe its columns."""
     env = environment(spark, tables_dir, "create_target")

@@ -7,7 +7,7 @@ names and states what the query of the same name returns.
 from __future__ import annotations
 
 from loadstar.functions import text
-from loadstar.operators import audit, control, drift, retrieval, targets, vectors
+from loadstar.operators import alerts, audit, control, drift, retrieval, targets, typed, vectors
 from loadstar.sources import relational
 
 ORACLE_SQL: dict[str, str] = {
@@ -24,6 +24,8 @@ ORACLE_SQL: dict[str, str] = {
     "stale_active_sources": audit.STALE_ACTIVE_SOURCES_SQL,
     "load_throughput": audit.LOAD_THROUGHPUT_SQL,
     "reject_rate_by_source": audit.REJECT_RATE_BY_SOURCE_SQL,
+    "outage_alerts": alerts.OUTAGE_ALERTS_SQL,
+    "customers_typed": typed.CUSTOMERS_TYPED_SQL,
     "config_list": control.CONFIG_LIST_SQL,
     "config_count": control.CONFIG_COUNT_SQL,
     "active_configs": control.ACTIVE_CONFIGS_SQL,

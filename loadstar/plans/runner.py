@@ -26,9 +26,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -112,6 +112,8 @@ class _Config:
     insert_count: int = 0
     update_count: int = 0
     reject_count: int = 0
+    #: Set once the run's rejects are stored, so that a second attempt doesn't repeat them.
+    rejects_stored: bool = False
     start: dt.datetime | None = None
     end: dt.datetime | None = None
     run_id: str = field(default_factory=lambda: f"run-{uuid.uuid4().hex}")
@@ -257,12 +259,15 @@ def _load_segment(env: LoadEnvironment, target: str, segment: list[_Config], nam
              + F.count_if(F.col("accepted") & ~landed)).alias("acc"),
             (F.count_distinct(F.when(~F.col("accepted") & landed, F.col("record_no")))
              + F.count_if(~F.col("accepted") & ~landed)).alias("rej")).collect()}
-        run_ids = env.spark.createDataFrame([(c.order, c.run_id, int(c.row["id"])) for c in segment],
+        unstored = [c for c in segment if not c.rejects_stored]
+        run_ids = env.spark.createDataFrame([(c.order, c.run_id, int(c.row["id"])) for c in unstored],
                                             "_order int, run_id string, config_id bigint")
         rejects = (changes.filter(~F.col("accepted")).join(run_ids, "_order")
                    .select("run_id", "config_id", "file_path", "record_no", "reject_reason", "record")
                    .dropDuplicates(["run_id", "file_path", "record_no", "record"]))
         env.warehouse.append(REJECTS, rejects)
+        for cfg in unstored:
+            cfg.rejects_stored = True
         # Last, so that a load that fails anywhere leaves its target as it was.
         env.warehouse.replace(target, merged.select(*columns))
     finally:
@@ -417,6 +422,29 @@ def load_one(env: LoadEnvironment, configs: DataFrame, config_id: int) -> tuple[
     return outcome, target
 
 
+def load_changed(env: LoadEnvironment, configs: DataFrame, config_id: int,
+                 changed_at: Sequence[str] = ("placed_at", "updated_at")) -> DataFrame:
+    """Load only the rows of a relational config's source that changed since its last successful run; return them.
+
+    A row changed at the latest of its ``changed_at`` times; rows without any are always
+    loaded, and so is every row if no run succeeded.  The load itself is an
+    ordinary run: gated, upserted in one replacement, and audited with the start time
+    from which the next one continues.  A failed load has no rows.
+    """
+    row = configs.filter(F.col("id") == config_id).collect()[0]
+    source = env.sources.read(row["source_database"], row["source_table"])
+    since = env.warehouse.read(AUDIT).filter((F.col("config_id") == config_id) & (F.col("status") == "SUCCESS")).agg(
+        F.max("pipeline_start")).first()[0]
+    if since is not None:
+        changed = F.greatest(*changed_at)
+        source = source.filter(changed.isNull() | (changed >= ntz_literal(since)))
+    changes = SourceCatalog()
+    changes.register(row["source_database"], row["source_table"], lambda: source)
+    outcome, _ = load_one(replace(env, sources=changes), configs, config_id)
+    loaded = outcome.first()["status"] == "SUCCESS"
+    return text_projection(source if loaded else source.limit(0))
+
+
 def create_target(env: LoadEnvironment, configs: DataFrame, config_id: int) -> DataFrame:
     """Create a config's text-only target if absent (source columns, all string); describe it.
 

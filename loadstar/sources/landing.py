@@ -26,10 +26,15 @@ class CsvReadError(ValueError):
     """A landed file cannot be read: empty path, unknown file or bad header."""
 
 
-# Largest number of landed files whose header table is broadcast to the record
-# scan (a few hundred bytes per file); above it the join shuffles by file path
-# and adaptive execution splits a hot file's partition.
-BROADCAST_FILES_LIMIT = 500_000
+# Most bytes of paths and headers that are broadcast to the record scan; above it
+# the join shuffles by file path and adaptive execution splits a hot file's partition.
+BROADCAST_BYTES = 100_000_000
+
+
+def headers_fit(files: DataFrame) -> bool:
+    """Whether the per-file header table is small enough to broadcast."""
+    size = F.octet_length("file_path") + F.coalesce(F.octet_length("header"), F.lit(0))
+    return (files.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES
 
 
 @dataclass(frozen=True)
@@ -40,10 +45,8 @@ class Landing:
 
     @functools.cached_property
     def broadcast_headers(self) -> bool:
-        """Whether the per-file header table is small enough to broadcast (counted once)."""
-        if self.small is not None:
-            return self.small
-        return self.files.count() <= BROADCAST_FILES_LIMIT
+        """Whether the per-file header table is small enough to broadcast (measured once)."""
+        return headers_fit(self.files) if self.small is None else self.small
 
 
 def restrict(landing: Landing, paths: DataFrame) -> Landing:
@@ -120,7 +123,7 @@ def split_records(records: DataFrame, files: DataFrame, broadcast: bool | None =
     """
     headers = readable_files(files).select("file_path", "names", "n_header")
     if broadcast is None:
-        broadcast = files.count() <= BROADCAST_FILES_LIMIT
+        broadcast = headers_fit(files)
     if broadcast:
         headers = F.broadcast(headers)
     # Split before the join so the long-record test reads the split array and

@@ -90,3 +90,22 @@ def test_replay_counts_are_sequential(spark, sf001):
     for r in rows:
         total[r["source_table"]] = total.get(r["source_table"], 0) + r["insert_count"]
         assert r["n_target_rows"] == total[r["source_table"]]
+
+
+def test_a_second_attempt_stores_no_reject_twice(spark, scratch, monkeypatch):
+    # Made-up files: the joint write of both fails, so each is loaded again on its own.
+    t0 = dt.datetime(2026, 1, 1)
+    env = _env(spark, scratch, [("a", "id,v", t0), ("b", "id,v", t0)], [("a", 1, ",x"), ("a", 2, "1,y"), ("b", 1, ",z")], [
+        ("CSV", "none", "id", 1, "int64", "ADD", None, None, 1, t0)])
+    configs = spark.createDataFrame([(i, "CSV", None, None, path, path, "POSTGRES", None, None, "t", "id", "FULL", True)
+                                     for i, path in enumerate("ab", 1)], CONFIG_SCHEMA)
+    replace, failures = Warehouse.replace, ["once"]
+
+    def unsteady(warehouse, name, df):
+        if name.endswith(".t") and failures:
+            raise OSError(failures.pop())
+        return replace(warehouse, name, df)
+
+    monkeypatch.setattr(Warehouse, "replace", unsteady)
+    assert [r["status"] for r in runner.run_loads(env, configs).collect()] == ["SUCCESS"] * 2
+    assert sorted(r.file_path for r in env.warehouse.read(runner.REJECTS).collect()) == ["a", "b"]
