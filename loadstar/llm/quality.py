@@ -81,17 +81,12 @@ def sampled_features(documents: DataFrame, labels: DataFrame, sample_rows: int)
                        lambda texts: ((text_features(text).tobytes(),) for text in texts)).toLocalIterator()
 
 
-def class_prior(labels: DataFrame) -> float:
-    """Estimated share of good texts: that of the labelled rows open to learning."""
-    share = labels.where(~held_out(F.col("doc_id"))).agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
-    return 1.0 if share is None else share
-
-
 def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityModel:
     """Minimise the non-negative risk of a logistic model by Adam steps.
 
     Where the estimated risk on bad texts falls below zero, the step goes against
-    it instead, which stops the model from calling all unlabelled text bad.
+    it instead, which stops the model from calling all unlabelled text bad.  The fewer
+    good texts there are, the smaller the weights are kept.
     """
     mean, scale = unlabelled.mean(0), unlabelled.std(0) + 1e-3
     good, unlabelled = (np.c_[np.clip((x - mean) / scale, -8, 8), np.ones(len(x))] for x in (good, unlabelled))
@@ -103,17 +98,33 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityModel:
         push = on_unlabelled @ unlabelled / len(unlabelled) - prior * on_good @ good / len(good)
         bad_risk = (-np.log1p(-np.minimum(on_unlabelled, 1 - 1e-9)).mean()
                     + prior * np.log1p(-np.minimum(on_good, 1 - 1e-9)).mean())
-        gradient = (pull + push if bad_risk >= 0 else -push) + 1e-4 * weights
+        gradient = (pull + push if bad_risk >= 0 else -push) + (1e-4 + 0.1 / len(good)) * weights
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient ** 2
         weights = weights - 0.02 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
     return QualityModel(mean, scale, weights)
 
 
+def class_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Estimated share of good texts among the unlabelled ones, from how both are ranked.
+
+    Above any score stand at least the good ones among the unlabelled: their share there,
+    divided by that of trusted texts, is never below the prior and comes closest to it
+    where bad texts are rarest.  As the least of many estimates comes out too low, half a
+    standard error is added to each.
+    """
+    ranking = fit(good, unlabelled, 0.5)
+    trusted, others = np.sort(ranking.scores(good)), np.sort(ranking.scores(unlabelled))
+    limits = np.quantile(trusted, np.linspace(0, 0.5, 51))
+    above = [1 - np.searchsorted(scores, limits) / len(scores) for scores in (trusted, others)]
+    error = sum(np.sqrt(share * (1 - share) / len(scores)) for share, scores in zip(above, (trusted, others)))
+    return float(min(1.0, ((above[1] + error / 2) / above[0]).min()))
+
+
 def train_quality_model(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Fit the model on about ``sample_rows`` documents and ``TRUSTED_ROWS`` trusted ones.
 
-    Uses the good labels of documents outside the held-out fold; the texts drawn from
-    all documents count as unlabelled.  Conflicting labels of a document aren't trusted.  Without
+    Uses only the good labels of documents outside the held-out fold; the texts drawn from
+    all documents count as unlabelled, and the share of good ones among them is estimated.  Conflicting labels of a document aren't trusted.  Without
     any trusted text every score is 1: nothing speaks against a document.
     """
     rows = list(sampled_features(documents, labels, sample_rows))
@@ -123,7 +134,8 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, sample_rows: in
         return QualityModel(np.zeros(width), np.ones(width), np.append(np.zeros(width), 30.0))
     features = np.array([np.frombuffer(row[2]) for row in rows])
     drawn = np.array([row[1] for row in rows], bool)
-    return fit(features[trusted], features[drawn] if drawn.any() else features, class_prior(labels))
+    good, unlabelled = features[trusted], features[drawn] if drawn.any() else features
+    return fit(good, unlabelled, class_prior(good, unlabelled))
 
 
 def score_quality(documents: DataFrame, model: QualityModel, keep: list[str]) -> DataFrame:

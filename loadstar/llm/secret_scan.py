@@ -9,8 +9,7 @@ DataFrame functions only.
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,8 +41,8 @@ SIZES = {"one-case": 26, "hex": 16, "base32": 32, "letters": 54, "base64": 64}
 #: Share of words among the strings called random, at most.
 FALSE_DISCOVERIES = 0.05
 CUTS = [0.001, 0.01, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5]
-#: Groups with fewer distinct strings tell too little about their words and take the default cut.
-LEAST_DISTINCT, DEFAULT_CUT = 50, 0.05
+#: The cut of a group without strings, and how many of its own strings weigh as much as that.
+DEFAULT_CUT, DEFAULT_WEIGHT = 0.05, 50
 
 
 def bound(value: Column, use) -> Column:
@@ -143,31 +142,34 @@ def tested_runs(text: Column, known: Column) -> Column:
     return F.transform(runs, tested)
 
 
-def cuts_by_group(scanned: DataFrame) -> dict[str, float]:
-    """Least chance at which a run counts as random, per encoding and length band.
+def cut_by_counts(distinct: int, above: list[int]) -> float:
+    """Least chance at which a run of a group counts as random, from its strings at or above each of ``CUTS``.
 
     Random strings spread their chances evenly over 0 to 1, words crowd near 0.  So the
     strings above one half tell how many random ones there are, and the rest above a cut
-    are words.  A cut is too low if they exceed ``FALSE_DISCOVERIES`` by more than two
-    standard errors.  Each distinct string counts once: copies of a text are no further
-    evidence.  There are few encodings and a length band per power of two: some dozens of
-    rows at most.
+    are words.  The cut rises as long as these exceed ``FALSE_DISCOVERIES`` by more than
+    two standard errors, in full from four on.  The group's strings then
+    weigh against the default cut, so one string more never moves the cut by much.
+    """
+    counts, cuts = np.array(above, float), np.array(CUTS)
+    excess = counts - 2 * counts[-1] * (1 - cuts) - FALSE_DISCOVERIES * counts
+    too_low = np.clip(excess / (2 * np.sqrt(counts + 1)) - 1, 0, 1)
+    # A step counts at least as much as those above it.
+    too_low = np.maximum.accumulate(too_low[::-1])[::-1]
+    own = cuts[0] + (np.diff(cuts) * too_low[:-1]).sum()
+    return float((DEFAULT_WEIGHT * DEFAULT_CUT + distinct * own) / (DEFAULT_WEIGHT + distinct))
+
+
+def cuts_by_group(scanned: DataFrame) -> dict[str, float]:
+    """The cut of each encoding and length band.
+
+    Each distinct string counts once: copies of a text are no further evidence.  There are
+    few encodings and a length band per power of two: some dozens of rows at most.
     """
     runs = scanned.select(F.explode("_runs").alias("run")).select("run.group", "run.value", "run.chance").distinct()
     counts = runs.groupBy("group").agg(F.count("*").alias("distinct"), *[
         F.count(F.when(F.col("chance") >= cut, 1)).alias(str(i)) for i, cut in enumerate(CUTS)])
-    chosen = {}
-    for row in counts.collect():
-        if row["distinct"] < LEAST_DISTINCT:
-            chosen[row["group"]] = DEFAULT_CUT
-            continue
-        random = 2 * row[str(len(CUTS) - 1)]
-        for i, cut in enumerate(CUTS):
-            above = row[str(i)]
-            if above - random * (1 - cut) <= FALSE_DISCOVERIES * above + 2 * math.sqrt(above):
-                chosen[row["group"]] = cut
-                break
-    return chosen
+    return {row["group"]: cut_by_counts(row["distinct"], list(row[2:])) for row in counts.collect()}
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:

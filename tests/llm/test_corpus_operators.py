@@ -131,7 +131,7 @@ def test_components_of_a_long_chain(spark):
 
 def test_quality_on_held_out_labels(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
-    scored = quality.score_quality(docs, quality.train_quality_model(docs, labels), ["doc_id"]).join(labels, "doc_id")
+    scored = quality.score_quality(docs, quality.train_quality_model(docs, labels.where("quality = 1")), ["doc_id"]).join(labels, "doc_id")
     fold = scored.where(quality.held_out(F.col("doc_id"))).collect()
     assert len(fold) > 50 and np.mean([r.predicted == r.quality for r in fold]) > 0.95
     nothing = quality.train_quality_model(docs.limit(0), labels.limit(0))
