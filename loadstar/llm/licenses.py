@@ -33,13 +33,19 @@ NOTICES = {
     "mozilla public license": "mpl",
     "redistribution and use in source and binary forms": "bsd",
     "creative commons attribution": "cc-by",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution share alike": "cc-by-sa",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noderivs": "cc-by-nd",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution non commercial": "cc-by-nc",
     "released into the public domain": "public-domain",
     "all rights reserved": "all-rights-reserved",
 }
 TAG = "spdx license identifier"
 #: Label and freedom of reuse (1: any use, 0: none) by the start of a licence identifier, longest first.
 FREEDOM = {
-    "cc-by-nc": 0.2, "cc-by-sa": 0.6, "cc-by": 0.9, "cc0": 1.0, "public-domain": 1.0, "unlicense": 1.0,
+    "cc-by-nc": 0.2, "cc-by-nd": 0.3, "cc-by-sa": 0.6, "cc-by": 0.9, "cc0": 1.0, "public-domain": 1.0, "unlicense": 1.0,
     "apache-2": 0.9, "mit": 0.9, "bsd": 0.9, "isc": 0.9, "zlib": 0.9, "mpl": 0.7, "epl": 0.7, "lgpl": 0.6,
     "agpl": 0.3, "gpl-2": 0.4, "gpl-3": 0.4, "gpl": 0.4, "all-rights-reserved": 0.0,
 }
@@ -49,6 +55,10 @@ PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 WORD_BYTES = bytes(b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 EXPRESSION = re.compile(r"spdx-license-identifier:[ \t]*([a-z0-9.+\-() \t]*)")
 TOKEN = re.compile(r"[()]|[a-z0-9.+\-]+")
+#: Where running text goes on after an expression with a word that also joins licences.
+PROSE = re.compile(r"\b(?:and|or|with)\s+(?:the|an|this|that|these|those|all|any|other|its|is|are|see|in|to|for|you|your)\b.*")
+#: Notices that a more exact one of the same family replaces.
+FAMILIES = {"gpl": {"gpl-2", "gpl-3"}, "cc-by": {"cc-by-sa", "cc-by-nd", "cc-by-nc"}}
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -110,7 +120,8 @@ def parse(text: str) -> list[str] | None:
 
 def license_label(identifier: str) -> tuple[str, float]:
     """Label and freedom of one licence identifier; unknown ones keep their own name."""
-    return next(((name, free) for name, free in FREEDOM.items() if identifier.startswith(name)),
+    return next(((name, free) for name, free in FREEDOM.items()
+                 if identifier.startswith(name) and not identifier[len(name):len(name) + 1].isalnum()),
                 (identifier, UNKNOWN_FREEDOM))
 
 
@@ -160,11 +171,10 @@ def scan(text: str | None) -> tuple:
             base.add(label)
         labels.add(label)
         grants.append(FREEDOM[label])
-    if labels & {"gpl-2", "gpl-3"}:
-        labels.discard("gpl")
+    labels -= {general for general, exact in FAMILIES.items() if labels & exact}
     if tagged:
         for expression in EXPRESSION.findall(text.lower()):
-            postfix = parse(expression)
+            postfix = parse(PROSE.sub("", expression))
             named, freedom = evaluate(postfix) if postfix else ({"unreadable-expression"}, 0.0)
             labels |= named
             grants.append(freedom)

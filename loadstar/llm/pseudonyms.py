@@ -1,6 +1,6 @@
 """Replaces personal data by pseudonyms of the same format.
 
-Card numbers, phone numbers, dates, IPv4 addresses and e-mail names are validated,
+Card, account, social security and phone numbers, dates, IP addresses and e-mail names are validated,
 read as a number within all values of their format, and permuted there by a keyed
 Feistel network.  Equal values get equal pseudonyms in every document, different ones
 different pseudonyms, and the key's holder can reverse them.
@@ -8,9 +8,12 @@ different pseudonyms, and the key's holder can reverse them.
 
 from __future__ import annotations
 
+import calendar
 import re
+from collections.abc import Callable
 from datetime import date, timedelta
 from hashlib import blake2b
+from ipaddress import AddressValueError, IPv6Address
 
 from pyspark.sql import DataFrame
 
@@ -18,10 +21,15 @@ from loadstar.llm.text_rows import add_columns
 
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
+MONTHS = list(calendar.month_name)
 #: What may be personal, by kind; matches are validated before they are replaced.
 PERSONAL = re.compile(
     r"(?P<email>(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._+-]*(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+))"
-    r"|(?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))"
+    r"|(?P<iban>(?<![\w-])[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,4})?)(?![\w-]))"
+    r"|(?P<ipv6>(?<![\w:.])(?:[0-9A-Fa-f]{1,4}:|::)[0-9A-Fa-f:]{3,}[0-9A-Fa-f](?![\w:]))"
+    r"|(?P<ip>(?<![\w.])(?<![Vv]ersion )\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))"
+    r"|(?P<ssn>(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-]))"
+    r"|(?P<written>(?<!\w)(?:" + "|".join(MONTHS[1:]) + r") \d{1,2}, \d{4}(?!\w))"
     r"|(?P<phone>(?<![\w+])(?:\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
     r"|(?:\+|00(?=[1-9]))\d{1,3}[ .-]?(?:\(\d{2,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3})(?!\d)"
     r"|(?<![\w+./-])(?:(?:1[ .-])?(?:\([2-9]\d{2}\)[ .-]?|[2-9]\d{2}[ .-])\d{3}[ .-]\d{4}"
@@ -32,7 +40,7 @@ PERSONAL = re.compile(
 BEFORE_YEAR = re.compile(r"((?:[^0-9]*[0-9]){10,}) (?:19|20)[0-9]{2}")
 #: Groups of digits as on cards.
 CARD_GROUPS = re.compile(r"[0-9]{4,}(?:[ -][0-9]{3,})*")
-HINT = re.compile(r"@|[0-9].?[0-9]")
+HINT = re.compile(r"@|[0-9].?[0-9]|[0-9A-Fa-f]:[0-9A-Fa-f:]|::")
 
 
 def permute(value: int, size: int, key: bytes) -> int:
@@ -111,6 +119,55 @@ def day(found: str, key: bytes) -> str | None:
     return None
 
 
+def written_day(found: str, key: bytes) -> str | None:
+    """Another date as in ``March 3, 1980``, the same as for its other spellings."""
+    month, number, year = found.replace(",", "").split()
+    other = day(f"{year}-{MONTHS.index(month):02}-{number:0>2}", key)
+    return other and f"{MONTHS[int(other[5:7])]} {int(other[8:])}, {other[:4]}"
+
+
+def walk(value: int, size: int, key: bytes, valid: Callable[[int], bool]) -> int:
+    """A keyed permutation of the ``valid`` values below ``size``: others are permuted again."""
+    value = permute(value, size, key)
+    while not valid(value):
+        value = permute(value, size, key)
+    return value
+
+
+def valid_ssn(number: int) -> bool:
+    """Whether nine digits can be a social security number."""
+    area, group, serial = number // 10 ** 6, number // 10 ** 4 % 100, number % 10 ** 4
+    return 0 < area < 900 and area != 666 and group > 0 and serial > 0
+
+
+def ssn(found: str, key: bytes) -> str | None:
+    """Another social security number; None for one that can't be."""
+    number = int(found.replace("-", ""))
+    return with_digits(found, f"{walk(number, 10 ** 9, key, valid_ssn):09}") if valid_ssn(number) else None
+
+
+def account_check(country: str, account: str) -> str:
+    """The two check digits of an international account number."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in account + country + '00')) % 97:02}"
+
+
+def iban(found: str, key: bytes) -> str | None:
+    """Another account number of the same country, form and bank letters; None if the check digits are wrong."""
+    plain = found.replace(" ", "")
+    if account_check(plain[:2], plain[4:]) != plain[2:4]:
+        return None
+    account = with_digits(plain[4:], other_digits(re.sub("[^0-9]", "", plain[4:]), key))
+    return with_digits(found, re.sub("[^0-9]", "", account_check(plain[:2], account) + account))
+
+
+def ipv6(found: str, key: bytes) -> str | None:
+    """Another IPv6 address, in its short form; None for what is none."""
+    try:
+        return str(IPv6Address(permute(int(IPv6Address(found)), 1 << 128, key)))
+    except AddressValueError:
+        return None
+
+
 def ip(found: str, key: bytes) -> str | None:
     """Another IPv4 address; None if a part exceeds 255."""
     parts = list(map(int, found.split(".")))
@@ -135,7 +192,8 @@ def email(found: str, key: bytes) -> str:
     return "".join(reversed(other))
 
 
-PSEUDONYMS = {"card": card, "phone": phone, "date": day, "ip": ip, "email": email}
+PSEUDONYMS = {"card": card, "phone": phone, "date": day, "written": written_day, "ip": ip, "ipv6": ipv6, "email": email,
+              "ssn": ssn, "iban": iban}
 
 
 def readings(kind: str, found: str, again: bool) -> list[str]:

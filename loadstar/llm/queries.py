@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,8 @@ from loadstar.llm import (boilerplate, byte_bpe, cell_clusters, chat, decontamin
 from loadstar.llm.text_rows import read_table
 from loadstar.llm.vector_blocks import stored
 
-#: Setting that holds the key of pseudonyms, and the key for trials.  Anyone can reverse pseudonyms made with the latter.
-PSEUDONYM_KEY, TRIAL_KEY = "loadstar.pseudonyms.key", "loadstar trial key"
+#: Setting that holds the key of pseudonyms.
+PSEUDONYM_KEY = "loadstar.pseudonyms.key"
 
 
 def tokenizer_file(name: str) -> str:
@@ -71,8 +72,12 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with its personal data replaced by linked pseudonyms."""
-    key = spark.conf.get(PSEUDONYM_KEY, TRIAL_KEY)
+    """Every document with its personal data replaced by linked pseudonyms.
+
+    Without a key in the settings a secret one is drawn: the pseudonyms then stay linked
+    within this result only, and nobody can reverse them.
+    """
+    key = spark.conf.get(PSEUDONYM_KEY, None) or secrets.token_hex(32)
     return pseudonyms.replace_personal_data(read_table(spark, tables_dir, "documents"), key.encode(), ["doc_id"])
 
 

@@ -59,6 +59,18 @@ def test_licences_in_running_text():
     assert labels_and_score("GNU General Public License, version 3") == ("gpl-3", 0.4)
 
 
+def test_licences_that_look_alike():
+    def labels_and_score(text):
+        return licenses.scan(text)[-2:]
+
+    tag = "SPDX-License-Identifier: "
+    assert labels_and_score("Creative Commons Attribution-NonCommercial 4.0") == ("cc-by-nc", 0.2)
+    assert labels_and_score("Creative Commons Attribution 4.0") == ("cc-by", 0.9)
+    assert labels_and_score(f"{tag}CC-BY-ND-4.0") == ("cc-by-nd", 0.3)
+    assert labels_and_score(f"{tag}MITNFA") == ("mitnfa", 0.1) and labels_and_score(f"{tag}MIT-0") == ("mit", 0.9)
+    assert labels_and_score(f"{tag}Apache-2.0 and the rest") == ("apache-2", 0.9)
+
+
 def test_boilerplate_goes_where_a_page_has_more_to_say(spark):
     own = "a long line that only this page has, with much more to say than the others"
     rows = [(i, f"{own} {i}\nshared line\n\nend {i}", "en", f"site{i % 12}", 0) for i in range(24)]
@@ -277,6 +289,25 @@ def test_pseudonyms_keep_format_and_links():
         assert pseudonyms.pseudonymise(same, key) == (same, 0)
 
 
+def test_pseudonyms_of_other_numbers():
+    key = b"a key for the test"
+
+    def changed(text):
+        return pseudonyms.pseudonymise(text, key)[0]
+
+    spaced, plain = changed("to GB82 WEST 1234 5698 7654 32 now"), changed("GB82WEST12345698765432")
+    assert spaced.replace(" ", "") == f"to{plain}now" and plain != "GB82WEST12345698765432" and plain[4:8] == "WEST"
+    assert pseudonyms.account_check(plain[:2], plain[4:]) == plain[2:4]
+    assert re.fullmatch(r"\d{3}-\d\d-\d{4}", changed("123-45-6789")) and changed("123-45-6789") != "123-45-6789"
+    month, number, year = re.fullmatch(r"born (\w+) (\d+), (\d{4})\.", changed("born March 3, 1980.")).groups()
+    assert changed("1980-03-03") == f"{year}-{pseudonyms.MONTHS.index(month):02}-{int(number):02}"
+    assert changed("2001:db8::ff00:42:8329") != "2001:db8::ff00:42:8329" and ":" in changed("2001:db8::ff00:42:8329")
+    for same in ("000-12-3456", "GB83 WEST 1234 5698 7654 32", "version 4.10.2.1", "at 12:30:45", "std::vector", "May 40, 2001"):
+        assert changed(same) == same
+    numbers = [n for n in range(1000000, 1200000, 7919) if pseudonyms.valid_ssn(n)]
+    assert len({pseudonyms.walk(n, 10 ** 9, key, pseudonyms.valid_ssn) for n in numbers}) == len(numbers)
+
+
 def test_pseudonyms_in_common_forms():
     key = b"test"
 
