@@ -4,7 +4,7 @@ The items form a small BM25 inverted index.  Every passage of every training tex
 a query against it, answered by block-max WAND: postings are skipped wherever the
 upper bounds of their blocks can't reach the threshold, and every item above the
 threshold is retrieved.  A retrieved item counts as leaked if the passage holds both
-its question and its answer.
+its question and its answer, word for word or with a few words changed.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from loadstar.llm.text_rows import add_columns
 
 #: Share of an item's BM25 weight that a passage must cover to retrieve it.
 THRESHOLD = 0.7
-#: Words in a shingle, and the share of a part's shingles that a passage must hold.
+#: Words in a shingle, and the share of a part's shingles, or of its words in order, that a passage must hold.
 SHINGLE_WORDS = 5
 OVERLAP = 0.8
 POSTINGS_BLOCK = 64
@@ -49,6 +49,19 @@ def shingles(words: list[bytes]) -> set[tuple[bytes, ...]]:
     return {tuple(words[i:i + SHINGLE_WORDS]) for i in range(max(1, len(words) - SHINGLE_WORDS + 1))} if words else set()
 
 
+def fewest_changes(part: list[bytes], passage: list[bytes]) -> int:
+    """Least number of words to replace, leave out or add for ``part`` to stand somewhere in ``passage``."""
+    numbers = {word: i for i, word in enumerate(part)}
+    given = np.array([numbers.get(word, -1) for word in passage])
+    steps = np.arange(len(passage) + 1)
+    row = np.zeros(len(passage) + 1, "i8")
+    for word in part:
+        replaced = np.minimum(row[1:] + 1, row[:-1] + (given != numbers[word]))
+        # Words added to the part cost one each: a running minimum along the passage.
+        row = np.minimum.accumulate(np.concatenate([[row[0] + 1], replaced]) - steps) + steps
+    return int(row.min())
+
+
 class ItemIndex:
     """BM25 postings of items, each item's weights scaled to a sum of 1."""
 
@@ -65,7 +78,7 @@ class ItemIndex:
         weight = rarity[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[item] / max(1, lengths.mean() if texts else 1)))
         self.weight = weight / np.bincount(item, weight, len(texts))[item]
         self.item, self.start = item, np.concatenate([[0], np.cumsum(found_in)])
-        self.parts = [[shingles(part) for part in question_and_answer(text)] for _, text in self.items]
+        self.parts = [question_and_answer(text) for _, text in self.items]
         self._bound_blocks()
         self._set_frequent_terms_apart(term, found_in)
 
@@ -171,11 +184,12 @@ class ItemIndex:
         return sorted(found)
 
     @staticmethod
-    def _overlaps(part: set[tuple[bytes, ...]], present: set[tuple[bytes, ...]], passage: list[bytes]) -> bool:
-        """Whether enough of a part's shingles stand in the passage."""
-        if len(part) == 1 and len(next(iter(part))) < SHINGLE_WORDS:
-            return b" " + b" ".join(next(iter(part))) + b" " in b" " + b" ".join(passage) + b" "
-        return len(part & present) >= OVERLAP * len(part)
+    def _overlaps(part: list[bytes], present: set[tuple[bytes, ...]], passage: list[bytes]) -> bool:
+        """Whether enough of a part stands in the passage: of its shingles, or of its words in order."""
+        own = shingles(part)
+        if len(part) >= SHINGLE_WORDS and len(own & present) >= OVERLAP * len(own):
+            return True
+        return fewest_changes(part, passage) <= (1 - OVERLAP) * len(part) + 1e-9
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, keep: list[str]) -> DataFrame:

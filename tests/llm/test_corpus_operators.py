@@ -202,6 +202,22 @@ def test_block_max_wand_equals_full_scores(monkeypatch):
             assert sorted(index.retrieve(words)) == np.flatnonzero(scores >= threshold - 1e-9).tolist()
 
 
+def test_one_changed_word_hides_no_leak():
+    random.seed(12)
+    for length in (5, 10, 20, 28, 60):
+        question, answer = (random.sample(WORDS, k=size) for size in (length, 3))
+        index = decontamination.ItemIndex([(7, f"{' '.join(question)}?\n{' '.join(answer)}."), (8, "some other item of words")])
+        noise = " ".join(random.choices(WORDS, k=300))
+        for changed in ([], ["changed"], ["two", "words"]):
+            middle = length // 2
+            said = " ".join(question[:middle] + changed + question[middle + len(changed):])
+            leaks = len(changed) <= length / 5
+            assert index.leaked(f"{noise} {said} {' '.join(answer)} {noise}") == [7] * leaks
+        assert index.leaked(f"{noise} {' '.join(question)} {noise}") == []
+    assert decontamination.fewest_changes(list("abcdef"), list("xxabdexf")) == 2
+    assert decontamination.fewest_changes(list("ab"), []) == 2
+
+
 def test_leaks_need_question_and_answer(spark):
     random.seed(5)
     question, answer, other = (" ".join(random.choices(WORDS, k=20)) for _ in range(3))
