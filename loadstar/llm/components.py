@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from loadstar.session import checkpoint_root
 
+#: A node with over one in so many links is a hub, so there are at most twice as many hubs.
+HUBS = 1000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (columns a, b): the smallest node reachable.
@@ -15,8 +18,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     are linked to its smallest neighbour, then its smaller neighbours are.  Both
     keep the components and turn each into a star around its smallest node in a
     number of rounds that grows with the logarithm of its size.  Minima combine
-    before the shuffle, so a node with very many links is no burden.  Each round
-    is checkpointed, which cuts the lineage and outlives lost executors.
+    before the shuffle, and the links of a hub are relinked where they lie, so no
+    task gathers them.  Each round is checkpointed, which cuts the lineage and
+    outlives lost executors.
     """
     checkpoint_root(links.sparkSession)
     edges = (links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
@@ -25,19 +29,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     while (state := fingerprint(edges)) != before:
         before = state
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        edges = relinked(both, both.where("b > a")).distinct()
+        edges = relinked(both, both.where("b > a"), state[0]).distinct()
         own = edges.groupBy("a").agg(F.min("b").alias("b"))
-        edges = relinked(edges, edges).union(own).distinct().checkpoint()
+        edges = relinked(edges, edges, state[0]).union(own).distinct().checkpoint()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 
 
-def relinked(neighbours: DataFrame, moved: DataFrame) -> DataFrame:
-    """Link the ``moved`` neighbours of each node to the smallest among the node and its neighbours."""
-    smallest = neighbours.groupBy("a").agg(F.min("b").alias("least")).select(
-        F.col("a").alias("node"), F.least("a", "least").alias("least"))
-    return (moved.join(smallest, moved["a"] == smallest["node"])
-            .select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b"))
+def relinked(neighbours: DataFrame, moved: DataFrame, links: int) -> DataFrame:
+    """Link the ``moved`` neighbours of each node to the smallest among the node and its neighbours.
+
+    ``links`` is the number of links in all.  The few hubs are broadcast.
+    """
+    smallest = neighbours.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("n")).select(
+        F.col("a").alias("node"), F.least("a", "least").alias("least"), (F.col("n") > links / HUBS).alias("hub"))
+    hubs, others = smallest.where("hub"), smallest.where("not hub")
+    at_hubs = moved.join(F.broadcast(hubs), moved["a"] == hubs["node"], "left")
+    elsewhere = at_hubs.where("node is null").select("a", "b")
+    return (at_hubs.where("node is not null").select("b", "least")
+            .union(elsewhere.join(others, elsewhere["a"] == others["node"]).select("b", "least"))
+            .toDF("a", "b").where("a != b"))
 
 
 def fingerprint(edges: DataFrame) -> tuple:
