@@ -9,11 +9,8 @@ text; the second half is matched inside the group.
 Candidates never leave a task as pairs.  Each group passes on, per text, one link to
 a text of its family (texts connected by candidate pairs).  Families are then
 compared on full shingle sets, and again one link per text and block leaves the task.
-
-A group larger than a block is cut into blocks twice, by two hashes: texts with many
-near copies are connected after that, at a cost in proportion to their number.  Only
-texts that are still apart then meet in pairs of blocks, so neither a hot bucket nor a
-huge family gathers in one place, and no pair is lost.
+Groups larger than a block are cut into blocks that meet pairwise in separate tasks,
+so neither a hot bucket nor a huge family gathers in one place, and no pair is lost.
 """
 
 from __future__ import annotations
@@ -23,7 +20,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,7 +36,7 @@ AGREEING = 25
 #: Members of a bucket or family that one task compares with as many others.
 BUCKET_BLOCK = 1024
 FAMILY_BLOCK = 256
-#: Bytes of minhashes or shingles in a block of several texts.
+#: Bytes of minhashes or shingles in a block, on average.
 BLOCK_BYTES = 32 << 20
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -87,74 +84,21 @@ def describe(text: str | None, words: int) -> tuple[int, bytes | None, bytes | N
     return len(shingles), xxhash.xxh128_digest(shingles.tobytes()), minhashes(shingles)
 
 
-def blocks_for(count: Column, size: Column, block: int) -> Column:
-    """How many blocks so many members of so many bytes need."""
-    return F.ceil(F.greatest(count / block, size / BLOCK_BYTES)).cast("int")
-
-
-def hashed(blocks: Column, seed: str) -> Column:
-    """One of so many blocks for each node."""
-    return F.pmod(F.xxhash64("node", F.lit(seed)), blocks).cast("int")
-
-
-def with_blocks(members: DataFrame, value: str, block: int) -> DataFrame:
-    """The members of each ``_group`` of two or more, with the number of ``_blocks`` it fills."""
-    sizes = members.groupBy("_group").agg(F.count("*").alias("_n"), F.sum(F.octet_length(value)).alias("_bytes")).where("_n > 1")
-    return members.join(sizes.select("_group", blocks_for(F.col("_n"), F.col("_bytes"), block).alias("_blocks")), "_group")
-
+def in_block_pairs(members: DataFrame, group: str, value: str, block: int) -> DataFrame:
+    """Deal the members of each group of two or more to tasks in which all its pairs meet.
 
-def deal_twice(members: DataFrame) -> DataFrame:
-    """Deal each member to one block of its group, or to two by different hashes if there are several.
-
-    Adds ``_deal``, the name of the block.
-    """
-    blocks = F.col("_blocks")
-    own = F.when(blocks == 1, F.array(F.lit(0))).otherwise(
-        F.array(hashed(blocks, "first"), blocks + hashed(blocks, "second")))
-    return members.withColumn("_block", F.explode(own)).withColumn("_deal", F.concat_ws(":", "_group", "_block"))
-
-
-def still_apart(members: DataFrame, components: DataFrame, value: str, block: int) -> DataFrame:
-    """Groups of several blocks whose members aren't all connected.
-
-    ``_main`` is the component with most members; ``_main_blocks`` and ``_rest_blocks`` are
-    the blocks that it and all other members fill.
-    """
-    parts = members.where("_blocks > 1").join(components, "node", "left").groupBy(
-        "_group", F.coalesce("component", "node").alias("_part")).agg(
-        F.count("*").alias("_n"), F.sum(F.octet_length(value)).alias("_bytes"))
-    groups = parts.groupBy("_group").agg(
-        F.max(F.struct("_n", "_part", "_bytes")).alias("_most"), F.sum("_n").alias("_n"), F.sum("_bytes").alias("_bytes"))
-    most = F.col("_most")
-    return groups.where(F.col("_n") > most["_n"]).select(
-        "_group", most["_part"].alias("_main"), blocks_for(most["_n"], most["_bytes"], block).alias("_main_blocks"),
-        blocks_for(F.col("_n") - most["_n"], F.col("_bytes") - most["_bytes"], block).alias("_rest_blocks"))
-
-
-def deal_apart(members: DataFrame, components: DataFrame, apart: DataFrame) -> DataFrame:
-    """Deal the members of groups that are ``still_apart`` so that all from different components meet.
-
-    The largest component's members needn't meet one another: their blocks go to each
-    block of the rest only.
+    Adds ``_deal``: its group and a pair of blocks.  A group of at most ``block`` members
+    with ``BLOCK_BYTES`` of values is one block; a larger one is cut by a hash of the member, and each member goes
+    along to every pair that its block is part of.
     """
-    rest, main = F.col("_rest_blocks"), F.col("_main_blocks")
-    is_main = F.coalesce("component", "node") == F.col("_main")
-    cut = members.join(apart, "_group").join(components, "node", "left").withColumn(
-        "_own", F.when(is_main, rest + hashed(main, "apart")).otherwise(hashed(rest, "apart")))
-    last = F.when(is_main, rest - 1).otherwise(rest + main - 1)
-    return cut.withColumn("_other", F.explode(F.sequence(F.lit(0), last))).where("_own != _other").withColumn(
-        "_deal", F.concat_ws(":", "_group", F.least("_own", "_other"), F.greatest("_own", "_other")))
-
-
-def connected_within(members: DataFrame, value: str, block: int, linked: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
-    """(node, component) of all nodes linked to others of their ``_group``, as ``linked`` finds their values similar."""
-    cut = with_blocks(members, value, block)
-    components = connected_components(links_within(deal_twice(cut), value, linked))
-    apart = still_apart(cut, components, value, block).checkpoint()
-    if apart.isEmpty():
-        return components
-    links = links_within(deal_apart(cut, components, apart), value, linked)
-    return connected_components(links.union(components.select("node", "component")))
+    blocks = F.ceil(F.greatest(F.count("*") / block, F.sum(F.octet_length(value)) / BLOCK_BYTES)).cast("int")
+    cut = members.join(members.groupBy(group).agg(F.count("*").alias("_n"), blocks.alias("_blocks")).where("_n > 1"), group)
+    own = F.pmod(F.xxhash64("node"), F.col("_blocks")).cast("int")
+    dealt = cut.withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).where(
+        "_blocks = 1 or _own != _other")
+    return dealt.withColumn("_deal", F.concat_ws(
+        ":", F.col(group).cast("string"), F.least("_own", "_other"), F.greatest("_own", "_other"))).drop(
+        "_n", "_blocks", "_own", "_other")
 
 
 def links_within(dealt: DataFrame, value: str, linked: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
@@ -256,13 +200,14 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         F.min("doc_id").alias("node"), F.first("_minhashes").alias("_minhashes")).checkpoint()
     buckets = sets.select("node", "_minhashes", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("_band")).select(
         "node", "_minhashes",
-        F.xxhash64("_band", F.substring("_minhashes", F.col("_band") * 8 + 1, F.lit(8))).alias("_group"))
-    families = connected_within(buckets, "_minhashes", BUCKET_BLOCK, candidates)
-    texts = documents.select(F.col("doc_id").alias("node"), "text").join(
-        families.withColumnRenamed("component", "_group"), "node")
-    members = add_columns(texts, ["node", "_group"], ["text"], "_shingles binary",
+        F.xxhash64("_band", F.substring("_minhashes", F.col("_band") * 8 + 1, F.lit(8))).alias("_bucket"))
+    families = connected_components(links_within(in_block_pairs(buckets, "_bucket", "_minhashes", BUCKET_BLOCK), "_minhashes", candidates))
+    texts = documents.select(F.col("doc_id").alias("node"), "text").join(families, "node")
+    members = add_columns(texts, ["node", "component"], ["text"], "_shingles binary",
                           lambda rows: ((shingle_set(text, words).tobytes(),) for text in rows))
-    linked = connected_within(members.checkpoint(), "_shingles", FAMILY_BLOCK, similar_sets(percent))
+    links = links_within(in_block_pairs(members.checkpoint(), "component", "_shingles", FAMILY_BLOCK), "_shingles",
+                         similar_sets(percent))
+    linked = connected_components(links)
     classes = sets.join(linked, "node", "left").select("_set", F.coalesce("component", "node").alias("component_id"))
     return described.drop("_minhashes").join(classes, "_set", "left").select(
         "doc_id", "n_shingles", F.when(F.col("_set").isNull(), F.col("doc_id")).otherwise(

@@ -140,25 +140,6 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     test_near_duplicates_equal_all_pairs(spark)
 
 
-def test_work_on_a_family_grows_with_its_size(spark):
-    """Members are numbers, alike if they leave the same remainder by 100."""
-    def linked(values):
-        kinds = np.array([int(value) % 100 for value in values])
-        return kinds[:, None] == kinds
-
-    def dealt(size, strays):
-        numbers = spark.range(size).selectExpr("id as node", "0 as _group", f"if(id < {strays}, id, 99) as kind")
-        cut = near_duplicates.with_blocks(numbers.withColumn("value", F.col("kind").cast("string").cast("binary")), "value", 50)
-        once = near_duplicates.deal_twice(cut)
-        components = connected_components(near_duplicates.links_within(once, "value", linked)).checkpoint()
-        apart = near_duplicates.still_apart(cut, components, "value", 50)
-        return once.count(), near_duplicates.deal_apart(cut, components, apart).count()
-
-    assert dealt(1000, 0) == (2000, 0) and dealt(4000, 0) == (8000, 0)
-    # Twenty strays meet all others once, in one block of their own.
-    assert dealt(1000, 20) == (2000, 980 + 20 * 20)
-
-
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 40).select((F.col("id") * 7 % 41).alias("a"), ((F.col("id") + 1) * 7 % 41).alias("b"))
     rows = connected_components(links.union(spark.createDataFrame([(100, 101), (101, 101)], "a long, b long"))).collect()
