@@ -88,8 +88,8 @@ def in_block_pairs(members: DataFrame, group: str, value: str, block: int) -> Da
     """Deal the members of each group of two or more to tasks in which all its pairs meet.
 
     Adds ``_deal``: its group and a pair of blocks.  A group of at most ``block`` members
-    with ``BLOCK_BYTES`` of values is one block; a larger one is cut by a hash of the member, and each member goes
-    along to every pair that its block is part of.
+    with ``BLOCK_BYTES`` of values is one block; a larger one is cut by a hash of the
+    member, and each member goes along to every pair that its block is part of.
     """
     blocks = F.ceil(F.greatest(F.count("*") / block, F.sum(F.octet_length(value)) / BLOCK_BYTES)).cast("int")
     cut = members.join(members.groupBy(group).agg(F.count("*").alias("_n"), blocks.alias("_blocks")).where("_n > 1"), group)
@@ -201,7 +201,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     buckets = sets.select("node", "_minhashes", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("_band")).select(
         "node", "_minhashes",
         F.xxhash64("_band", F.substring("_minhashes", F.col("_band") * 8 + 1, F.lit(8))).alias("_bucket"))
-    families = connected_components(links_within(in_block_pairs(buckets, "_bucket", "_minhashes", BUCKET_BLOCK), "_minhashes", candidates))
+    families = connected_components(links_within(
+        in_block_pairs(buckets, "_bucket", "_minhashes", BUCKET_BLOCK), "_minhashes", candidates))
     texts = documents.select(F.col("doc_id").alias("node"), "text").join(families, "node")
     members = add_columns(texts, ["node", "component"], ["text"], "_shingles binary",
                           lambda rows: ((shingle_set(text, words).tobytes(),) for text in rows))

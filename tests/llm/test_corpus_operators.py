@@ -168,6 +168,28 @@ def test_quality_learns_from_rare_labels(spark):
     assert bad[0] < good[1]
 
 
+def test_vector_search_reads_few_postings():
+    vectors = np.random.default_rng(2).normal(size=(3000, 16))
+    pivots = permutation_index.Pivots(vectors[:permutation_index.PIVOTS], 0)
+    ranked = pivots.ranked(vectors)
+    files = permutation_index.post(ranked, len(pivots.vectors))
+    assert len(files.rows) == ranked.size
+    read = np.diff(files.start)[ranked[::30]].sum(1)
+    assert read.mean() < 0.2 * ranked.size
+    order = ranked[7].tolist()
+    closeness = [sum(len(order) - max(place, order.index(pivot)) for place, pivot in enumerate(other) if pivot in order)
+                 for other in ranked[:50].tolist()]
+    assert files.closeness(ranked[7], len(vectors))[:50].tolist() == closeness
+
+
+def test_vector_search_sends_queries_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(permutation_index, "QUERY_BLOCK", 8)
+    vectors = np.random.default_rng(3).normal(size=(60, 4))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = permutation_index.nearest_neighbours(table, table.union(table), 59).collect()
+    assert len({(r.query_id, r.vec_id) for r in found}) == len(found) == 60 * 59
+
+
 def test_vector_search_recall_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(1500, 16)).round(3)
