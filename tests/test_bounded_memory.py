@@ -29,3 +29,10 @@ def test_context_is_retrieved_for_few_questions_at_a_time(spark, small_parts):
     documents = spark.createDataFrame([(f"d{i:02}", f"t{i}", [float(i), 0.0]) for i in range(11)], vectors.COLLECTION_SCHEMA)
     found = retrieval.retrieve_context(questions, documents, k=1, width=2).collect()
     assert {r.question_id: r.context for r in found} == {i: [f"t{i}"] for i in range(11)}
+
+
+def test_nearest_vectors_are_found_for_few_queries_at_a_time(spark, small_parts):
+    queries = spark.createDataFrame([(i, [float(i), 0.0]) for i in range(11)], "query_id bigint, embedding array<float>")
+    documents = spark.createDataFrame([(f"d{i:02}", f"t{i}", [float(i), 0.0]) for i in range(11)], vectors.COLLECTION_SCHEMA)
+    found = vectors.knn_l2(queries, documents, k=2, width=2).filter("rank = 1").collect()
+    assert {r.query_id: (r.doc_id, r.distance) for r in found} == {i: (f"d{i:02}", 0.0) for i in range(11)}
