@@ -15,7 +15,18 @@ def column_profile(landing: Landing) -> DataFrame:
     Values are counted in two steps, first per value and then per column, so that no
     task gathers a column's values.  ``top_value`` is the most frequent one, ties to the
     lowest in code-point order.  A column without values has counts of 0 and NULLs.
+    Meanwhile a short number stands for each file's path, which would take most of the
+    memory of the counted values.
     """
+    numbers = materialize(landing.files.select(
+        F.col("file_path").alias("_path"), F.monotonically_increasing_id().cast("string").alias("_file")))
+    if landing.broadcast_headers:
+        numbers = F.broadcast(numbers)
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return rows.join(numbers, F.col("file_path") == F.col("_path")).withColumn("file_path", F.col("_file")).drop("_path", "_file")
+
+    landing = Landing(numbered(landing.files), numbered(landing.records), landing.broadcast_headers)
     column = ["file_path", "column_name"]
     per_value = csv_scan_all_files(landing).groupBy(*column, "value").agg(F.count(F.lit(1)).alias("n"))
     known = F.col("value").isNotNull()
@@ -29,8 +40,8 @@ def column_profile(landing: Landing) -> DataFrame:
     def count(value: str) -> F.Column:
         return F.coalesce(F.col(value), F.lit(0)).cast("bigint")
 
-    return headers.join(found, column, "left").select(
-        *column, *[count(c).alias(c) for c in ("n_records", "n_null", "n_distinct")], F.col("_top.value").alias("top_value"),
+    return headers.join(found, column, "left").join(numbers, F.col("file_path") == F.col("_file")).select(
+        F.col("_path").alias("file_path"), "column_name", *[count(c).alias(c) for c in ("n_records", "n_null", "n_distinct")], F.col("_top.value").alias("top_value"),
         F.coalesce(-F.col("_top.n"), F.lit(0)).cast("bigint").alias("n_top"), "min_length", "max_length")
 
 
