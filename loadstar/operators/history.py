@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadstar.operators.merge import _value_of, keyed_records
@@ -38,11 +38,6 @@ def _delivered(landing: Landing, target: DataFrame, values: Sequence[str], key:
     return start.unionByName(batches.select(key, "valid_from", "file_path", *[F.col("_last")[c].alias(c) for c in values]))
 
 
-def _latest(column: str) -> Column:
-    """Of a group of files, the last to have the column, with its value."""
-    return F.max(F.when(F.col(column).isNotNull(), F.struct("valid_from", "file_path", F.col(column).alias("c"))))["c"]
-
-
 def customer_history(landing: Landing, target: DataFrame, values: Sequence[str], key: str = "id") -> DataFrame:
     """One row per key and state: version (from 1), valid_from, valid_to, file_path and the ``values``.
 
@@ -51,20 +46,22 @@ def customer_history(landing: Landing, target: DataFrame, values: Sequence[str],
     for the last.  A value never delivered is NULL.  NULL equals NULL, so a file that
     repeats a row begins no state.
     """
-    day = F.coalesce(F.col("valid_from").cast("date"), F.lit("0001-01-01").cast("date"))
-    delivered = materialize(_delivered(landing, target, values, key).withColumn("_day", day))
+    day = F.coalesce(F.col("valid_from").cast("date"), F.expr("DATE '0001-01-01'"))
+    delivered = materialize(_delivered(landing, target, values, key).withColumn("_day", day)).filter(F.col(key).isNotNull())
     in_day = Window.partitionBy(key, "_day").orderBy("valid_from", "file_path")
     by_day = Window.partitionBy(key).orderBy("_day")
     earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
 
-    # What the earlier days leave of each column, and whether there are any.
-    brought = delivered.groupBy(key, "_day").agg(*[_latest(c).alias(c) for c in values]).select(
+    carried = delivered.select(
+        key, "_day", "valid_from", "file_path", *[F.last(c, ignorenulls=True).over(in_day).alias(f"_today_{c}") for c in values])
+    # What the earlier days leave of each column, and whether there are any.  A day leaves what its last
+    # row carries, so the rows are shuffled once for both.
+    ends = F.lead(F.lit(True)).over(in_day).isNull()
+    brought = carried.withColumn("_ends", ends).filter("_ends").select(
         key, "_day", F.lag(F.lit(True)).over(by_day).alias("_known"),
-        F.struct(*[F.last(c, ignorenulls=True).over(earlier_days)["v"].alias(c) for c in values]).alias("_brought"))
+        F.struct(*[F.last(f"_today_{c}", ignorenulls=True).over(earlier_days)["v"].alias(c) for c in values]).alias("_brought"))
     state = F.struct(*[F.when(F.col(f"_today_{c}").isNotNull(), F.col(f"_today_{c}")["v"])
                        .otherwise(F.col("_brought")[c]).alias(c) for c in values])
-    carried = delivered.select(
-        key, "_day", "valid_from", "file_path", *[F.last(c, ignorenulls=True).over(in_day).alias(f"_today_{c}") for c in values])
     states = carried.join(brought, [key, "_day"]).select(key, "_day", "valid_from", "file_path", "_known", "_brought", state.alias("_state"))
     before = F.coalesce(F.lag("_state").over(in_day), F.when(F.col("_known"), F.col("_brought")))
     changes = materialize(states.withColumn("_before", before)

@@ -7,6 +7,7 @@ import datetime as dt
 import pandas as pd
 import pytest
 
+from loadstar.operators import history
 from loadstar.operators.history import customer_history
 from loadstar.plans import jobs
 from loadstar.sources.landing import Landing
@@ -69,3 +70,16 @@ def test_states_within_and_across_days(spark):
         ("x", 3, at(1, 9), at(3, 1), "c", "Bo", "2", None), ("x", 4, at(3, 1), None, "d", "Bo", None, None),
         ("y", 1, at(3, 1), None, "e", None, None, None), ("z", 1, None, None, None, None, None, None)]
     assert customer_history(landing, target.limit(0), ["name"]).filter("id = 'z'").count() == 0
+
+
+def test_deliveries_are_shuffled_once_for_both_uses(spark, sf0001, monkeypatch):
+    store, plans = history.materialize, []
+
+    def planned(df):
+        df.collect()
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df)
+
+    monkeypatch.setattr(history, "materialize", planned)
+    customer_history(jobs.landing(spark, sf0001), jobs.table(spark, sf0001, "target_customers"), jobs.CUSTOMER_VALUES)
+    assert "ReusedExchange" in plans[1]
