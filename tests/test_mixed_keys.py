@@ -55,3 +55,19 @@ def test_alternating_keys_store_the_target_once(spark, scratch, monkeypatch):
     assert comparable(r.asDict() for r in env.warehouse.read(TARGET).collect()) == comparable(expected)
     assert [r.insert_count for r in out] == inserts
     assert writes == [TARGET]
+
+
+def _two_keys(spark, scratch):
+    """Three loads of a target, the middle one by another key; made-up files."""
+    env = _env(spark, scratch, [(f, "id,email", T0) for f in "abc"], [("a", 1, "1,x"), ("b", 1, "1,y"), ("c", 1, "2,z")],
+               [("CSV", "none", "id", 1, "int64", "ADD", None, None, 1, T0)])
+    env.warehouse.append(runner.AUDIT, spark.createDataFrame([], runner.AUDIT_SCHEMA))
+    return env, spark.createDataFrame([(n, "CSV", None, None, f, f, "POSTGRES", None, None, "t", key, "FULL", True)
+                                       for n, f, key in [(1, "a", "id"), (2, "b", "id,email"), (3, "c", "id")]], CONFIG_SCHEMA)
+
+
+def test_loads_of_a_target_are_logged_together(spark, scratch):
+    env, configs = _two_keys(spark, scratch)
+    runner.run_loads(env, configs)
+    assert len(env.audit_paths) == 1
+    assert sorted((r.config_id, r.insert_count) for r in spark.read.parquet(*env.audit_paths).collect()) == [(1, 1), (2, 1), (3, 1)]
