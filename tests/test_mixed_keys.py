@@ -71,3 +71,12 @@ def test_loads_of_a_target_are_logged_together(spark, scratch):
     runner.run_loads(env, configs)
     assert len(env.audit_paths) == 1
     assert sorted((r.config_id, r.insert_count) for r in spark.read.parquet(*env.audit_paths).collect()) == [(1, 1), (2, 1), (3, 1)]
+
+
+def test_resumed_loads_write_their_target_once(spark, scratch, monkeypatch):
+    env, configs = _two_keys(spark, scratch)
+    replace, writes = Warehouse.replace, []
+    monkeypatch.setattr(Warehouse, "replace", lambda self, name, df: writes.append(name) or replace(self, name, df))
+    assert [r.status for r in runner.resume_unfinished_loads(env, configs).collect()] == ["SUCCESS"] * 3
+    assert writes == [TARGET]
+    assert runner.resume_unfinished_loads(env, configs).count() == 0
