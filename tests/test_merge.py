@@ -124,3 +124,17 @@ def test_merge_keeps_target_rows_that_share_a_key(spark):
     rows = merge.merge_latest(target, changes, ["id"], ["email", "name"]).orderBy("id", F.col("email")).collect()
     assert [tuple(r) for r in rows] == [
         ("1", "a@x", "new", 1, True), ("1", "b@x", "new", 1, True), ("2", "c@x", "bob", None, True), ("3", None, None, 1, False)]
+
+
+def test_columns_that_come_together_share_one_stamp(spark):
+    # Made-up changes: "c" comes in one of the two headers only.
+    short, long = ["id", "a", "b"], ["id", "a", "b", "c"]
+    changes = spark.createDataFrame(
+        [("1", 1, long, ["1", "a1", "b1", "c1"]), ("1", 2, short, ["1", None, "b2"]), ("2", 3, short, ["2", "a3", "b3"])],
+        "id string, _stamp long, names array<string>, fields array<string>")
+    target = spark.createDataFrame([("2", "old", "kept")], "id string, a string, c string")
+    for stored in (None, target):
+        merged = merge.merge_latest(stored, changes, ["id"], ["a", "b", "c"], [short, long])
+        assert merged._jdf.queryExecution().optimizedPlan().toString().count("max(") == 2
+        assert [tuple(r)[:5] for r in merged.orderBy("id").collect()] == [
+            ("1", None, "b2", "c1", 1), ("2", "a3", "b3", "kept" if stored else None, 3)]
